@@ -30,6 +30,7 @@ from quietwire.operators.wire import (
     reject_records,
 )
 from quietwire.plans.rules import Rules, load_rules
+from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, mask_sql, stars_sql
 from quietwire.sources import read_logs, read_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_changelog
 
@@ -263,3 +264,62 @@ __all__ = [
     "outcomes", "read_logs", "reject_counts", "run_moderation", "tap_counts", "term_snapshot",
     "with_hour", "write_filtered_records", "write_hourly_export",
 ]
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+DECODE_MESSAGES_SQL = ALL_VIEWS + """
+SELECT seq, ts, sender, receiver, text, status FROM messages"""
+
+MESSAGE_REJECTS_SQL = ALL_VIEWS + """
+SELECT seq, ts, key, value, status FROM messages
+WHERE status IN ('malformed', 'unknown_field', 'bad_type')"""
+
+REJECT_COUNTS_SQL = ALL_VIEWS + """
+SELECT status, count(*) AS records FROM messages GROUP BY status"""
+
+BLOCK_SNAPSHOT_SQL = ALL_VIEWS + """
+SELECT key, value, seq FROM block_snapshot"""
+
+TERM_SNAPSHOT_SQL = ALL_VIEWS + """
+SELECT key, value, seq FROM term_snapshot"""
+
+ACTIVE_TERMS_SQL = ALL_VIEWS + """
+SELECT term, position, mask_length FROM active_terms"""
+
+MASK_MESSAGES_SQL = ALL_VIEWS + f"""
+SELECT seq, masked AS text, CASE WHEN text IS NULL THEN NULL ELSE masked <> text END AS changed
+FROM (SELECT seq, text, {mask_sql('text', '(SELECT terms FROM term_list)')} AS masked
+      FROM messages WHERE status = 'ok')"""
+
+MASK_ONE_TERM_SQL = ALL_VIEWS + f""",
+one AS (
+  SELECT coalesce(list(key), []) AS terms FROM (
+    SELECT key FROM term_log WHERE key IS NOT NULL GROUP BY key
+    ORDER BY count(DISTINCT seq) DESC, key LIMIT 1)
+)
+SELECT seq, {mask_sql('text', '(SELECT terms FROM one)')} AS text FROM messages WHERE status = 'ok'"""
+
+MODERATE_BATCH_SQL = MODERATION_VIEWS + """
+SELECT seq, ts, sender, receiver, text FROM delivered"""
+
+BLOCK_LOOKUP_SQL = MODERATION_VIEWS + """
+SELECT o.seq, o.sender, o.receiver, o.block_key, b.value AS block_reason
+FROM okm o LEFT JOIN block_snapshot b ON b.key = o.block_key"""
+
+BLOCKED_MESSAGES_SQL = MODERATION_VIEWS + """
+SELECT seq, ts, sender, receiver, block_key, block_reason, block_seq FROM blocked"""
+
+TAP_COUNTS_SQL = MODERATION_VIEWS + """
+SELECT 'received' AS tap, (SELECT count(*) FROM okm) AS records
+UNION ALL SELECT 'delivered', (SELECT count(*) FROM delivered)"""
+
+MODERATION_AUDIT_SQL = MODERATION_VIEWS + f"""
+SELECT o.seq, o.ts, o.sender, o.receiver,
+       CASE WHEN d.seq IS NULL THEN 'blocked' ELSE 'delivered' END AS outcome,
+       CAST(CASE WHEN d.seq IS NOT NULL THEN {stars_sql('d.text')} - {stars_sql('o.text')} END AS INTEGER)
+         AS stars_added
+FROM okm o LEFT JOIN delivered d ON d.seq = o.seq"""
+
+FILTERED_EXPORT_HOURLY_SQL = MODERATION_VIEWS + """
+SELECT seq, ts, sender, receiver, text, date_trunc('hour', ts) AS hour FROM delivered"""
