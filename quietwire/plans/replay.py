@@ -28,6 +28,7 @@ from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import OK
 from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate
 from quietwire.plans.rule_tables import _block_log, _term_log
+from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
 
 
 def ever_active_terms(term_log: DataFrame) -> list[str]:
@@ -104,3 +105,21 @@ def write_remasked_history(history: DataFrame, terms: list[str], output: str, fm
     history is read from); callers swap folders once the write succeeds.
     """
     history.withColumn("text", mask_column(F.col("text"), terms)).write.format(fmt).mode("overwrite").save(output)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+MODERATE_ASOF_SQL = REPLAY_VIEWS + """
+SELECT seq, ts, sender, receiver, text FROM asof_delivered"""
+
+RULE_DRIFT_SQL = REPLAY_VIEWS + """
+SELECT o.seq,
+       CASE WHEN a.seq IS NULL THEN 'blocked' ELSE 'delivered' END AS asof_outcome,
+       CASE WHEN d.seq IS NULL THEN 'blocked' ELSE 'delivered' END AS current_outcome,
+       a.text AS asof_text, d.text AS current_text
+FROM okm o LEFT JOIN asof_delivered a ON a.seq = o.seq LEFT JOIN delivered d ON d.seq = o.seq
+WHERE (a.seq IS NULL) <> (d.seq IS NULL)
+   OR (a.seq IS NOT NULL AND d.seq IS NOT NULL AND a.text IS DISTINCT FROM d.text)"""
+
+REMASK_DELIVERED_SQL = REPLAY_VIEWS + f"""
+SELECT seq, {mask_sql('text', '(SELECT terms FROM term_list)')} AS text FROM asof_delivered"""

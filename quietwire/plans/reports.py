@@ -22,6 +22,7 @@ from quietwire.operators.wire import EMPTY, OK, REJECTED
 from quietwire.plans.moderation import _records, _rules, decoded_messages
 from quietwire.plans.rule_tables import _term_log, block_intervals
 from quietwire.plans.rules import Rules
+from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, intervals_sql, mask_sql, stars_sql
 
 
 def message_facts(records: DataFrame, rules: Rules) -> DataFrame:
@@ -162,3 +163,75 @@ def pre_block_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["block_effect", "count_before", "daily_active_senders", "hourly_traffic", "message_facts",
            "pair_traffic", "pre_block_messages", "receiver_stats", "sender_stats", "term_hits",
            "top_dropped_senders"]
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_FACTS_SQL = MODERATION_VIEWS + f""",
+facts AS (
+  SELECT m.seq, m.ts, m.sender, m.receiver, m.status,
+         (o.seq IS NOT NULL AND b.seq IS NOT NULL) AS is_blocked,
+         (d.seq IS NOT NULL) AS is_delivered,
+         coalesce(d.text <> o.text, false) AS is_masked
+  FROM messages m
+  LEFT JOIN okm o ON o.seq = m.seq
+  LEFT JOIN blocked b ON b.seq = m.seq
+  LEFT JOIN delivered d ON d.seq = m.seq
+)"""
+
+SENDER_STATS_SQL = _FACTS_SQL + """
+SELECT sender, count(*) AS records, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE is_blocked) AS blocked, count(*) FILTER (WHERE is_delivered) AS delivered,
+       count(*) FILTER (WHERE is_masked) AS masked
+FROM facts GROUP BY sender"""
+
+RECEIVER_STATS_SQL = _FACTS_SQL + """
+SELECT receiver, count(*) AS received, count(*) FILTER (WHERE is_blocked) AS blocked,
+       count(*) FILTER (WHERE is_delivered) AS delivered, count(DISTINCT sender) AS senders
+FROM facts WHERE status = 'ok' GROUP BY receiver"""
+
+PAIR_TRAFFIC_SQL = _FACTS_SQL + """
+SELECT sender, receiver, count(*) AS messages, count(*) FILTER (WHERE is_delivered) AS delivered,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM facts WHERE status = 'ok' GROUP BY sender, receiver"""
+
+HOURLY_TRAFFIC_SQL = _FACTS_SQL + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'empty') AS empty,
+       count(*) FILTER (WHERE status IN ('malformed', 'unknown_field', 'bad_type')) AS rejected,
+       count(*) FILTER (WHERE is_blocked) AS blocked, count(*) FILTER (WHERE is_delivered) AS delivered
+FROM facts GROUP BY 1"""
+
+DAILY_ACTIVE_SENDERS_SQL = ALL_VIEWS + """
+SELECT CAST(ts AS DATE) AS day, count(DISTINCT sender) AS senders FROM okm GROUP BY 1"""
+
+TOP_DROPPED_SENDERS_SQL = MODERATION_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY dropped DESC, sender) AS INTEGER) AS rank, sender, dropped
+FROM (SELECT sender, count(*) AS dropped FROM blocked WHERE sender IS NOT NULL GROUP BY sender)
+ORDER BY dropped DESC, sender LIMIT 100"""
+
+BLOCK_EFFECT_SQL = MODERATION_VIEWS + """
+SELECT s.key, count(b.seq) AS dropped
+FROM block_snapshot s LEFT JOIN blocked b ON b.block_key = s.key GROUP BY s.key"""
+
+TERM_HITS_SQL = MODERATION_VIEWS + f""",
+dm AS (SELECT o.seq, o.text FROM okm o WHERE o.text IS NOT NULL
+       AND o.block_key NOT IN (SELECT key FROM block_snapshot)),
+steps AS (
+  SELECT a.term, a.position,
+         {mask_sql('dm.text', 'list_slice((SELECT terms FROM term_list), 1, a.position - 1)')} AS before
+  FROM dm CROSS JOIN active_terms a
+),
+after AS (
+  SELECT term, position, before, {mask_sql('before', '[term]')} AS after FROM steps
+)
+SELECT term, position, count(*) FILTER (WHERE after <> before) AS messages,
+       CAST(coalesce(sum({stars_sql('after')} - {stars_sql('before')}) FILTER (WHERE after <> before), 0) AS BIGINT)
+         AS stars
+FROM after GROUP BY term, position"""
+
+PRE_BLOCK_MESSAGES_SQL = ALL_VIEWS + """,
+iv AS (""" + intervals_sql("block_log", "value IS NOT NULL", False).replace("\nWITH ", "WITH ", 1) + """)
+SELECT iv.key, iv.start_seq, count(o.seq) AS messages
+FROM iv LEFT JOIN okm o ON o.block_key = iv.key AND o.seq < iv.start_seq
+GROUP BY iv.key, iv.start_seq"""

@@ -16,6 +16,7 @@ from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.ordered import bucket_width
 from quietwire.operators.records import distinct_records
 from quietwire.operators.snapshot_table import SnapshotTable
+from quietwire.plans.sql_views import ALL_VIEWS, intervals_sql, median_seq_sql, snapshot_at_sql
 from quietwire.session import new_work_dir
 from quietwire.sources import table_path
 from quietwire.sources.logs import BLOCK_LOG, TERM_LOG, read_changelog
@@ -222,3 +223,81 @@ def term_flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").isNotNull() & v.isNotNull() & ~v.isin("yes", "no"))
     kind = F.when(ascii_lower(F.btrim(v, F.lit(" "))) == "yes", F.lit("near_yes")).otherwise(F.lit("other"))
     return distinct_records(rows.withColumn("kind", kind)).select("seq", "key", "value", "kind")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+BLOCK_SNAPSHOT_ASOF_SQL = f"""
+SELECT key, value, seq FROM ({snapshot_at_sql('block_log', median_seq_sql('block_log'))})"""
+
+TERM_SNAPSHOT_ASOF_SQL = f"""
+SELECT key, value, seq FROM ({snapshot_at_sql('term_log', median_seq_sql('term_log'))})"""
+
+RULE_SNAPSHOT_MERGE_SQL = f"""
+SELECT 'block' AS log, key, value, seq FROM ({snapshot_at_sql('block_log', '9223372036854775807')})
+UNION ALL
+SELECT 'term' AS log, key, value, seq FROM ({snapshot_at_sql('term_log', '9223372036854775807')})"""
+
+BLOCK_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT seq, key, value FROM block_log WHERE key IS NOT NULL)
+SELECT key, count(*) AS updates, count(value) AS blocks, count(*) - count(value) AS unblocks,
+       min(seq) AS first_seq, max(seq) AS last_seq, arg_max(value IS NOT NULL, seq) AS is_blocked
+FROM u GROUP BY key"""
+
+TERM_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT seq, key, value FROM term_log WHERE key IS NOT NULL),
+s AS (SELECT *, coalesce(value = 'yes', false) AS st FROM u),
+p AS (SELECT *, coalesce(lag(st) OVER (PARTITION BY key ORDER BY seq), false) AS prev FROM s)
+SELECT key, count(*) AS updates, count(*) FILTER (WHERE value = 'yes') AS activations,
+       count(*) FILTER (WHERE st <> prev) AS flips, arg_max(st, seq) AS is_active
+FROM p GROUP BY key"""
+
+BLOCK_INTERVALS_SQL = intervals_sql("block_log", "value IS NOT NULL", True)
+
+TERM_INTERVALS_SQL = intervals_sql("term_log", "value = 'yes'", False)
+
+_SPLIT_SQL = ALL_VIEWS + """,
+split AS (
+  SELECT key, split_part(key, ':', 1) AS receiver, substr(key, strpos(key, ':') + 1) AS sender
+  FROM block_snapshot WHERE strpos(key, ':') > 0
+)"""
+
+BLOCK_LISTS_BY_RECEIVER_SQL = _SPLIT_SQL + """
+SELECT receiver, list_sort(list(DISTINCT sender)) AS senders, CAST(count(DISTINCT sender) AS BIGINT) AS n
+FROM split GROUP BY receiver"""
+
+MUTUAL_BLOCKS_SQL = _SPLIT_SQL + """
+SELECT a.receiver AS user_a, a.sender AS user_b
+FROM split a JOIN split b ON a.receiver = b.sender AND a.sender = b.receiver
+WHERE a.receiver <> '' AND a.sender <> '' AND a.receiver < a.sender"""
+
+TOP_BLOCKED_SENDERS_SQL = _SPLIT_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY receivers DESC, sender) AS INTEGER) AS rank, sender, receivers
+FROM (SELECT sender, count(DISTINCT receiver) AS receivers FROM split WHERE sender <> '' GROUP BY sender)
+ORDER BY receivers DESC, sender LIMIT 100"""
+
+SHADOWED_TERMS_SQL = ALL_VIEWS + """,
+f AS (SELECT term, position,
+             translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+      FROM active_terms WHERE term <> '')
+SELECT v.term AS term, u.term AS shadowed_by, v.position AS position
+FROM f v JOIN f u ON u.position < v.position AND u.term <> v.term AND contains(v.folded, u.folded)"""
+
+BLOCK_KEY_ANOMALIES_SQL = """
+WITH u AS (SELECT DISTINCT seq, key, value FROM block_log)
+SELECT seq, key, value, problem FROM (
+  SELECT seq, key, value,
+    CASE WHEN key IS NULL THEN 'null_key'
+         WHEN strpos(key, ':') = 0 THEN 'no_colon'
+         WHEN regexp_matches(key, '^[ \\t\\r\\n]|[ \\t\\r\\n]$') THEN 'padded'
+         WHEN starts_with(key, ':') OR ends_with(key, ':') THEN 'empty_part'
+         WHEN length(key) - length(replace(key, ':', '')) > 1 THEN 'many_colons'
+    END AS problem
+  FROM u) WHERE problem IS NOT NULL"""
+
+TERM_FLAG_ANOMALIES_SQL = """
+WITH u AS (SELECT DISTINCT seq, key, value FROM term_log)
+SELECT seq, key, value,
+       CASE WHEN translate(trim(value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'yes'
+            THEN 'near_yes' ELSE 'other' END AS kind
+FROM u WHERE key IS NOT NULL AND value IS NOT NULL AND value NOT IN ('yes', 'no')"""
