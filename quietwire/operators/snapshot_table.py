@@ -4,91 +4,60 @@ The table keeps one row per ``(log, key)``: the winning ``value`` and
 ``seq``.  Deletes are kept as tombstones (null value) so that a late batch
 can never resurrect a key that a higher ``seq`` already deleted; readers see
 only live rows.  Merging is "highest seq wins", hence idempotent and
-independent of batch order.
-
-Each merge writes a complete new version folder and then a small commit
-marker naming it, so a reader never sees a half-written version and a
-retried merge simply rewrites the same version.  The highest merged ``seq``
-of each log is kept beside the data.
+independent of batch order.  Each merge commits a complete new version (see
+:class:`quietwire.streaming.store.BatchVersionedTable`), and the highest
+merged ``seq`` of each log is recorded beside it.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietwire.session import ensure_dir, is_local_filesystem, local_path
+from quietwire.sources.versioned import BatchVersionedTable, read_records
 
 SNAPSHOT_SCHEMA = "log STRING, key STRING, value STRING, seq BIGINT"
+MARKS_SCHEMA = "log STRING, seq BIGINT"
 
 
 class SnapshotTable:
-    """A versioned Parquet table of rule decisions, merged in place."""
+    """Rule decisions per ``(log, key)``, merged in place by new versions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        if not is_local_filesystem(path):
-            raise ValueError("SnapshotTable commits through the local file API; use a mounted path")
         self.spark = spark
         self.path = path.rstrip("/")
-        ensure_dir(self.path)
-
-    # -- versions
-    def _marker(self) -> str:
-        return os.path.join(local_path(self.path), "_committed.json")
-
-    def version(self) -> int:
-        try:
-            with open(self._marker()) as fh:
-                return int(json.load(fh)["version"])
-        except FileNotFoundError:
-            return -1
-
-    def _data(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
-    def _commit(self, version: int, watermarks: dict[str, int]) -> None:
-        tmp = self._marker() + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"version": version, "watermarks": watermarks}, fh)
-        os.replace(tmp, self._marker())
-
-    def watermarks(self) -> dict[str, int]:
-        try:
-            with open(self._marker()) as fh:
-                return {k: int(v) for k, v in json.load(fh)["watermarks"].items()}
-        except FileNotFoundError:
-            return {}
+        self.table = BatchVersionedTable(spark, f"{self.path}/table", SNAPSHOT_SCHEMA)
 
-    # -- reads
     def decisions(self) -> DataFrame:
         """Every stored decision, tombstones included."""
-        v = self.version()
-        if v < 0:
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self._data(v))
+        return self.table.read()
 
     def live(self) -> DataFrame:
         """The live rows: ``log, key, value, seq``."""
         return self.decisions().where(F.col("value").isNotNull())
 
-    # -- writes
-    def merge(self, updates: DataFrame) -> int:
-        """Merge changelog rows ``log, key, value, seq`` (null value = delete).
+    def _marks(self, version: int | None) -> dict[str, int]:
+        if version is None:
+            return {}
+        rows = read_records(self.spark, f"{self.path}/marks/v={version}", MARKS_SCHEMA)
+        return {r["log"]: r["seq"] for r in rows or []}
+
+    def watermarks(self) -> dict[str, int]:
+        """The highest merged seq of each log."""
+        return self._marks(self.table.latest_version())
 
-        Null keys are ignored.  Returns the new version number.
-        """
+    def merge(self, updates: DataFrame) -> int:
+        """Merge changelog rows ``log, key, value, seq`` (null value = delete); null keys are ignored."""
         incoming = updates.where(F.col("key").isNotNull()).select("log", "key", "value", "seq")
-        both = self.decisions().unionByName(incoming)
-        merged = (both.groupBy("log", "key")
-                  .agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
-                  .select("log", "key", F.col("w.value").alias("value"), F.col("w.seq").alias("seq")))
-        version = self.version() + 1
-        merged.write.mode("overwrite").parquet(self._data(version))
-        marks = self.watermarks()
+        latest = self.table.latest_version()
+        version = 0 if latest is None else latest + 1
+        self.table.merge_latest(incoming, ["log", "key"], version)
+        marks = self._marks(latest)
         for row in incoming.groupBy("log").agg(F.max("seq").alias("m")).collect():
             marks[row["log"]] = max(marks.get(row["log"], row["m"]), row["m"])
-        self._commit(version, marks)
+        (self.spark.createDataFrame(list(marks.items()) or [], MARKS_SCHEMA)
+         .coalesce(1).write.mode("overwrite").json(f"{self.path}/marks/v={version}"))
         return version
+
+
+__all__ = ["SnapshotTable"]

@@ -46,13 +46,17 @@ def decoded_messages(records: DataFrame, on_error: str = "keep") -> DataFrame:
 
 
 def moderate(records: DataFrame, rules: Rules, on_error: str = "keep",
-             received: Observation | None = None, delivered: Observation | None = None) -> DataFrame:
+             received: Observation | None = None, delivered: Observation | None = None,
+             dedup: bool = True) -> DataFrame:
     """Delivered messages: ``seq, ts, sender, receiver, text`` with terms masked.
 
     ``received`` and ``delivered`` are optional taps: they count the rows
-    entering and leaving the filter without changing them.
+    entering and leaving the filter without changing them.  ``dedup=False``
+    skips the removal of repeated ``seq`` values, for callers (such as the
+    streaming job) that have already removed them.
     """
-    ok = ok_messages(decoded_messages(records, on_error)).drop("status")
+    rows = distinct_records(records) if dedup else records
+    ok = ok_messages(decode_messages(rows, on_error)).drop("status")
     if received is not None:
         ok = ok.observe(received, F.count(F.lit(1)).alias("records"))
     kept = drop_blocked(ok, rules.blocks, rules.broadcast_blocks)

@@ -9,6 +9,8 @@ depends on schema inference and a changed file layout fails loudly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,22 +57,32 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     )
 
 
-def stream_message_log(spark: SparkSession, path: str, fmt: str = "parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the message log as a stream of files with an explicit schema."""
-    reader = spark.readStream.format(fmt).schema(MESSAGE_LOG_SCHEMA)
+def _stream(spark: SparkSession, path: str, schema, fmt: str,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream over a folder; a single file is streamed through its folder."""
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local.rstrip("/"))
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
+def stream_message_log(spark: SparkSession, path: str, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the message log as a stream of files with an explicit schema.
+
+    ``path`` is a folder that receives new files, or one file.
+    """
+    return _stream(spark, path, MESSAGE_LOG_SCHEMA, fmt, max_files_per_trigger)
+
+
 def stream_changelog(spark: SparkSession, path: str, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a rule changelog as a stream of files with an explicit schema."""
-    reader = spark.readStream.format(fmt).schema(CHANGELOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return _stream(spark, path, CHANGELOG_SCHEMA, fmt, max_files_per_trigger)
 
 
 def write_records(records: DataFrame, path: str, fmt: str = "parquet",
