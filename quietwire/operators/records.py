@@ -16,10 +16,13 @@ from quietwire.operators.ordered import bucket_width, running_max_before
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per log position.
 
-    The aggregate keeps one copy per ``seq`` map-side before the shuffle, so
-    even a record copied many times costs one row of network traffic per task.
+    Rows that share a ``seq`` are equal in every column, so a hash
+    ``distinct`` over the row is the same as keeping one row per ``seq``,
+    and unlike ``dropDuplicates`` on binary columns it needs no sort.  Copies
+    are combined map-side before the shuffle, so even a record copied many
+    times costs one row of network traffic per task.
     """
-    return records.dropDuplicates(["seq"])
+    return records.distinct()
 
 
 def producer_retries(records: DataFrame) -> DataFrame:

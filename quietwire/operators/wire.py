@@ -14,7 +14,8 @@ every record one status, the first that applies:
 
 Everything is done with Spark's JSON functions, one parse per record; the
 extra parse that tells an object or array apart from a string only runs for
-the rare payloads whose text shows such a field.
+the rare payloads whose text shows such a field.  Records are expected to be
+de-duplicated by ``seq`` by the caller where that matters.
 """
 
 from __future__ import annotations
@@ -57,33 +58,49 @@ def _nested_value(payload: Column) -> Column:
     return F.coalesce(nested[0] | nested[1], nested[0], nested[1], F.lit(False))
 
 
+def _once(expensive: Column) -> Column:
+    """Evaluate ``expensive`` exactly once per row, where it is projected.
+
+    The optimizer copies deterministic expressions into every filter it
+    pushes below a projection, so a filter on the decode status would parse
+    each payload a second time.  Guarding the expression with an
+    always-true, non-deterministic condition keeps it in its projection.
+    """
+    return F.when(F.spark_partition_id() >= 0, expensive)
+
+
 def decode_records(raw: DataFrame) -> DataFrame:
     """Add ``sender, receiver, text, status`` to raw records.
 
     The raw columns (``key``, ``value`` and any others) are kept so that
-    rejected records can be quarantined byte for byte.
+    rejected records can be quarantined byte for byte.  Each payload is
+    parsed once; the object's field names are listed once; the exact type
+    check runs only for payloads whose text shows a nested field.
     """
     payload = F.col("value").cast("string")
-    parsed = F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    keys = F.json_object_keys(payload)
+    probed = raw.select(
+        "*",
+        _once(F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS)).alias("__parsed"),
+        _once(F.json_object_keys(payload)).alias("__keys"),
+        _once(payload.rlike(_NESTED_FIELD) & _nested_value(payload)).alias("__nested"),
+    )
     status = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(EMPTY))
         .when(F.btrim(payload, F.lit(_JSON_SPACE)) == "null", F.lit(EMPTY))
         .when(~F.is_valid_utf8(payload), F.lit(MALFORMED))
         .when(F.col("__parsed").isNull() | F.col("__parsed")[_CORRUPT].isNotNull()
-              | keys.isNull(), F.lit(MALFORMED))
-        .when(F.exists(keys, lambda k: ~k.isin(*MESSAGE_FIELDS)), F.lit(UNKNOWN_FIELD))
-        .when(payload.rlike(_NESTED_FIELD) & _nested_value(payload), F.lit(BAD_TYPE))
+              | F.col("__keys").isNull(), F.lit(MALFORMED))
+        .when(F.exists("__keys", lambda k: ~k.isin(*MESSAGE_FIELDS)), F.lit(UNKNOWN_FIELD))
+        .when(F.coalesce(F.col("__nested"), F.lit(False)), F.lit(BAD_TYPE))
         .otherwise(F.lit(OK))
     )
     is_ok = F.col("status") == OK
     return (
-        raw.withColumn("__parsed", parsed)
-        .withColumn("status", status)
+        probed.withColumn("status", status)
         .withColumn("sender", F.col("key").cast("string"))
         .withColumn("receiver", F.when(is_ok, F.col("__parsed.receiver")))
         .withColumn("text", F.when(is_ok, F.col("__parsed.text")))
-        .drop("__parsed")
+        .drop("__parsed", "__keys", "__nested")
     )
 
 
