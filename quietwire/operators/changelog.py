@@ -54,9 +54,11 @@ def median_seq(log: DataFrame) -> int | None:
 
 
 def key_updates(log: DataFrame) -> DataFrame:
-    """One row per distinct ``(key, seq)`` of a changelog, null keys dropped."""
-    return (log.where(F.col("key").isNotNull())
-            .groupBy("key", "seq").agg(F.first("value").alias("value")))
+    """One row per distinct ``(key, seq)`` of a changelog, null keys dropped.
+
+    Copies share every column, so a hash ``distinct`` removes them.
+    """
+    return log.where(F.col("key").isNotNull()).select("key", "seq", "value").distinct()
 
 
 def with_prior_state(updates: DataFrame, state: Column, width: int) -> DataFrame:

@@ -106,15 +106,20 @@ def _term_array(prepared: Sequence[PreparedTerm]) -> Column:
         for p in prepared])
 
 
-def _candidates(text: Column, terms: Column) -> Column:
-    """The terms that can change ``text``: present in it (ASCII-folded) or containing ``*``."""
+def candidates(text: Column, terms: Column) -> Column:
+    """The terms that can change ``text``: present in it (ASCII-folded) or containing ``*``.
+
+    ``terms`` is an array of structs with the folded term in ``f`` and a
+    has-asterisk flag in ``s``.  The folded text is computed once per row
+    and bound to a lambda variable, not once per term.
+    """
     return F.transform(
         F.array(ascii_lower(text)),
         lambda folded: F.filter(terms, lambda t: t["s"] | F.contains(folded, t["f"])))[0]
 
 
-def _fold(text: Column, candidates: Column) -> Column:
-    return F.aggregate(candidates, text, lambda acc, t: F.regexp_replace(acc, t["p"], t["m"]))
+def _fold(text: Column, chosen: Column) -> Column:
+    return F.aggregate(chosen, text, lambda acc, t: F.regexp_replace(acc, t["p"], t["m"]))
 
 
 def mask_column(text: Column, terms: Sequence[str]) -> Column:
@@ -122,7 +127,7 @@ def mask_column(text: Column, terms: Sequence[str]) -> Column:
     prepared = prepare(terms)
     if not prepared:
         return text
-    return _fold(text, _candidates(text, _term_array(prepared)))
+    return _fold(text, candidates(text, _term_array(prepared)))
 
 
 def prepared_from_column(terms: Column) -> Column:
@@ -135,7 +140,7 @@ def prepared_from_column(terms: Column) -> Column:
 
 def mask_with(text: Column, terms: Column) -> Column:
     """M(text) for per-row term arrays, such as the terms in force at a message's arrival."""
-    return _fold(text, _candidates(text, prepared_from_column(terms)))
+    return _fold(text, candidates(text, prepared_from_column(terms)))
 
 
 def mask_messages(messages: DataFrame, terms: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -160,4 +165,4 @@ def term_steps(text: Column, terms: Sequence[str]) -> Column:
         return F.struct(after.alias("t"),
                         F.when(changed, F.array_append(acc["h"], hit)).otherwise(acc["h"]).alias("h"))
 
-    return F.aggregate(_candidates(text, _term_array(prepared)), start, step)["h"]
+    return F.aggregate(candidates(text, _term_array(prepared)), start, step)["h"]

@@ -73,9 +73,22 @@ def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int
     up = up.withColumn("__b", _bucket(order_seq, width))
     pr = probes.withColumn("__s", F.col(probe_seq)).withColumn("__b", _bucket(F.lit(sign) * F.col(probe_seq), width))
 
-    # State entering each bucket: the last update of the key in an earlier bucket.
+    # Probes and updates meet in one exchange on (key, bucket).  The window
+    # and the list of buckets the probes need both read that exchange, so
+    # the probe side is computed and shuffled once.
+    tagged_probes = pr.withColumn("__kind", F.lit(0)).withColumn("__u", F.lit(None).cast(up.schema["__u"].dataType))
+    tagged_updates = up.withColumn("__kind", F.lit(1))
+    probe_cols = [c for c in pr.columns if c not in ("__b", "__s")]
+    for c in probe_cols:
+        if c not in tagged_updates.columns:
+            tagged_updates = tagged_updates.withColumn(c, F.lit(None).cast(pr.schema[c].dataType))
+    both = tagged_probes.unionByName(tagged_updates.select(*tagged_probes.columns)).repartition(*by, "__b")
+
+    # State entering each bucket: the last update of the key in an earlier bucket,
+    # computed on a table with one row per (key, bucket).
     per_bucket = up.groupBy(*by, "__b").agg(F.max_by("__u", order_seq).alias("__last"))
-    wanted = pr.select(*by, "__b").distinct().withColumn("__last", F.lit(None).cast(per_bucket.schema["__last"].dataType))
+    wanted = (both.where(F.col("__kind") == 0).select(*by, "__b").distinct()
+              .withColumn("__last", F.lit(None).cast(per_bucket.schema["__last"].dataType)))
     marked = (wanted.withColumn("__kind", F.lit(0))
               .unionByName(per_bucket.withColumn("__kind", F.lit(1))))
     w_key = (Window.partitionBy(*by).orderBy("__b", "__kind")
@@ -83,15 +96,8 @@ def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int
     carried = (marked.withColumn("__in", F.last("__last", ignorenulls=True).over(w_key))
                .where(F.col("__kind") == 0).select(*by, "__b", "__in"))
 
-    # Within a bucket: the last update before each probe, probes sorting first on ties
-    # so that an update with the same seq does not count.
-    tagged_probes = pr.withColumn("__kind", F.lit(0)).withColumn("__u", F.lit(None).cast(up.schema["__u"].dataType))
-    tagged_updates = up.withColumn("__kind", F.lit(1))
-    probe_cols = [c for c in pr.columns if c not in ("__b", "__s")]
-    for c in probe_cols:
-        if c not in tagged_updates.columns:
-            tagged_updates = tagged_updates.withColumn(c, F.lit(None).cast(pr.schema[c].dataType))
-    both = tagged_probes.unionByName(tagged_updates.select(*tagged_probes.columns))
+    # Within a bucket: the last update before each probe, probes sorting first
+    # on ties so that an update with the same seq does not count.
     w_bucket = (Window.partitionBy(*by, "__b").orderBy(order_seq, "__kind")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = (both.withColumn("__near", F.last("__u", ignorenulls=True).over(w_bucket))

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietwire.functions import ascii_lower, block_key
+from quietwire.functions import block_key
 from quietwire.operators.changelog import key_updates
 from quietwire.operators.masking import (
     ACTIVE_FLAG,
     DEFAULT_MAX_TERMS,
+    candidates,
     collect_terms,
     mask_column,
     mask_with,
@@ -29,6 +30,7 @@ from quietwire.operators.wire import OK
 from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate
 from quietwire.plans.rule_tables import _block_log, _term_log
 from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
+from quietwire.session import materialize
 
 
 def ever_active_terms(term_log: DataFrame) -> list[str]:
@@ -48,16 +50,18 @@ def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: Dat
 
     blocks = key_updates(block_log)
     judged = asof_latest(ok, blocks, by=["key"], width=width, carry=["value"], out="__block")
-    kept = judged.where(F.col("__block").isNull() | F.col("__block.value").isNull()).drop("__block", "key")
+    # Written once to the shared checkpoint folder: both the term lookup and
+    # the final masking read it, and recomputing it would decode the log again.
+    kept = materialize(judged.where(F.col("__block").isNull() | F.col("__block.value").isNull())
+                       .drop("__block", "key"))
 
     vocabulary = prepare(ever_active_terms(term_log))
     if not vocabulary:
         return kept.select(*DELIVERED_COLUMNS)
     vocab = F.array(*[F.struct(F.lit(p.term).alias("term"), F.lit(p.folded).alias("f"),
                                F.lit(p.has_star).alias("s")) for p in vocabulary])
-    folded = ascii_lower(F.col("text"))
     probes = (kept.where(F.col("text").isNotNull())
-              .select("seq", F.explode(F.filter(vocab, lambda t: t["s"] | F.contains(folded, t["f"]))).alias("c"))
+              .select("seq", F.explode(candidates(F.col("text"), vocab)).alias("c"))
               .select("seq", F.col("c.term").alias("key")))
     flags = asof_latest(probes, key_updates(term_log), by=["key"], width=width, carry=["value"], out="__flag")
     in_force = (flags.where(F.col("__flag.value") == ACTIVE_FLAG)
