@@ -52,3 +52,8 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(_data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(_data_root(), "sf0.1")
