@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.graph import connected_components, pagerank
 from quietwire.plans.rule_tables import _block_log, split_blocks
+from quietwire.plans.sql_views import ALL_VIEWS
 
 
 def block_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,25 @@ def block_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_block_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over current blocks, edges from receiver to sender: ``user, rank``."""
     return pagerank(block_edges(spark, data_dir)).select(F.col("node").alias("user"), "rank")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+BLOCK_GRAPH_COMPONENTS_SQL = ALL_VIEWS + """,
+split AS (
+  SELECT split_part(key, ':', 1) AS a, substr(key, strpos(key, ':') + 1) AS b
+  FROM block_snapshot WHERE strpos(key, ':') > 0
+),
+edges AS (
+  SELECT a AS u, b AS v FROM split WHERE a <> '' AND b <> ''
+  UNION SELECT b, a FROM split WHERE a <> '' AND b <> ''
+),
+reach AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT u, u FROM edges
+    UNION
+    SELECT r.node, e.v FROM r JOIN edges e ON e.u = r.other
+  )
+  SELECT node, min(other) AS component FROM r GROUP BY node
+)
+SELECT node AS user, component, count(*) OVER (PARTITION BY component) AS size FROM reach"""

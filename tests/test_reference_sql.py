@@ -9,7 +9,10 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from quietwire.plans import log_checks, moderation, replay, reports, rule_tables
+from quietwire.plans import graphs, log_checks, moderation, replay, reports, rule_tables
+from quietwire.streaming import moderation as stream_moderation
+from quietwire.streaming import rule_tables as stream_rules
+from quietwire.streaming import traffic as stream_traffic
 
 PAIRS = [
     (moderation.decode_messages_job, moderation.DECODE_MESSAGES_SQL),
@@ -56,6 +59,14 @@ PAIRS = [
     (log_checks.late_records, log_checks.LATE_RECORDS_SQL),
     (log_checks.colliding_block_keys, log_checks.COLLIDING_BLOCK_KEYS_SQL),
     (log_checks.case_variant_blocks, log_checks.CASE_VARIANT_BLOCKS_SQL),
+    (graphs.block_graph_components, graphs.BLOCK_GRAPH_COMPONENTS_SQL),
+    (stream_moderation.moderate_stream, stream_moderation.MODERATE_STREAM_SQL),
+    (stream_rules.block_snapshot_stream, stream_rules.BLOCK_SNAPSHOT_STREAM_SQL),
+    (stream_rules.term_snapshot_stream, stream_rules.TERM_SNAPSHOT_STREAM_SQL),
+    (stream_traffic.dedup_stream, stream_traffic.DEDUP_STREAM_SQL),
+    (stream_traffic.traffic_windows_stream, stream_traffic.TRAFFIC_WINDOWS_STREAM_SQL),
+    (stream_traffic.burst_senders_stream, stream_traffic.BURST_SENDERS_STREAM_SQL),
+    (stream_traffic.sender_sessions_stream, stream_traffic.SENDER_SESSIONS_STREAM_SQL),
 ]
 
 
