@@ -47,13 +47,16 @@ class SnapshotTable:
         return self._marks(self.table.latest_version())
 
     def merge(self, updates: DataFrame) -> int:
-        """Merge changelog rows ``log, key, value, seq`` (null value = delete); null keys are ignored."""
+        """Merge changelog rows ``log, key, value, seq`` (null value = delete).
+
+        Null keys change nothing but still count as merged for the watermark.
+        """
         incoming = updates.where(F.col("key").isNotNull()).select("log", "key", "value", "seq")
         latest = self.table.latest_version()
         version = 0 if latest is None else latest + 1
         self.table.merge_latest(incoming, ["log", "key"], version)
         marks = self._marks(latest)
-        for row in incoming.groupBy("log").agg(F.max("seq").alias("m")).collect():
+        for row in updates.groupBy("log").agg(F.max("seq").alias("m")).collect():
             marks[row["log"]] = max(marks.get(row["log"], row["m"]), row["m"])
         (self.spark.createDataFrame(list(marks.items()) or [], MARKS_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/marks/v={version}"))
