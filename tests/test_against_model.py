@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import model
@@ -55,3 +57,22 @@ def test_tap_counts(spark, case):
     taps = {r["tap"]: r["records"] for r in mod.tap_counts(spark, d).collect()}
     ok = sum(1 for m in model.decoded(msgs).values() if m["status"] == "ok")
     assert taps == {"received": ok, "delivered": len(model.moderate(msgs, blocks, terms))}
+
+
+def test_moderate_batch_without_broadcast(spark, odd_dir):
+    """A block list over the broadcast limit is joined by sort-merge, with the same result."""
+    msgs, blocks, terms = _logs(odd_dir)
+    want = model.moderate(msgs, blocks, terms)
+    spark.conf.set("quietwire.broadcast.maxBytes", "0")
+    try:
+        rules = mod._rules(spark, odd_dir)
+        assert not rules.broadcast_blocks
+        out = mod.moderate(mod._records(spark, odd_dir), rules)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain()
+        assert "SortMergeJoin" in buf.getvalue() and "BroadcastHashJoin" not in buf.getvalue()
+        got = {r["seq"]: r["text"] for r in out.collect()}
+    finally:
+        spark.conf.unset("quietwire.broadcast.maxBytes")
+    assert got == {k: v["text"] for k, v in want.items()}
