@@ -56,7 +56,13 @@ def moderate(records: DataFrame, rules: Rules, on_error: str = "keep",
     streaming job) that have already removed them.
     """
     rows = distinct_records(records) if dedup else records
-    ok = ok_messages(decode_messages(rows, on_error)).drop("status")
+    return moderate_decoded(decode_messages(rows, on_error), rules, received, delivered)
+
+
+def moderate_decoded(decoded: DataFrame, rules: Rules, received: Observation | None = None,
+                     delivered: Observation | None = None) -> DataFrame:
+    """The filter and the masking on already decoded rows (with a ``status`` column)."""
+    ok = ok_messages(decoded).select("seq", "ts", "sender", "receiver", "text")
     if received is not None:
         ok = ok.observe(received, F.count(F.lit(1)).alias("records"))
     kept = drop_blocked(ok, rules.blocks, rules.broadcast_blocks)

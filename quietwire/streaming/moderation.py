@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quietwire.operators.wire import REJECTED, decode_messages, decode_records
-from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate
+from quietwire.operators.wire import REJECTED, decode_messages, decode_records, fail_on_rejects
+from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate_decoded
 from quietwire.plans.rules import load_rules
 from quietwire.session import new_work_dir
 from quietwire.sources import MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
@@ -77,20 +77,22 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
         b = _bounds(spark, bounds_dir, batch_id, block_log, term_log)
         rules = load_rules(_upto(read_changelog(spark, block_log), b["block"]),
                            _upto(read_changelog(spark, term_log), b["term"]))
-        rows = batch.persist()
+        decoded = decode_records(batch)
+        if on_error == "fail":
+            decoded = fail_on_rejects(decoded)
+        # Decoded once per batch; the delivered rows and the quarantine both read it.
+        decoded = decoded.persist()
         try:
             received, delivered = Observation(f"received_{batch_id}"), Observation(f"delivered_{batch_id}")
-            mode = "fail" if on_error == "fail" else "keep"
-            out = moderate(rows, rules, mode, received, delivered, dedup=False)
+            out = moderate_decoded(decoded, rules, received, delivered)
             wire_records(out).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
             if on_error == "quarantine":
-                bad = decode_records(rows).where(F.col("status").isin(*REJECTED))
-                (bad.select("seq", "ts", "key", "value", "status")
+                (decoded.where(F.col("status").isin(*REJECTED)).select("seq", "ts", "key", "value", "status")
                  .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
             write_record(spark, {"batch": batch_id, "received": received.get["records"],
                                  "delivered": delivered.get["records"]}, TAPS_SCHEMA, f"{taps_dir}/batch={batch_id}")
         finally:
-            rows.unpersist()
+            decoded.unpersist()
 
     writer = fresh.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint}/query")
     if processing_time:
