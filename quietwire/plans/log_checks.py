@@ -13,7 +13,7 @@ from quietwire.functions import ascii_lower, block_key, strip_edges
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.records import distinct_records, late_records as late_records_op
 from quietwire.operators.records import producer_retries as producer_retries_op
-from quietwire.operators.wire import OK
+from quietwire.operators.wire import OK, reject_records
 from quietwire.plans.moderation import _records, decoded_messages
 from quietwire.plans.rule_tables import _block_log
 from quietwire.plans.sql_views import ALL_VIEWS
@@ -100,3 +100,19 @@ FROM unmatched u JOIN used m
                'abcdefghijklmnopqrstuvwxyz')
    = translate(trim(m.block_key, ' ' || chr(9) || chr(13) || chr(10)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                'abcdefghijklmnopqrstuvwxyz')"""
+
+
+def rejects_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable records per sender and status, to find broken clients.
+
+    One row per (sender, status) with status malformed, unknown_field or
+    bad_type; a record without key counts under a null sender.
+    """
+    rejected = distinct_records(reject_records(_records(spark, data_dir)))
+    return (rejected.withColumn("sender", F.col("key").cast("string"))
+            .groupBy("sender", "status").agg(F.count(F.lit(1)).alias("records")))
+
+
+REJECTS_BY_SENDER_SQL = ALL_VIEWS + """
+SELECT sender, status, count(*) AS records FROM messages
+WHERE status IN ('malformed', 'unknown_field', 'bad_type') GROUP BY sender, status"""

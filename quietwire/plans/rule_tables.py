@@ -13,7 +13,7 @@ from quietwire.functions import ascii_lower, has_colon, key_receiver, key_sender
 from quietwire.operators.changelog import key_updates, latest_by_key, median_seq, state_intervals, with_prior_state
 from quietwire.operators.masking import ACTIVE_FLAG
 from quietwire.operators.masking import active_terms as active_term_table
-from quietwire.operators.ordered import bucket_width
+from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.records import distinct_records
 from quietwire.operators.snapshot_table import SnapshotTable
 from quietwire.plans.sql_views import ALL_VIEWS, intervals_sql, median_seq_sql, snapshot_at_sql
@@ -301,3 +301,31 @@ SELECT seq, key, value,
        CASE WHEN translate(trim(value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'yes'
             THEN 'near_yes' ELSE 'other' END AS kind
 FROM u WHERE key IS NOT NULL AND value IS NOT NULL AND value NOT IN ('yes', 'no')"""
+
+
+def block_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the update timestamp: blocks set, deleted, and set again after a delete.
+
+    ``resets`` counts blocks whose previous update of the same key (by seq)
+    was a delete; the first update of a key is never a reset.
+    """
+    log = _block_log(spark, data_dir)
+    updates = log.where(F.col("key").isNotNull()).select("key", "seq", "ts", "value").distinct()
+    prior = asof_latest(updates, updates.select("key", "seq", "value"), by=["key"],
+                        width=bucket_width(log.select("seq")), carry=["value"], out="__prev")
+    reset = F.col("value").isNotNull() & F.col("__prev").isNotNull() & F.col("__prev.value").isNull()
+    return prior.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count_if(F.col("value").isNotNull()).alias("sets"),
+        F.count_if(F.col("value").isNull()).alias("deletes"),
+        F.count_if(reset).alias("resets"))
+
+
+BLOCK_CHURN_DAILY_SQL = """
+WITH u AS (SELECT DISTINCT seq, ts, key, value FROM block_log WHERE key IS NOT NULL),
+p AS (SELECT *, lag(seq) OVER (PARTITION BY key ORDER BY seq) AS prev_seq,
+             lag(value) OVER (PARTITION BY key ORDER BY seq) AS prev_value FROM u)
+SELECT CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE value IS NOT NULL) AS sets,
+       count(*) FILTER (WHERE value IS NULL) AS deletes,
+       count(*) FILTER (WHERE value IS NOT NULL AND prev_seq IS NOT NULL AND prev_value IS NULL) AS resets
+FROM p GROUP BY 1"""

@@ -60,6 +60,8 @@ PAIRS = [
     (log_checks.colliding_block_keys, log_checks.COLLIDING_BLOCK_KEYS_SQL),
     (log_checks.case_variant_blocks, log_checks.CASE_VARIANT_BLOCKS_SQL),
     (graphs.block_graph_components, graphs.BLOCK_GRAPH_COMPONENTS_SQL),
+    (log_checks.rejects_by_sender, log_checks.REJECTS_BY_SENDER_SQL),
+    (rule_tables.block_churn_daily, rule_tables.BLOCK_CHURN_DAILY_SQL),
     (stream_moderation.moderate_stream, stream_moderation.MODERATE_STREAM_SQL),
     (stream_rules.block_snapshot_stream, stream_rules.BLOCK_SNAPSHOT_STREAM_SQL),
     (stream_rules.term_snapshot_stream, stream_rules.TERM_SNAPSHOT_STREAM_SQL),
