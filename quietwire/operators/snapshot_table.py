@@ -5,23 +5,28 @@ The table keeps one row per ``(log, key)``: the winning ``value`` and
 can never resurrect a key that a higher ``seq`` already deleted; readers see
 only live rows.  Merging is "highest seq wins", hence idempotent and
 independent of batch order.  Each merge commits a complete new version (see
-:class:`quietwire.streaming.store.BatchVersionedTable`), and the highest
-merged ``seq`` of each log is recorded beside it.
+:class:`quietwire.sources.versioned.BatchVersionedTable`), and the highest
+merged ``seq`` of each log is recorded with it.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietwire.sources.versioned import BatchVersionedTable, read_records
+from quietwire.sources.versioned import BatchVersionedTable
 
 SNAPSHOT_SCHEMA = "log STRING, key STRING, value STRING, seq BIGINT"
-MARKS_SCHEMA = "log STRING, seq BIGINT"
 
 
 class SnapshotTable:
-    """Rule decisions per ``(log, key)``, merged in place by new versions."""
+    """Rule decisions per ``(log, key)``, merged in place by new versions.
+
+    The highest merged ``seq`` of each log is kept in the version's commit
+    record, so reading it costs one small read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,30 +41,29 @@ class SnapshotTable:
         """The live rows: ``log, key, value, seq``."""
         return self.decisions().where(F.col("value").isNotNull())
 
-    def _marks(self, version: int | None) -> dict[str, int]:
-        if version is None:
-            return {}
-        rows = read_records(self.spark, f"{self.path}/marks/v={version}", MARKS_SCHEMA)
-        return {r["log"]: r["seq"] for r in rows or []}
+    @staticmethod
+    def _latest(commits: dict[int, str | None]) -> tuple[int | None, dict[str, int]]:
+        if not commits:
+            return None, {}
+        version = max(commits)
+        return version, {k: int(v) for k, v in json.loads(commits[version] or "{}").items()}
 
     def watermarks(self) -> dict[str, int]:
         """The highest merged seq of each log."""
-        return self._marks(self.table.latest_version())
+        return self._latest(self.table.commits())[1]
 
     def merge(self, updates: DataFrame) -> int:
         """Merge changelog rows ``log, key, value, seq`` (null value = delete).
 
         Null keys change nothing but still count as merged for the watermark.
         """
-        incoming = updates.where(F.col("key").isNotNull()).select("log", "key", "value", "seq")
-        latest = self.table.latest_version()
+        latest, marks = self._latest(self.table.commits())
         version = 0 if latest is None else latest + 1
-        self.table.merge_latest(incoming, ["log", "key"], version)
-        marks = self._marks(latest)
         for row in updates.groupBy("log").agg(F.max("seq").alias("m")).collect():
-            marks[row["log"]] = max(marks.get(row["log"], row["m"]), row["m"])
-        (self.spark.createDataFrame(list(marks.items()) or [], MARKS_SCHEMA)
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/marks/v={version}"))
+            if row["m"] is not None:
+                marks[row["log"]] = max(marks.get(row["log"], row["m"]), row["m"])
+        incoming = updates.where(F.col("key").isNotNull()).select("log", "key", "value", "seq")
+        self.table.merge_latest(incoming, ["log", "key"], version, meta=json.dumps(marks))
         return version
 
 

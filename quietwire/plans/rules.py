@@ -30,8 +30,14 @@ class Rules:
 
 def load_rules(block_log: DataFrame, term_log: DataFrame, bound: int | None = None,
                checkpoint: bool = True) -> Rules:
-    blocks = latest_by_key(block_log, bound)
+    """Rules from whole changelogs (optionally as they stood at ``bound``)."""
+    return rules_from_snapshots(latest_by_key(block_log, bound), latest_by_key(term_log, bound), checkpoint)
+
+
+def rules_from_snapshots(block_snapshot: DataFrame, term_snapshot: DataFrame, checkpoint: bool = True) -> Rules:
+    """Rules from already reduced snapshots (``key, value, seq`` of live keys)."""
+    blocks = block_snapshot.select("key", "value", "seq")
     if checkpoint:
         blocks = materialize(blocks)
-    terms = collect_terms(active_terms(latest_by_key(term_log, bound)))
+    terms = collect_terms(active_terms(term_snapshot))
     return Rules(blocks=blocks, broadcast_blocks=broadcast_ok(blocks, ["key", "value"]), terms=terms)

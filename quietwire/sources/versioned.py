@@ -47,7 +47,7 @@ def read_records(spark: SparkSession, path: str, schema: str) -> list[Row] | Non
 class BatchVersionedTable:
     """A Parquet table with one committed version per micro-batch."""
 
-    COMMIT_SCHEMA = "version BIGINT"
+    COMMIT_SCHEMA = "version BIGINT, meta STRING"
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -57,9 +57,13 @@ class BatchVersionedTable:
     def _data(self, version: int) -> str:
         return f"{self.path}/data/v={version}"
 
-    def versions(self) -> list[int]:
+    def commits(self) -> dict[int, str | None]:
+        """Committed versions and the metadata stored with each."""
         rows = read_records(self.spark, f"{self.path}/commits", self.COMMIT_SCHEMA)
-        return sorted(r["version"] for r in rows or [])
+        return {r["version"]: r["meta"] for r in rows or []}
+
+    def versions(self) -> list[int]:
+        return sorted(self.commits())
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = [v for v in self.versions() if before is None or v < before]
@@ -72,9 +76,11 @@ class BatchVersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._data(v))
 
-    def commit(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int, meta: str | None = None) -> None:
+        """Write ``df`` as ``version``, then its commit record (with optional metadata)."""
         df.write.mode("overwrite").parquet(self._data(version))
-        write_record(self.spark, {"version": version}, self.COMMIT_SCHEMA, f"{self.path}/commits/c={version}")
+        write_record(self.spark, {"version": version, "meta": meta}, self.COMMIT_SCHEMA,
+                     f"{self.path}/commits/c={version}")
 
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> DataFrame:
         """Replace rows by key with ``changes``; returns the changed rows new to the table."""
@@ -85,11 +91,12 @@ class BatchVersionedTable:
         self.commit(merged, version)
         return fresh
 
-    def merge_latest(self, changes: DataFrame, keys: list[str], version: int, order: str = "seq") -> None:
+    def merge_latest(self, changes: DataFrame, keys: list[str], version: int, order: str = "seq",
+                     meta: str | None = None) -> None:
         """Keep, per key, the row with the highest ``order`` (changes may arrive in any order)."""
         base = self.read(before=version)
         both = base.unionByName(changes.select(*base.columns))
         cols = [c for c in base.columns if c not in keys]
         merged = (both.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("__w"))
                   .select(*keys, *[F.col(f"__w.{c}").alias(c) for c in cols]))
-        self.commit(merged, version)
+        self.commit(merged, version, meta)

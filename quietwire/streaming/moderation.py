@@ -1,12 +1,19 @@
 """The service's entry point: moderation of the message log as a stream.
 
 Each micro-batch is moderated against the rule logs *as they stand when the
-batch first runs*: both changelogs are re-read for every batch, so a new
+batch first runs*: both changelogs are read again for every batch, so a new
 block or term takes effect without a restart, and rows already delivered are
 never rewritten.  The highest ``seq`` of each rule log is recorded under the
 batch id on the first attempt; a retried batch reuses those bounds, so it
 sees exactly the rules of its first attempt.
 
+Reading whole rule logs every few seconds does not scale, so by default the
+job keeps the rules as a snapshot table in its checkpoint folder and merges
+into it, per batch, only the updates between the last merged ``seq`` and the
+batch's bound (a filter that Parquet statistics turn into skipped files and
+row groups for append-ordered logs).  Merges keep the highest ``seq`` per
+key, so a retried batch merges nothing new and sees the same rules.
+
 Delivery is exactly-once: repeated ``seq`` values are removed by streaming
 state (checkpointed with the query), and every batch writes its own output
 folder, named by the batch id and replaced on retry.  Undecodable records go
@@ -22,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quietwire.operators.wire import REJECTED, decode_messages, decode_records, fail_on_rejects
 from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate_decoded
-from quietwire.plans.rules import load_rules
+from quietwire.operators.snapshot_table import SnapshotTable
+from quietwire.plans.rules import Rules, load_rules, rules_from_snapshots
 from quietwire.session import new_work_dir
 from quietwire.sources import MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_message_log
@@ -59,13 +67,15 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
                           output: str, checkpoint: str, rejects: str | None = None,
                           on_error: str = "quarantine", available_now: bool = True,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          incremental_rules: bool = True) -> StreamingQuery:
     """Start the moderation stream; returns the running query.
 
     ``output`` receives one folder per micro-batch (``batch=<id>``) of
     records ``seq, ts, key, value`` (sender bytes and a JSON payload);
     ``rejects`` receives undecodable records the same way.  Tap counts are
-    written under ``<checkpoint>/taps``.
+    written under ``<checkpoint>/taps``.  ``incremental_rules=False`` re-reads
+    both whole rule logs for every batch instead of merging their new updates.
     """
     if on_error == "quarantine" and rejects is None:
         raise ValueError("quarantine mode needs a rejects folder")
@@ -73,10 +83,27 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
     fresh = stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["seq"])
     bounds_dir, taps_dir = f"{checkpoint}/rule_bounds", f"{checkpoint}/taps"
 
+    rule_store = SnapshotTable(spark, f"{checkpoint}/rules") if incremental_rules else None
+
+    def current_rules(bounds: dict) -> Rules:
+        if rule_store is None:
+            return load_rules(_upto(read_changelog(spark, block_log), bounds["block"]),
+                              _upto(read_changelog(spark, term_log), bounds["term"]))
+        merged = rule_store.watermarks()
+        fresh = None
+        for name, path in (("block", block_log), ("term", term_log)):
+            rows = _upto(read_changelog(spark, path), bounds[name])
+            if name in merged:
+                rows = rows.where(F.col("seq") > F.lit(merged[name]))
+            rows = rows.select(F.lit(name).alias("log"), "key", "value", "seq")
+            fresh = rows if fresh is None else fresh.unionByName(rows)
+        if not fresh.isEmpty():
+            rule_store.merge(fresh)
+        live = rule_store.live()
+        return rules_from_snapshots(live.where(F.col("log") == "block"), live.where(F.col("log") == "term"))
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = _bounds(spark, bounds_dir, batch_id, block_log, term_log)
-        rules = load_rules(_upto(read_changelog(spark, block_log), b["block"]),
-                           _upto(read_changelog(spark, term_log), b["term"]))
+        rules = current_rules(_bounds(spark, bounds_dir, batch_id, block_log, term_log))
         decoded = decode_records(batch)
         if on_error == "fail":
             decoded = fail_on_rejects(decoded)
