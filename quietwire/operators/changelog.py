@@ -91,8 +91,3 @@ def state_intervals(updates: DataFrame, state: Column, width: int,
     if with_reason:
         cols.append(F.col("value").alias("start_reason"))
     return ends.select(*cols)
-
-
-def history(updates_with_state: DataFrame, aggs: list[Column]) -> DataFrame:
-    """Per-key summary of one-row-per-``(key, seq)`` updates."""
-    return updates_with_state.groupBy("key").agg(*aggs)

@@ -80,7 +80,6 @@ def blocked_sender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     rules = _rules(spark, data_dir)
     features = sender_features(message_facts(_records(spark, data_dir), rules))
@@ -98,9 +97,18 @@ def blocked_sender_model(spark: SparkSession, data_dir: str) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     fitted = pipeline.fit(labelled.where(F.col("split") == "train"))
-    scored = fitted.transform(labelled)
-    return scored.select("sender", "messages", "receivers", "link_share", "masked_share", "blocked_by",
-                         "label", "split", vector_to_array("probability")[1].alias("score"))
+    # Score with the learned weights as a plain column expression: it stays in
+    # generated code and needs no model object on the executors.
+    std = fitted.stages[1].std.toArray()
+    lr = fitted.stages[2]
+    weights = lr.coefficients.toArray()
+    margin = F.lit(float(lr.intercept))
+    for name, w, s in zip(FEATURES, weights, std):
+        if s > 0:
+            margin = margin + F.lit(float(w / s)) * F.col(name)
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return labelled.select("sender", "messages", "receivers", "link_share", "masked_share", "blocked_by",
+                           "label", "split", score.alias("score"))
 
 
 def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_support: int = 5,

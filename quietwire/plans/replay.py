@@ -27,7 +27,7 @@ from quietwire.operators.masking import (
 )
 from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import OK
-from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate
+from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate_decoded
 from quietwire.plans.rule_tables import _block_log, _term_log
 from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
 from quietwire.session import materialize
@@ -45,11 +45,14 @@ def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: Dat
     """Delivered messages under the rules in force at each message's arrival."""
     if width is None:
         width = bucket_width(records.select("seq"))
-    ok = (decoded_messages(records).where(F.col("status") == OK).drop("status")
-          .withColumn("key", block_key(F.col("receiver"), F.col("sender"))))
+    ok = decoded_messages(records).where(F.col("status") == OK).drop("status")
+    return replay_ok_messages(ok, block_log, term_log, width)
 
-    blocks = key_updates(block_log)
-    judged = asof_latest(ok, blocks, by=["key"], width=width, carry=["value"], out="__block")
+
+def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame, width: int) -> DataFrame:
+    """The replay on decoded ok messages ``seq, ts, sender, receiver, text``."""
+    keyed = ok.withColumn("key", block_key(F.col("receiver"), F.col("sender")))
+    judged = asof_latest(keyed, key_updates(block_log), by=["key"], width=width, carry=["value"], out="__block")
     # Written once to the shared checkpoint folder: both the term lookup and
     # the final masking read it, and recomputing it would decode the log again.
     kept = materialize(judged.where(F.col("__block").isNull() | F.col("__block.value").isNull())
@@ -82,13 +85,19 @@ def _outcome(flag: str):
 
 
 def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose outcome at arrival differs from their outcome under today's rules."""
+    """Messages whose outcome at arrival differs from their outcome under today's rules.
+
+    The log is decoded once; both the replay and today's moderation start
+    from the same checkpointed ok messages.
+    """
     records = _records(spark, data_dir)
-    ok = decoded_messages(records).where(F.col("status") == OK).select("seq")
-    then = moderate_asof(spark, data_dir).select("seq", F.lit(True).alias("a_del"), F.col("text").alias("asof_text"))
-    now = moderate(records, _rules(spark, data_dir)).select(
+    ok = materialize(decoded_messages(records).where(F.col("status") == OK))
+    width = bucket_width(records.select("seq"))
+    then = (replay_ok_messages(ok.drop("status"), _block_log(spark, data_dir), _term_log(spark, data_dir), width)
+            .select("seq", F.lit(True).alias("a_del"), F.col("text").alias("asof_text")))
+    now = moderate_decoded(ok, _rules(spark, data_dir)).select(
         "seq", F.lit(True).alias("c_del"), F.col("text").alias("current_text"))
-    both = ok.join(then, on="seq", how="left").join(now, on="seq", how="left")
+    both = ok.select("seq").join(then, on="seq", how="left").join(now, on="seq", how="left")
     differs = (F.col("a_del").isNull() != F.col("c_del").isNull()) | \
         (F.col("a_del").isNotNull() & F.col("c_del").isNotNull()
          & ~F.col("asof_text").eqNullSafe(F.col("current_text")))

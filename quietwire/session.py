@@ -8,7 +8,6 @@ a folder of its own when the session runs in local mode and names none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,21 +76,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's ``os`` functions accept the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_filesystem(path):
-        os.makedirs(local_path(path), exist_ok=True)
