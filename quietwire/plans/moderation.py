@@ -12,6 +12,7 @@ logs in ``data_dir`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,14 +237,21 @@ def write_filtered_records(records: DataFrame, output: str, fmt: str = "parquet"
     """Append moderated records to an output log without duplicating a rerun.
 
     Rows whose ``seq`` is already in the output are skipped, so running the
-    job again over the same input adds nothing.
+    job again over the same input adds nothing.  Only the part of the output
+    inside the new records' ``seq`` range is read, which file and row-group
+    statistics narrow down for an append-ordered log.
     """
     spark = records.sparkSession
     try:
         existing = spark.read.format(fmt).load(output).select("seq")
-    except Exception:  # the output log does not exist yet
+    except AnalysisException:
         existing = None
-    fresh = records if existing is None else records.join(existing, on="seq", how="left_anti")
+    fresh = records
+    if existing is not None:
+        bounds = records.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        if bounds["lo"] is not None:
+            overlap = existing.where(F.col("seq").between(bounds["lo"], bounds["hi"]))
+            fresh = records.join(overlap, on="seq", how="left_anti")
     fresh.write.format(fmt).mode("append").save(output)
 
 
@@ -256,26 +264,24 @@ def filtered_export_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hour(moderate_batch(spark, data_dir))
 
 
-def write_hourly_export(delivered: DataFrame, output: str, fmt: str = "parquet") -> None:
-    """Write into ``date=.../hour=...`` folders, replacing only the hours present."""
+def write_hourly_export(delivered: DataFrame, output: str, fmt: str = "parquet",
+                        partitions: int | None = None) -> None:
+    """Write into ``date=.../hour_of_day=...`` folders, replacing only the hours present.
+
+    Rows are range-partitioned by (hour, seq) first: each task writes one or
+    a few neighbouring hours, a busy hour is split over several tasks, and
+    the number of files per hour stays bounded.
+    """
+    spark = delivered.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (with_hour(delivered)
             .withColumn("date", F.to_date("hour"))
             .withColumn("hour_of_day", F.hour("hour")))
-    (rows.write.format(fmt).mode("overwrite")
+    (rows.repartitionByRange(n, "hour", "seq").write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour_of_day").save(output))
 
 
-__all__ = [
-    "DELIVERED_COLUMNS", "OK", "REJECTED", "active_terms", "block_lookup", "block_snapshot",
-    "blocked", "blocked_messages", "decode_messages_job", "decoded_messages", "encode_messages_job",
-    "filtered_export_hourly", "filtered_records", "mask_messages_job", "mask_one", "mask_one_term",
-    "message_rejects", "moderate", "moderate_batch", "moderation_audit", "most_updated_term",
-    "outcomes", "read_logs", "reject_counts", "run_moderation", "tap_counts", "term_snapshot",
-    "with_hour", "write_filtered_records", "write_hourly_export",
-]
-
-
 # ------------------------------------------------ reference SQL (DuckDB)
 
 DECODE_MESSAGES_SQL = ALL_VIEWS + """
