@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quietwire.session import materialize
+
 # Rows per bucket the width aims for: enough to amortise a window per bucket,
 # small enough that one bucket of one hot key fits a task comfortably.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -49,7 +51,7 @@ def _bucket(seq: Column, width: int) -> Column:
 def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int,
                 probe_seq: str = "seq", update_seq: str = "seq",
                 carry: list[str] | None = None, out: str = "prior",
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, probes_stored: bool = False) -> DataFrame:
     """Attach to each probe the latest update of its key with a smaller seq.
 
     ``updates`` has the ``by`` columns, ``update_seq`` and the ``carry``
@@ -61,7 +63,10 @@ def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int
     Plan: probes and updates are unioned and windowed per ``(key, bucket)``;
     the state entering each bucket comes from a per-``(key, bucket)``
     summary of the updates, which is small, and is joined back on
-    ``(key, bucket)`` so the probe rows move through one shuffle only.
+    ``(key, bucket)``.  The probe side is read twice (for the window and for
+    the list of buckets it occupies), so unless ``probes_stored`` says it is
+    already a stored table it is checkpointed once first, rather than
+    computed twice.
     """
     carry = carry or []
     sign = -1 if descending else 1
@@ -71,11 +76,12 @@ def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int
                         F.col(update_seq).alias("__s"),
                         F.struct(F.col(update_seq).alias("seq"), *[F.col(c) for c in carry]).alias("__u"))
     up = up.withColumn("__b", _bucket(order_seq, width))
+    if not probes_stored:
+        probes = materialize(probes)
     pr = probes.withColumn("__s", F.col(probe_seq)).withColumn("__b", _bucket(F.lit(sign) * F.col(probe_seq), width))
 
-    # Probes and updates meet in one exchange on (key, bucket).  The window
-    # and the list of buckets the probes need both read that exchange, so
-    # the probe side is computed and shuffled once.
+    # Probes and updates meet in one exchange on (key, bucket), which the
+    # window reads; the list of buckets the probes need reads the probes again.
     tagged_probes = pr.withColumn("__kind", F.lit(0)).withColumn("__u", F.lit(None).cast(up.schema["__u"].dataType))
     tagged_updates = up.withColumn("__kind", F.lit(1))
     probe_cols = [c for c in pr.columns if c not in ("__b", "__s")]

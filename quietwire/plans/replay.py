@@ -45,14 +45,15 @@ def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: Dat
     """Delivered messages under the rules in force at each message's arrival."""
     if width is None:
         width = bucket_width(records.select("seq"))
-    ok = decoded_messages(records).where(F.col("status") == OK).drop("status")
+    ok = materialize(decoded_messages(records).where(F.col("status") == OK).drop("status"))
     return replay_ok_messages(ok, block_log, term_log, width)
 
 
 def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame, width: int) -> DataFrame:
-    """The replay on decoded ok messages ``seq, ts, sender, receiver, text``."""
+    """The replay on stored, decoded ok messages ``seq, ts, sender, receiver, text``."""
     keyed = ok.withColumn("key", block_key(F.col("receiver"), F.col("sender")))
-    judged = asof_latest(keyed, key_updates(block_log), by=["key"], width=width, carry=["value"], out="__block")
+    judged = asof_latest(keyed, key_updates(block_log), by=["key"], width=width, carry=["value"],
+                         out="__block", probes_stored=True)
     # Written once to the shared checkpoint folder: both the term lookup and
     # the final masking read it, and recomputing it would decode the log again.
     kept = materialize(judged.where(F.col("__block").isNull() | F.col("__block.value").isNull())

@@ -23,6 +23,7 @@ from quietwire.plans.moderation import _records, _rules, decoded_messages
 from quietwire.plans.rule_tables import _term_log, block_intervals
 from quietwire.plans.rules import Rules
 from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, intervals_sql, mask_sql, stars_sql
+from quietwire.session import materialize
 
 
 def message_facts(records: DataFrame, rules: Rules) -> DataFrame:
@@ -129,11 +130,13 @@ def count_before(probes: DataFrame, events: DataFrame, width: int) -> DataFrame:
     Skew-safe: events are first counted per ``(key, seq bucket)``; whole
     earlier buckets are summed from that small table, and only the probe's
     own bucket is compared row by row, on ``(key, bucket)`` partitions.
+    Both inputs are read more than once, so each is checkpointed first.
     """
     def bucket(c: str):
         return F.floor(F.col(c) / F.lit(width)).cast("long")
 
-    ev = events.select("key", "seq").withColumn("b", bucket("seq"))
+    probes = materialize(probes)
+    ev = materialize(events.select("key", "seq")).withColumn("b", bucket("seq"))
     pr = probes.withColumn("b", bucket("seq"))
     per_bucket = ev.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
     earlier = (pr.select("key", "seq", "b")
