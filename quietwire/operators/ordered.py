@@ -119,12 +119,14 @@ def running_max_before(df: DataFrame, value: str, width: int, seq_col: str = "se
 
     A two-level scan: per-bucket maxima give the running maximum entering
     each bucket (a table with one row per bucket), and a window inside each
-    bucket finishes the job, so no task holds more than one bucket.
+    bucket finishes the job, so no task holds more than one bucket.  The
+    input is read twice, so it is checkpointed once first.
     """
-    b = df.withColumn("__b", _bucket(F.col(seq_col), width))
+    b = materialize(df).withColumn("__b", _bucket(F.col(seq_col), width))
     per_bucket = b.groupBy("__b").agg(F.max(value).alias("__bmax"))
     w_all = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: a deliberately small single-partition window.
+    # One row per bucket (rows / DEFAULT_ROWS_PER_BUCKET of them): a deliberately
+    # small single-partition window, and a broadcast of a size bounded by it.
     entering = per_bucket.select("__b", F.max("__bmax").over(w_all).alias("__in"))
     w_in = Window.partitionBy("__b").orderBy(seq_col).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("__near", F.max(value).over(w_in))

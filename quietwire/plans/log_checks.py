@@ -17,6 +17,7 @@ from quietwire.operators.wire import OK, reject_records
 from quietwire.plans.moderation import _records, decoded_messages
 from quietwire.plans.rule_tables import _block_log
 from quietwire.plans.sql_views import ALL_VIEWS
+from quietwire.session import materialize
 
 
 def dedup_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def case_variant_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     is paired with every message block key equal to it after removing edge
     white space and lower-casing ASCII letters.
     """
-    used = _ok_keys(spark, data_dir).groupBy("block_key").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per distinct message block key, read by two joins: stored once.
+    used = materialize(_ok_keys(spark, data_dir).groupBy("block_key").agg(F.count(F.lit(1)).alias("messages")))
     snapshot = latest_by_key(_block_log(spark, data_dir)).select("key")
     unmatched = snapshot.join(used.select(F.col("block_key").alias("key")), on="key", how="left_anti")
 
