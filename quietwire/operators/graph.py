@@ -4,7 +4,7 @@ Both algorithms keep the graph as an edge DataFrame and run one round per
 iteration: joins and aggregates that combine map-side, with the lineage cut
 by a checkpoint in the shared checkpoint folder after each round so that a
 lost executor never replays earlier rounds.  Only scalars (a change count, a
-rank sum) reach the driver.
+rank sum) reach Spark's driver.
 
 - :func:`connected_components` alternates the large-star and small-star
   operations of Kiveris et al., "Connected Components in MapReduce and

@@ -16,8 +16,9 @@ from quietwire.plans.moderation import moderate
 from quietwire.plans.replay import moderate_asof_frames
 from quietwire.plans.rules import load_rules
 
-# A small alphabet that makes overlaps, case variants, regex metacharacters,
-# non-ASCII letters, decomposed accents and characters outside the BMP likely.
+# Texts and terms are generated for the test (made up) from a small alphabet that
+# makes overlaps, case variants, regex metacharacters, non-ASCII letters,
+# decomposed accents and characters outside the BMP likely.
 ALPHABET = "abAB*.$\\E(|[ кК" + "é" + "é" + "😀"
 texts = st.text(alphabet=ALPHABET, max_size=12)
 term_lists = st.lists(st.text(alphabet=ALPHABET, max_size=4), max_size=5, unique=True)

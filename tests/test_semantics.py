@@ -21,6 +21,7 @@ def _payload(text, receiver):
 
 def test_demo_run(spark):
     """Three blocks, four terms (three active), four messages: two delivered."""
+    # Users, terms and chat lines are made up for the test.
     blocks = changelog(spark, [(0, "user1:user2", "blocked"), (1, "user1:user3", "blocked"),
                                (2, "user2:user4", "blocked")])
     terms = changelog(spark, [(0, "black", "yes"), (1, "red", "yes"), (2, "gray", "yes"), (3, "blue", "no")])
@@ -32,6 +33,7 @@ def test_demo_run(spark):
     assert {k: v["text"] for k, v in out.items()} == {0: "blue", 3: "***** night"}
 
 
+# Terms and texts made up for the test.
 MASK_CASES = [
     (["black"], "BLACK Black night", "***** ***** night"),
     (["red"], "bored, red, RED", "bo***, ***, ***"),
@@ -92,6 +94,7 @@ def test_active_terms_order_and_lengths(spark):
         ("", 1, 0), ("Zed", 2, 3), ("zed", 3, 3), ("é", 4, 1), ("😀", 5, 2)]
 
 
+# Payloads made up for the test, several deliberately broken (bad JSON, invalid UTF-8).
 DECODE_CASES = [
     (b'{"text":"a","receiver":"b"}', "ok", "a", "b"),
     (b'{"text":"a"}', "ok", "a", None),

@@ -13,6 +13,7 @@ from quietwire.sources.kafka import from_kafka_rows, read_kafka, to_kafka_rows
 
 
 def test_kafka_rows_map_offsets_to_seq_and_back(spark):
+    # A made-up chat record in the shape the Kafka source produces.
     rows = spark.createDataFrame(
         [(b"alice", b'{"text":"hi","receiver":"bob"}', "messages", 0, 41, dt.datetime(2026, 3, 2))],
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")

@@ -31,6 +31,7 @@ def _split(src: str, dest: str, pieces: int, reverse: bool = False) -> None:
 
 
 def _msg(seq, sender, receiver, text):
+    """A chat record made up for the test."""
     return (seq, sender, json.dumps({"text": text, "receiver": receiver}))
 
 

@@ -40,6 +40,7 @@ def test_run_moderation_writes_output_and_quarantine(spark, odd_dir, tmp_path):
 
 
 def test_fail_mode_stops_the_job(spark, tmp_path):
+    # A made-up message and a deliberately broken payload.
     msgs = message_log(spark, [(1, "a", json.dumps({"text": "x", "receiver": "b"})), (2, "a", "[1]")])
     logs = tmp_path / "logs"
     msgs.write.parquet(str(logs / "m"))
