@@ -65,14 +65,22 @@ def active_terms(snapshot: DataFrame) -> DataFrame:
                       utf16_length(F.col("term")).alias("mask_length"))
 
 
+class TermListTooLarge(ValueError):
+    """The term list exceeds what may be inlined into a plan."""
+
+
 def collect_terms(active: DataFrame, max_terms: int = DEFAULT_MAX_TERMS,
                   max_bytes: int = DEFAULT_MAX_TERM_BYTES) -> list[str]:
-    """The active terms as a checked, bounded Python list (in masking order)."""
+    """The active terms as a checked, bounded Python list (in masking order).
+
+    Raises :class:`TermListTooLarge` beyond the limits; callers then use
+    :func:`mask_with_term_table`, which has no size limit.
+    """
     rows = active.select("term").limit(max_terms + 1).collect()
     terms = [r["term"] for r in rows]
     size = sum(len(t.encode("utf-8")) for t in terms)
     if len(terms) > max_terms or size > max_bytes:
-        raise ValueError(
+        raise TermListTooLarge(
             f"active term list too large to inline ({len(terms)} terms, {size} bytes); "
             f"limits are {max_terms} terms and {max_bytes} bytes")
     return byte_order(terms)
@@ -166,3 +174,55 @@ def term_steps(text: Column, terms: Sequence[str]) -> Column:
                         F.when(changed, F.array_append(acc["h"], hit)).otherwise(acc["h"]).alias("h"))
 
     return F.aggregate(candidates(text, _term_array(prepared)), start, step)["h"]
+
+
+# ------------------------------------------------ term tables too large to inline
+
+DEFAULT_GRAM = 4
+
+
+def _longest_piece(folded: Column) -> Column:
+    """The longest run of non-asterisk characters of a folded term ('' if none)."""
+    pieces = F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
+    return F.aggregate(pieces, F.lit(""), lambda best, p: F.when(F.length(p) > F.length(best), p).otherwise(best))
+
+
+def _pieces(folded: Column) -> Column:
+    return F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
+
+
+def mask_with_term_table(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
+                         gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> DataFrame:
+    """M(text) for every message, with a term table of any size.
+
+    Terms whose longest asterisk-free piece has at least ``gram`` characters
+    are found through a join: every distinct ``gram``-character window of a
+    message's folded text is matched against the first ``gram`` characters
+    of that piece, and each candidate is confirmed by checking that all of
+    the term's asterisk-free pieces occur in the text (masking only adds
+    asterisks, so a term whose pieces are absent can never match).  Shorter
+    terms are few by construction and are inlined behind the usual size
+    check.  Each message then folds its own sorted candidate list.
+    """
+    t = (terms.select(F.col("term")).where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+         .withColumn("folded", ascii_lower(F.col("term")))
+         .withColumn("piece", _longest_piece(F.col("folded"))))
+    short = collect_terms(t.where(F.length("piece") < gram).select("term"), max_terms=max_inline)
+    long_terms = (t.where(F.length("piece") >= gram)
+                  .select("term", "folded", F.substring("piece", 1, gram).alias("sig")))
+
+    msgs = messages.withColumn("__folded", ascii_lower(F.col(text_col)))
+    windows = F.transform(F.sequence(F.lit(1), F.greatest(F.length("__folded") - gram + 1, F.lit(1))),
+                          lambda i: F.substring(F.col("__folded"), i, gram))
+    grams = (msgs.where(F.length("__folded") >= gram)
+             .select(id_col, F.explode(F.array_distinct(windows)).alias("sig")))
+    pairs = grams.join(long_terms, on="sig").select(id_col, "term", "folded")
+    texts = msgs.select(id_col, "__folded")
+    confirmed = (pairs.join(texts, on=id_col)
+                 .where(F.forall(_pieces(F.col("folded")), lambda p: F.contains(F.col("__folded"), p)))
+                 .groupBy(id_col).agg(F.collect_list("term").alias("__long")))
+
+    short_arr = F.array(*[F.lit(s) for s in short]) if short else F.array().cast("array<string>")
+    joined = msgs.join(confirmed, on=id_col, how="left")
+    every = F.array_sort(F.concat(short_arr, F.coalesce(F.col("__long"), F.array().cast("array<string>"))))
+    return joined.withColumn(text_col, mask_with(F.col(text_col), every)).drop("__folded", "__long")

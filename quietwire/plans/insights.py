@@ -126,7 +126,7 @@ def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_suppo
         flagged.alias("flagged"),
         F.explode(F.array_distinct(F.split(ascii_lower(F.col("text")), r"[^\p{L}\p{N}]+"))).alias("term"))
     words = words.where(F.length("term") >= 3)
-    known = [p.folded for p in prepare(rules.terms)]
+    known = [p.folded for p in prepare(rules.require_terms())]
     if known:
         words = words.where(~F.exists(F.array(*[F.lit(t) for t in known]), lambda t: F.contains(F.col("term"), t)))
     totals = facts.agg(F.count_if(flagged).alias("f"), F.count_if(~flagged).alias("c")).first()

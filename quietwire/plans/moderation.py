@@ -20,7 +20,8 @@ from quietwire.functions import count_char
 from quietwire.operators.blocking import drop_blocked, keep_blocked, lookup_blocks
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.masking import active_terms as active_term_table
-from quietwire.operators.masking import collect_terms, mask_column, mask_messages
+from quietwire.operators.masking import TermListTooLarge, collect_terms, mask_column, mask_with_term_table
+from quietwire.session import materialize
 from quietwire.operators.records import distinct_records
 from quietwire.operators.wire import (
     OK,
@@ -67,7 +68,7 @@ def moderate_decoded(decoded: DataFrame, rules: Rules, received: Observation | N
     if received is not None:
         ok = ok.observe(received, F.count(F.lit(1)).alias("records"))
     kept = drop_blocked(ok, rules.blocks, rules.broadcast_blocks)
-    out = mask_messages(kept, rules.terms).select(*DELIVERED_COLUMNS)
+    out = rules.masked(kept).select(*DELIVERED_COLUMNS)
     if delivered is not None:
         out = out.observe(delivered, F.count(F.lit(1)).alias("records"))
     return out
@@ -85,8 +86,9 @@ def outcomes(records: DataFrame, rules: Rules) -> DataFrame:
     ok = ok_messages(decoded_messages(records)).drop("status")
     looked = lookup_blocks(ok, rules.blocks, rules.broadcast_blocks)
     is_blocked = F.col("block_seq").isNotNull()
-    return (looked.withColumn("is_blocked", is_blocked)
-            .withColumn("masked", F.when(~is_blocked, mask_column(F.col("text"), rules.terms))))
+    flagged = (looked.withColumn("is_blocked", is_blocked)
+               .withColumn("__deliverable", F.when(~is_blocked, F.col("text"))))
+    return rules.masked(flagged, src="__deliverable", dst="masked").drop("__deliverable")
 
 
 # ------------------------------------------------------------ batch jobs
@@ -166,11 +168,15 @@ def active_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ok message masked with the active terms, ignoring blocks."""
-    terms = collect_terms(active_terms(spark, data_dir))
+    active = active_terms(spark, data_dir)
     ok = ok_messages(decoded_messages(_records(spark, data_dir)))
-    masked = mask_column(F.col("text"), terms)
-    return ok.select("seq", masked.alias("text"),
-                     F.when(F.col("text").isNotNull(), masked != F.col("text")).alias("changed"))
+    try:
+        masked = ok.withColumn("masked", mask_column(F.col("text"), collect_terms(active)))
+    except TermListTooLarge:
+        masked = mask_with_term_table(ok.withColumn("masked", F.col("text")), materialize(active.select("term")),
+                                      text_col="masked")
+    return masked.select("seq", F.col("masked").alias("text"),
+                         F.when(F.col("text").isNotNull(), F.col("masked") != F.col("text")).alias("changed"))
 
 
 def most_updated_term(term_log: DataFrame) -> str | None:

@@ -108,8 +108,8 @@ def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remask_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered history (as judged at arrival) re-masked with today's terms."""
-    terms = _rules(spark, data_dir).terms
-    return moderate_asof(spark, data_dir).select("seq", mask_column(F.col("text"), terms).alias("text"))
+    rules = _rules(spark, data_dir)
+    return rules.masked(moderate_asof(spark, data_dir)).select("seq", "text")
 
 
 def write_remasked_history(history: DataFrame, terms: list[str], output: str, fmt: str = "parquet") -> None:

@@ -33,8 +33,13 @@ def message_facts(records: DataFrame, rules: Rules) -> DataFrame:
     ok = F.col("status") == OK
     is_blocked = ok & F.col("block_seq").isNotNull()
     delivered = ok & ~is_blocked
-    masked = F.when(delivered, F.coalesce(mask_column(F.col("text"), rules.terms) != F.col("text"), F.lit(False))) \
-        .otherwise(F.lit(False))
+    if rules.terms is not None:
+        masked = F.when(delivered, F.coalesce(mask_column(F.col("text"), rules.terms) != F.col("text"),
+                                              F.lit(False))).otherwise(F.lit(False))
+    else:
+        looked = rules.masked(looked.withColumn("__deliverable", F.when(delivered, F.col("text"))),
+                              src="__deliverable", dst="__masked")
+        masked = delivered & F.coalesce(F.col("__masked") != F.col("text"), F.lit(False))
     return looked.select("seq", "ts", "sender", "receiver", "status", "block_key", "text",
                          is_blocked.alias("is_blocked"), delivered.alias("is_delivered"),
                          masked.alias("is_masked"))
@@ -115,7 +120,7 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active term: delivered messages its masking step changed, and asterisks added."""
     rules = _rules(spark, data_dir)
     f = message_facts(_records(spark, data_dir), rules).where(F.col("is_delivered") & F.col("text").isNotNull())
-    steps = f.select(F.explode(term_steps(F.col("text"), rules.terms)).alias("h"))
+    steps = f.select(F.explode(term_steps(F.col("text"), rules.require_terms())).alias("h"))
     per = steps.groupBy(F.col("h.i").alias("position")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("h.stars").cast("long").alias("stars"))
     terms = active_term_table(latest_by_key(_term_log(spark, data_dir)))

@@ -4,7 +4,8 @@
 state at a bound), materialises the block list once in the shared
 checkpoint folder, measures it to decide whether it may be broadcast, and
 collects the active terms as a checked, bounded list that is inlined into
-the masking expression.
+the masking expression (or, beyond the bound, keeps them as a stored table
+for the join-based masking path).
 """
 
 from __future__ import annotations
@@ -15,17 +16,52 @@ from pyspark.sql import DataFrame
 
 from quietwire.operators.blocking import broadcast_ok
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import active_terms, collect_terms
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quietwire.operators.masking import (
+    DEFAULT_MAX_TERMS,
+    TermListTooLarge,
+    active_terms,
+    collect_terms,
+    mask_column,
+    mask_with_term_table,
+)
 from quietwire.session import materialize
 
+# Session setting: the largest active term list inlined into plans.
+MAX_INLINE_CONF = "quietwire.terms.maxInline"
+
 
 @dataclass(frozen=True)
 class Rules:
-    """Current block list, whether it fits a broadcast, and active terms in masking order."""
+    """Current block list, whether it fits a broadcast, and the active terms.
+
+    ``terms`` is the active list in masking order when it is small enough to
+    inline into plans; otherwise it is None and ``term_table`` (one row per
+    active term, stored) is used by the join-based masking path.
+    """
 
     blocks: DataFrame
     broadcast_blocks: bool
-    terms: list[str]
+    terms: list[str] | None
+    term_table: DataFrame | None = None
+
+    def require_terms(self) -> list[str]:
+        """The inlined term list, for jobs that report per term."""
+        if self.terms is None:
+            raise TermListTooLarge("this job needs the active term list inline; it is too large")
+        return self.terms
+
+    def masked(self, df: DataFrame, src: str = "text", dst: str = "text", id_col: str = "seq") -> DataFrame:
+        """``df`` with ``dst`` = M(``src``), by whichever masking path fits the term list."""
+        if self.terms is not None:
+            return df.withColumn(dst, mask_column(F.col(src), self.terms))
+        staged = df if src == dst else df.withColumn(dst, F.col(src))
+        return mask_with_term_table(staged, self.term_table, id_col=id_col, text_col=dst)
+
+    def mask_expr(self, text: Column) -> Column:
+        return mask_column(text, self.require_terms())
 
 
 def load_rules(block_log: DataFrame, term_log: DataFrame, bound: int | None = None,
@@ -39,5 +75,11 @@ def rules_from_snapshots(block_snapshot: DataFrame, term_snapshot: DataFrame, ch
     blocks = block_snapshot.select("key", "value", "seq")
     if checkpoint:
         blocks = materialize(blocks)
-    terms = collect_terms(active_terms(term_snapshot))
-    return Rules(blocks=blocks, broadcast_blocks=broadcast_ok(blocks, ["key", "value"]), terms=terms)
+    active = active_terms(term_snapshot)
+    limit = int(blocks.sparkSession.conf.get(MAX_INLINE_CONF, str(DEFAULT_MAX_TERMS)))
+    try:
+        terms, table = collect_terms(active, max_terms=limit), None
+    except TermListTooLarge:
+        terms, table = None, materialize(active.select("term"))
+    return Rules(blocks=blocks, broadcast_blocks=broadcast_ok(blocks, ["key", "value"]), terms=terms,
+                 term_table=table)

@@ -76,3 +76,35 @@ def test_moderate_batch_without_broadcast(spark, odd_dir):
     finally:
         spark.conf.unset("quietwire.broadcast.maxBytes")
     assert got == {k: v["text"] for k, v in want.items()}
+
+
+def test_term_table_masking_matches_inline_on_real_terms(spark, odd_dir):
+    """The join-based path for huge term lists gives the same texts as the inline fold."""
+    from pyspark.sql import functions as F
+
+    from quietwire.operators.masking import collect_terms, mask_column, mask_with_term_table
+
+    terms = collect_terms(mod.active_terms(spark, odd_dir))
+    ok = mod.ok_messages(mod.decoded_messages(mod._records(spark, odd_dir))).select("seq", "text")
+    table = spark.createDataFrame([(t,) for t in terms], "term STRING")
+    for gram in (3, 4):
+        got = {r["seq"]: r["text"] for r in mask_with_term_table(ok, table, gram=gram).collect()}
+        want = {r["seq"]: r["m"] for r in ok.select("seq", mask_column(F.col("text"), terms).alias("m")).collect()}
+        assert got == want
+
+
+def test_moderation_with_term_table_path(spark, odd_dir):
+    """With inlining switched off, moderation masks through the term-table join, same result."""
+    from oracle import compare
+
+    msgs, blocks, terms = _logs(odd_dir)
+    want = model.moderate(msgs, blocks, terms)
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        rules = mod._rules(spark, odd_dir)
+        assert rules.terms is None and rules.term_table is not None
+        got = {r["seq"]: r["text"] for r in mod.moderate_batch(spark, odd_dir).collect()}
+        assert compare(mod.moderation_audit(spark, odd_dir), mod.MODERATION_AUDIT_SQL, odd_dir) == ""
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")
+    assert got == {k: v["text"] for k, v in want.items()}

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quietwire.operators.masking import _fold, _term_array, mask_column, prepare
+from quietwire.operators.masking import _fold, _term_array, mask_column, mask_with_term_table, prepare
 from quietwire.operators.wire import decode_messages, encode_messages
 from quietwire.plans.moderation import moderate
 from quietwire.plans.replay import moderate_asof_frames
@@ -90,3 +90,14 @@ def test_replay_equals_batch_when_rules_come_first(spark, blocks, flags, msgs):
                 for s, k, v in msg_rows]
     want = model.moderate(raw_rows, logs, terms)
     assert now == {k: v["text"] for k, v in want.items()}
+
+
+@SETTINGS
+@given(terms=term_lists, batch=st.lists(st.one_of(st.none(), texts), min_size=1, max_size=10),
+       gram=st.sampled_from([1, 2, 3]))
+def test_term_table_path_equals_inline_fold(spark, terms, batch, gram):
+    msgs = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "seq BIGINT, text STRING")
+    table = spark.createDataFrame([(t,) for t in terms], "term STRING")
+    got = {r["seq"]: r["text"] for r in mask_with_term_table(msgs, table, gram=gram).collect()}
+    want = {r["seq"]: r["m"] for r in msgs.select("seq", mask_column(F.col("text"), terms).alias("m")).collect()}
+    assert got == want
