@@ -191,18 +191,21 @@ def _pieces(folded: Column) -> Column:
     return F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
 
 
-def mask_with_term_table(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
-                         gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> DataFrame:
-    """M(text) for every message, with a term table of any size.
-
-    Terms whose longest asterisk-free piece has at least ``gram`` characters
-    are found through a join: every distinct ``gram``-character window of a
-    message's folded text is matched against the first ``gram`` characters
-    of that piece, and each candidate is confirmed by checking that all of
-    the term's asterisk-free pieces occur in the text (masking only adds
-    asterisks, so a term whose pieces are absent can never match).  Shorter
-    terms are few by construction and are inlined behind the usual size
-    check.  Each message then folds its own sorted candidate list.
+def term_candidates(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
+                    gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> tuple[DataFrame, list[str]]:
+    """Candidate terms per message for a term table of any size.
+
+    Returns ``(pairs, short)``: ``pairs`` holds ``id_col, term`` for every
+    term whose longest asterisk-free piece has at least ``gram`` characters
+    and whose pieces all occur in the message's folded text; ``short`` is
+    the inline list of the remaining (short) terms, which are few by
+    construction and are checked per row as usual.
+
+    Long terms are found through a join: every distinct ``gram``-character
+    window of a message's folded text is matched against the first ``gram``
+    characters of each term's longest piece, and each match is confirmed by
+    checking all pieces (masking only adds asterisks, so a term whose pieces
+    are absent from the original text can never match).
     """
     t = (terms.select(F.col("term")).where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
          .withColumn("folded", ascii_lower(F.col("term")))
@@ -210,19 +213,28 @@ def mask_with_term_table(messages: DataFrame, terms: DataFrame, id_col: str = "s
     short = collect_terms(t.where(F.length("piece") < gram).select("term"), max_terms=max_inline)
     long_terms = (t.where(F.length("piece") >= gram)
                   .select("term", "folded", F.substring("piece", 1, gram).alias("sig")))
-
-    msgs = messages.withColumn("__folded", ascii_lower(F.col(text_col)))
+    texts = messages.select(id_col, ascii_lower(F.col(text_col)).alias("__folded"))
     windows = F.transform(F.sequence(F.lit(1), F.greatest(F.length("__folded") - gram + 1, F.lit(1))),
                           lambda i: F.substring(F.col("__folded"), i, gram))
-    grams = (msgs.where(F.length("__folded") >= gram)
+    grams = (texts.where(F.length("__folded") >= gram)
              .select(id_col, F.explode(F.array_distinct(windows)).alias("sig")))
-    pairs = grams.join(long_terms, on="sig").select(id_col, "term", "folded")
-    texts = msgs.select(id_col, "__folded")
-    confirmed = (pairs.join(texts, on=id_col)
-                 .where(F.forall(_pieces(F.col("folded")), lambda p: F.contains(F.col("__folded"), p)))
-                 .groupBy(id_col).agg(F.collect_list("term").alias("__long")))
-
-    short_arr = F.array(*[F.lit(s) for s in short]) if short else F.array().cast("array<string>")
-    joined = msgs.join(confirmed, on=id_col, how="left")
+    pairs = (grams.join(long_terms, on="sig").select(id_col, "term", "folded")
+             .join(texts, on=id_col)
+             .where(F.forall(_pieces(F.col("folded")), lambda p: F.contains(F.col("__folded"), p)))
+             .select(id_col, "term"))
+    return pairs, short
+
+
+def mask_with_term_table(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
+                         gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> DataFrame:
+    """M(text) for every message, with a term table of any size.
+
+    Candidates come from :func:`term_candidates`; each message then folds
+    its own sorted candidate list (plus the inline short terms).
+    """
+    pairs, short = term_candidates(messages, terms, id_col, text_col, gram, max_inline)
+    confirmed = pairs.groupBy(id_col).agg(F.collect_list("term").alias("__long"))
+    short_arr = F.array(*[F.lit(x) for x in short]) if short else F.array().cast("array<string>")
     every = F.array_sort(F.concat(short_arr, F.coalesce(F.col("__long"), F.array().cast("array<string>"))))
-    return joined.withColumn(text_col, mask_with(F.col(text_col), every)).drop("__folded", "__long")
+    return (messages.join(confirmed, on=id_col, how="left")
+            .withColumn(text_col, mask_with(F.col(text_col), every)).drop("__long"))

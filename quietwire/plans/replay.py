@@ -19,25 +19,57 @@ from quietwire.operators.changelog import key_updates
 from quietwire.operators.masking import (
     ACTIVE_FLAG,
     DEFAULT_MAX_TERMS,
+    TermListTooLarge,
     candidates,
     collect_terms,
     mask_column,
     mask_with,
     prepare,
+    term_candidates,
 )
 from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import OK
 from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate_decoded
 from quietwire.plans.rule_tables import _block_log, _term_log
+from quietwire.plans.rules import MAX_INLINE_CONF
 from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
 from quietwire.session import materialize
 
 
-def ever_active_terms(term_log: DataFrame) -> list[str]:
+def ever_active(term_log: DataFrame) -> DataFrame:
     """Every term that was ever flagged ``yes``: the only terms replay can apply."""
-    ever = (term_log.where(F.col("key").isNotNull() & (F.col("value") == ACTIVE_FLAG))
+    return (term_log.where(F.col("key").isNotNull() & (F.col("value") == ACTIVE_FLAG))
             .select(F.col("key").alias("term")).distinct())
-    return collect_terms(ever, max_terms=DEFAULT_MAX_TERMS)
+
+
+def ever_active_terms(term_log: DataFrame) -> list[str]:
+    """The ever-active terms as an inline list (raises when too many)."""
+    limit = int(term_log.sparkSession.conf.get(MAX_INLINE_CONF, str(DEFAULT_MAX_TERMS)))
+    return collect_terms(ever_active(term_log), max_terms=limit)
+
+
+def _replay_probes(kept: DataFrame, term_log: DataFrame) -> DataFrame | None:
+    """``seq, key`` for each message and each ever-active term that could change it."""
+    with_text = kept.where(F.col("text").isNotNull())
+    try:
+        vocabulary = prepare(ever_active_terms(term_log))
+    except TermListTooLarge:
+        pairs, short = term_candidates(with_text, materialize(ever_active(term_log)))
+        inline = prepare(short)
+        probes = pairs.select("seq", F.col("term").alias("key"))
+        if inline:
+            probes = probes.unionByName(_inline_probes(with_text, inline))
+        return probes
+    if not vocabulary:
+        return None
+    return _inline_probes(with_text, vocabulary)
+
+
+def _inline_probes(with_text: DataFrame, vocabulary) -> DataFrame:
+    vocab = F.array(*[F.struct(F.lit(p.term).alias("term"), F.lit(p.folded).alias("f"),
+                               F.lit(p.has_star).alias("s")) for p in vocabulary])
+    return (with_text.select("seq", F.explode(candidates(F.col("text"), vocab)).alias("c"))
+            .select("seq", F.col("c.term").alias("key")))
 
 
 def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: DataFrame,
@@ -59,14 +91,9 @@ def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame,
     kept = materialize(judged.where(F.col("__block").isNull() | F.col("__block.value").isNull())
                        .drop("__block", "key"))
 
-    vocabulary = prepare(ever_active_terms(term_log))
-    if not vocabulary:
+    probes = _replay_probes(kept, term_log)
+    if probes is None:
         return kept.select(*DELIVERED_COLUMNS)
-    vocab = F.array(*[F.struct(F.lit(p.term).alias("term"), F.lit(p.folded).alias("f"),
-                               F.lit(p.has_star).alias("s")) for p in vocabulary])
-    probes = (kept.where(F.col("text").isNotNull())
-              .select("seq", F.explode(candidates(F.col("text"), vocab)).alias("c"))
-              .select("seq", F.col("c.term").alias("key")))
     flags = asof_latest(probes, key_updates(term_log), by=["key"], width=width, carry=["value"], out="__flag")
     in_force = (flags.where(F.col("__flag.value") == ACTIVE_FLAG)
                 .groupBy("seq").agg(F.array_sort(F.collect_list("key")).alias("__terms")))

@@ -108,3 +108,16 @@ def test_moderation_with_term_table_path(spark, odd_dir):
     finally:
         spark.conf.unset("quietwire.terms.maxInline")
     assert got == {k: v["text"] for k, v in want.items()}
+
+
+def test_replay_with_term_table_path(spark, odd_dir):
+    """Replay finds candidate terms through the join when the vocabulary is not inlined."""
+    from oracle import compare
+
+    from quietwire.plans import replay
+
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        assert compare(replay.moderate_asof(spark, odd_dir), replay.MODERATE_ASOF_SQL, odd_dir) == ""
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")
