@@ -155,25 +155,40 @@ def mask_messages(messages: DataFrame, terms: Sequence[str], text_col: str = "te
     return messages.withColumn(text_col, mask_column(F.col(text_col), terms))
 
 
+_STEPS_TYPE = "array<struct<i:int,stars:int>>"
+
+
+def _steps_fold(text: Column, chosen: Column) -> Column:
+    start = F.struct(text.alias("t"), F.array().cast(_STEPS_TYPE).alias("h"))
+
+    def step(acc, t):
+        after = F.regexp_replace(acc["t"], t["p"], t["m"])
+        hit = F.struct(t["i"].cast("int").alias("i"),
+                       (count_char(after, "*") - count_char(acc["t"], "*")).alias("stars"))
+        changed = after != acc["t"]
+        return F.struct(after.alias("t"),
+                        F.when(changed, F.array_append(acc["h"], hit)).otherwise(acc["h"]).alias("h"))
+
+    return F.aggregate(chosen, start, step)["h"]
+
+
 def term_steps(text: Column, terms: Sequence[str]) -> Column:
     """Per row, the fold's steps that changed the text: ``array<struct<i, stars>>``.
 
     ``i`` is the term's 1-based position; ``stars`` the asterisks it added.
     """
     prepared = prepare(terms)
-    empty = F.array().cast("array<struct<i:int,stars:int>>")
     if not prepared:
-        return empty
-    start = F.struct(text.alias("t"), empty.alias("h"))
+        return F.array().cast(_STEPS_TYPE)
+    return _steps_fold(text, candidates(text, _term_array(prepared)))
 
-    def step(acc, t):
-        after = F.regexp_replace(acc["t"], t["p"], t["m"])
-        hit = F.struct(t["i"].alias("i"), (count_char(after, "*") - count_char(acc["t"], "*")).alias("stars"))
-        changed = after != acc["t"]
-        return F.struct(after.alias("t"),
-                        F.when(changed, F.array_append(acc["h"], hit)).otherwise(acc["h"]).alias("h"))
 
-    return F.aggregate(candidates(text, _term_array(prepared)), start, step)["h"]
+def term_steps_with(text: Column, ranked: Column) -> Column:
+    """:func:`term_steps` for per-row arrays of ``struct<term, position>`` in masking order."""
+    prepared = F.transform(F.filter(ranked, lambda r: r["term"] != F.lit("")), lambda r: F.struct(
+        ascii_lower(r["term"]).alias("f"), literal_pattern_col(r["term"]).alias("p"), mask_of(r["term"]).alias("m"),
+        F.contains(r["term"], F.lit("*")).alias("s"), r["position"].alias("i")))
+    return _steps_fold(text, candidates(text, prepared))
 
 
 # ------------------------------------------------ term tables too large to inline

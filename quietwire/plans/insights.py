@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quietwire.functions import ascii_lower
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import prepare
+from quietwire.operators.masking import prepare, term_candidates
 from quietwire.plans.moderation import _records, _rules
 from quietwire.plans.reports import message_facts
 from quietwire.plans.rule_tables import _block_log, split_blocks
@@ -126,9 +126,21 @@ def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_suppo
         flagged.alias("flagged"),
         F.explode(F.array_distinct(F.split(ascii_lower(F.col("text")), r"[^\p{L}\p{N}]+"))).alias("term"))
     words = words.where(F.length("term") >= 3)
-    known = [p.folded for p in prepare(rules.require_terms())]
-    if known:
-        words = words.where(~F.exists(F.array(*[F.lit(t) for t in known]), lambda t: F.contains(F.col("term"), t)))
+    if rules.terms is not None:
+        known = [p.folded for p in prepare(rules.terms)]
+        if known:
+            words = words.where(~F.exists(F.array(*[F.lit(t) for t in known]),
+                                          lambda t: F.contains(F.col("term"), t)))
+    else:
+        # Words are already folded; find the active terms inside each distinct word by the join path.
+        vocab = materialize(words.select(F.col("term").alias("word")).distinct())
+        pairs, short = term_candidates(vocab, rules.term_table, id_col="word", text_col="word")
+        covered = pairs.select("word")
+        if short:
+            folded_short = [p.folded for p in prepare(short)]
+            covered = covered.unionByName(vocab.where(F.exists(
+                F.array(*[F.lit(t) for t in folded_short]), lambda t: F.contains(F.col("word"), t))).select("word"))
+        words = words.join(covered.distinct().withColumnRenamed("word", "term"), on="term", how="left_anti")
     totals = facts.agg(F.count_if(flagged).alias("f"), F.count_if(~flagged).alias("c")).first()
     f_total, c_total = totals["f"] or 0, totals["c"] or 0
     counts = words.groupBy("term").agg(F.count_if("flagged").alias("flagged"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quietwire.functions import block_key
 from quietwire.operators.blocking import lookup_blocks
-from quietwire.operators.masking import mask_column, term_steps
+from quietwire.operators.masking import mask_column, term_candidates, term_steps, term_steps_with
 from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.ordered import bucket_width
@@ -120,15 +120,30 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active term: delivered messages its masking step changed, and asterisks added."""
     rules = _rules(spark, data_dir)
     f = message_facts(_records(spark, data_dir), rules).where(F.col("is_delivered") & F.col("text").isNotNull())
-    steps = f.select(F.explode(term_steps(F.col("text"), rules.require_terms())).alias("h"))
+    terms = active_term_table(latest_by_key(_term_log(spark, data_dir)))
+    if rules.terms is not None:
+        steps = f.select(F.explode(term_steps(F.col("text"), rules.terms)).alias("h"))
+    else:
+        steps = _term_steps_joined(materialize(f.select("seq", "text")), rules, materialize(terms))
     per = steps.groupBy(F.col("h.i").alias("position")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("h.stars").cast("long").alias("stars"))
-    terms = active_term_table(latest_by_key(_term_log(spark, data_dir)))
-    return (terms.join(F.broadcast(per), on="position", how="left")
+    return (terms.join(per, on="position", how="left")
             .select("term", "position", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
                     F.coalesce("stars", F.lit(0)).cast("long").alias("stars")))
 
 
+def _term_steps_joined(delivered: DataFrame, rules: Rules, ranked_terms: DataFrame) -> DataFrame:
+    """Fold steps per message when the term list is only available as a table."""
+    pairs, short = term_candidates(delivered, rules.term_table)
+    if short:
+        inline = F.array(*[F.lit(t) for t in short])
+        pairs = pairs.unionByName(delivered.select("seq", F.explode(inline).alias("term")))
+    ranked = (pairs.join(ranked_terms.select("term", "position"), on="term")
+              .groupBy("seq").agg(F.array_sort(F.collect_list(F.struct("term", "position"))).alias("__ranked")))
+    return (delivered.join(ranked, on="seq")
+            .select(F.explode(term_steps_with(F.col("text"), F.col("__ranked"))).alias("h")))
+
+
 def count_before(probes: DataFrame, events: DataFrame, width: int) -> DataFrame:
     """For each probe ``(key, seq)``: how many events of the same key have a smaller seq.
 

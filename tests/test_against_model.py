@@ -121,3 +121,16 @@ def test_replay_with_term_table_path(spark, odd_dir):
         assert compare(replay.moderate_asof(spark, odd_dir), replay.MODERATE_ASOF_SQL, odd_dir) == ""
     finally:
         spark.conf.unset("quietwire.terms.maxInline")
+
+
+def test_term_hits_with_term_table_path(spark, odd_dir):
+    """Per-term step counts through the join path equal the reference SQL."""
+    from oracle import compare
+
+    from quietwire.plans import reports
+
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        assert compare(reports.term_hits(spark, odd_dir), reports.TERM_HITS_SQL, odd_dir) == ""
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")

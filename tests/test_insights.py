@@ -48,3 +48,15 @@ def test_term_suggestions_counts_and_exclusions(spark, small_dir):
         assert r["flagged"] == flagged_words.get(r["term"], 0)
         assert r["clean"] == clean_words.get(r["term"], 0)
     assert moderation.moderate_batch(spark, small_dir).count() > 0
+
+
+def test_term_suggestions_same_with_term_table_path(spark, small_dir):
+    inline = {r["term"]: (r["flagged"], r["clean"]) for r in
+              insights.term_suggestions(spark, small_dir, min_support=2).collect()}
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        joined = {r["term"]: (r["flagged"], r["clean"]) for r in
+                  insights.term_suggestions(spark, small_dir, min_support=2).collect()}
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")
+    assert joined == inline
