@@ -17,7 +17,7 @@ from quietwire.operators.blocking import lookup_blocks
 from quietwire.operators.masking import mask_column, term_candidates, term_steps, term_steps_with
 from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.ordered import bucket_width
+from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import EMPTY, OK, REJECTED
 from quietwire.plans.moderation import _records, _rules, decoded_messages
 from quietwire.plans.rule_tables import _term_log, block_intervals
@@ -145,29 +145,36 @@ def _term_steps_joined(delivered: DataFrame, rules: Rules, ranked_terms: DataFra
 
 
 def count_before(probes: DataFrame, events: DataFrame, width: int) -> DataFrame:
-    """For each probe ``(key, seq)``: how many events of the same key have a smaller seq.
+    """For each probe ``(key, seq)`` (unique): how many events of the same key have a smaller seq.
 
-    Skew-safe: events are first counted per ``(key, seq bucket)``; whole
-    earlier buckets are summed from that small table, and only the probe's
-    own bucket is compared row by row, on ``(key, bucket)`` partitions.
-    Both inputs are read more than once, so each is checkpointed first.
+    No pairs are formed.  Events are counted per ``(key, seq bucket)`` and
+    turned into running totals per key (one row per bucket); a probe takes
+    the total through the last earlier bucket (an as-of lookup on that small
+    table) plus a running count inside its own bucket, where probes and
+    events are ordered together per ``(key, bucket)``.
     """
     def bucket(c: str):
         return F.floor(F.col(c) / F.lit(width)).cast("long")
 
     probes = materialize(probes)
     ev = materialize(events.select("key", "seq")).withColumn("b", bucket("seq"))
-    pr = probes.withColumn("b", bucket("seq"))
-    per_bucket = ev.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
-    earlier = (pr.select("key", "seq", "b")
-               .join(per_bucket.withColumnRenamed("b", "eb"), on="key")
-               .where(F.col("eb") < F.col("b"))
-               .groupBy("key", "seq").agg(F.sum("n").alias("earlier")))
-    same = (pr.select("key", "seq", "b")
-            .join(ev.withColumnRenamed("seq", "eseq"), on=["key", "b"])
-            .where(F.col("eseq") < F.col("seq"))
-            .groupBy("key", "seq").agg(F.count(F.lit(1)).alias("same")))
-    return (probes.join(earlier, on=["key", "seq"], how="left").join(same, on=["key", "seq"], how="left")
+    pr = probes.select("key", "seq").withColumn("b", bucket("seq"))
+
+    running = Window.partitionBy("key").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (ev.groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("through", F.sum("n").over(running)).select("key", "b", "through"))
+    earlier = asof_latest(pr, totals, by=["key"], width=1 << 10, probe_seq="b", update_seq="b",
+                          carry=["through"], out="__prev")
+
+    both = (pr.withColumn("__kind", F.lit(0))
+            .unionByName(ev.select("key", "seq", "b").withColumn("__kind", F.lit(1))))
+    inside = Window.partitionBy("key", "b").orderBy("seq", "__kind").rowsBetween(Window.unboundedPreceding,
+                                                                                  Window.currentRow)
+    same = (both.withColumn("same", F.sum("__kind").over(inside)).where(F.col("__kind") == 0)
+            .select("key", "seq", "same"))
+    counted = (earlier.select("key", "seq", F.coalesce(F.col("__prev.through"), F.lit(0)).alias("earlier"))
+               .join(same, on=["key", "seq"]))
+    return (probes.join(counted, on=["key", "seq"], how="left")
             .withColumn("before", (F.coalesce("earlier", F.lit(0)) + F.coalesce("same", F.lit(0))).cast("long"))
             .drop("earlier", "same"))
 

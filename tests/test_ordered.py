@@ -67,3 +67,16 @@ def test_running_max_before_matches_brute_force(spark):
         want[s] = best
         best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_count_before_matches_brute_force(spark):
+    from quietwire.plans.reports import count_before
+
+    rng = random.Random(11)
+    events = [(rng.choice(["hot"] * 5 + ["a", "b"]), s) for s in rng.sample(range(0, 20000), 3000)]
+    probes = [(rng.choice(["hot", "a", "c"]), s) for s in rng.sample(range(0, 20000), 200)]
+    ev = spark.createDataFrame(events, "key STRING, seq BIGINT")
+    pr = spark.createDataFrame(probes, "key STRING, seq BIGINT")
+    got = {(r["key"], r["seq"]): r["before"] for r in count_before(pr, ev, width=700).collect()}
+    want = {(k, s): sum(1 for ek, es in events if ek == k and es < s) for k, s in probes}
+    assert got == want
