@@ -33,6 +33,7 @@ from quietwire.functions import (
     utf16_length,
 )
 from quietwire.functions.text import ASCII_LOWER, ASCII_UPPER
+from quietwire.session import materialize
 
 ACTIVE_FLAG = "yes"
 # Upper bound on the active term list that is inlined into the plan; the
@@ -69,6 +70,27 @@ class TermListTooLarge(ValueError):
     """The term list exceeds what may be inlined into a plan."""
 
 
+def ranked_terms(snapshot: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`active_terms` for term tables of any size, ranked without a single-task sort.
+
+    Terms are range-partitioned in masking order and numbered inside each
+    partition; a table with one row per partition supplies each partition's
+    offset.
+    """
+    spark = snapshot.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    act = snapshot.where(F.col("value") == ACTIVE_FLAG).select(F.col("key").alias("term"))
+    ranged = materialize(act.repartitionByRange(n, "term").withColumn("__p", F.spark_partition_id()))
+    local = ranged.withColumn("__r", F.row_number().over(Window.partitionBy("__p").orderBy("term")))
+    sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a small table, broadcast by construction.
+    offsets = sizes.select("__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    return (local.join(F.broadcast(offsets), on="__p")
+            .select("term", (F.col("__r") + F.col("__off")).cast("int").alias("position"),
+                    utf16_length(F.col("term")).alias("mask_length")))
+
+
 def collect_terms(active: DataFrame, max_terms: int = DEFAULT_MAX_TERMS,
                   max_bytes: int = DEFAULT_MAX_TERM_BYTES) -> list[str]:
     """The active terms as a checked, bounded Python list (in masking order).

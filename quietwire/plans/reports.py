@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quietwire.functions import block_key
 from quietwire.operators.blocking import lookup_blocks
-from quietwire.operators.masking import mask_column, term_candidates, term_steps, term_steps_with
+from quietwire.operators.masking import mask_column, ranked_terms, term_candidates, term_steps, term_steps_with
 from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.ordered import asof_latest, bucket_width
@@ -120,11 +120,13 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active term: delivered messages its masking step changed, and asterisks added."""
     rules = _rules(spark, data_dir)
     f = message_facts(_records(spark, data_dir), rules).where(F.col("is_delivered") & F.col("text").isNotNull())
-    terms = active_term_table(latest_by_key(_term_log(spark, data_dir)))
+    snapshot = latest_by_key(_term_log(spark, data_dir))
     if rules.terms is not None:
+        terms = active_term_table(snapshot)
         steps = f.select(F.explode(term_steps(F.col("text"), rules.terms)).alias("h"))
     else:
-        steps = _term_steps_joined(materialize(f.select("seq", "text")), rules, materialize(terms))
+        terms = materialize(ranked_terms(snapshot))
+        steps = _term_steps_joined(materialize(f.select("seq", "text")), rules, terms)
     per = steps.groupBy(F.col("h.i").alias("position")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("h.stars").cast("long").alias("stars"))
     return (terms.join(per, on="position", how="left")

@@ -146,3 +146,16 @@ def test_encode_round_trip(spark):
     for r in msgs.collect():
         assert back[r["seq"]]["status"] == "ok"
         assert (back[r["seq"]]["text"], back[r["seq"]]["receiver"]) == (r["text"], r["receiver"])
+
+
+def test_ranked_terms_equals_active_terms(spark):
+    from quietwire.operators.masking import ranked_terms
+
+    # Made-up terms, some differing only in case, one outside the BMP.
+    rows = [(i, t, "yes") for i, t in enumerate(["zeta", "Zeta", "a", "é", "😀", "mid", "b c", "", "aa"])]
+    rows.append((99, "off", "no"))
+    words = changelog(spark, rows)
+    snap = latest_by_key(words)
+    want = sorted((r["term"], r["position"], r["mask_length"]) for r in active_terms(snap).collect())
+    got = sorted((r["term"], r["position"], r["mask_length"]) for r in ranked_terms(snap, partitions=3).collect())
+    assert got == want
