@@ -23,17 +23,10 @@ from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.masking import TermListTooLarge, collect_terms, mask_column, mask_with_term_table
 from quietwire.session import materialize
 from quietwire.operators.records import distinct_records
-from quietwire.operators.wire import (
-    OK,
-    REJECTED,
-    decode_messages,
-    encode_messages,
-    ok_messages,
-    reject_records,
-)
+from quietwire.operators.wire import decode_messages, encode_messages, ok_messages, reject_records
 from quietwire.plans.rules import Rules, load_rules
 from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, mask_sql, stars_sql
-from quietwire.sources import read_logs, read_message_log, table_path
+from quietwire.sources import read_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_changelog
 
 DELIVERED_COLUMNS = ["seq", "ts", "sender", "receiver", "text"]
