@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quietwire.functions.time import utc_day, utc_hour, utc_hour_of_day
 from quietwire.functions import count_char
 from quietwire.operators.blocking import drop_blocked, keep_blocked, lookup_blocks
 from quietwire.operators.changelog import latest_by_key
@@ -255,7 +256,7 @@ def write_filtered_records(records: DataFrame, output: str, fmt: str = "parquet"
 
 
 def with_hour(delivered: DataFrame) -> DataFrame:
-    return delivered.withColumn("hour", F.date_trunc("hour", F.col("ts")))
+    return delivered.withColumn("hour", utc_hour(F.col("ts")))
 
 
 def filtered_export_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +275,8 @@ def write_hourly_export(delivered: DataFrame, output: str, fmt: str = "parquet",
     spark = delivered.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (with_hour(delivered)
-            .withColumn("date", F.to_date("hour"))
-            .withColumn("hour_of_day", F.hour("hour")))
+            .withColumn("date", utc_day(F.col("ts")))
+            .withColumn("hour_of_day", utc_hour_of_day(F.col("ts"))))
     (rows.repartitionByRange(n, "hour", "seq").write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour_of_day").save(output))

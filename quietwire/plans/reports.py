@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quietwire.functions.time import utc_day, utc_hour
 from quietwire.functions import block_key
 from quietwire.operators.blocking import lookup_blocks
 from quietwire.operators.masking import mask_column, ranked_terms, term_candidates, term_steps, term_steps_with
@@ -82,7 +83,7 @@ def pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: records, ok, empty, rejected, blocked and delivered."""
     f = _facts(spark, data_dir)
-    return f.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return f.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("status") == OK).alias("ok"),
         F.count_if(F.col("status") == EMPTY).alias("empty"),
@@ -94,7 +95,7 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null senders of ok messages per UTC day (exact)."""
     ok = decoded_messages(_records(spark, data_dir)).where(F.col("status") == OK)
-    return ok.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("sender").alias("senders"))
+    return ok.groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count_distinct("sender").alias("senders"))
 
 
 def top_dropped_senders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

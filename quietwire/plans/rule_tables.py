@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quietwire.functions.time import utc_day
 from quietwire.functions import ascii_lower, has_colon, key_receiver, key_sender
 from quietwire.operators.changelog import key_updates, latest_by_key, median_seq, state_intervals, with_prior_state
 from quietwire.operators.masking import ACTIVE_FLAG
@@ -314,7 +315,7 @@ def block_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     prior = asof_latest(updates, updates.select("key", "seq", "value"), by=["key"],
                         width=bucket_width(log.select("seq")), carry=["value"], out="__prev")
     reset = F.col("value").isNotNull() & F.col("__prev").isNotNull() & F.col("__prev.value").isNull()
-    return prior.groupBy(F.to_date("ts").alias("day")).agg(
+    return prior.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count_if(F.col("value").isNotNull()).alias("sets"),
         F.count_if(F.col("value").isNull()).alias("deletes"),
         F.count_if(reset).alias("resets"))

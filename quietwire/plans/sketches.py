@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietwire.functions.time import utc_day, utc_hour
 from quietwire.operators.wire import OK
 from quietwire.plans.moderation import _records, decoded_messages, moderate_batch
 from quietwire.session import materialize
@@ -43,7 +44,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: message count and the 50th, 90th and 99th percentile of text length."""
     ok = _ok(spark, data_dir).where(F.col("text").isNotNull())
     q = F.percentile_approx(F.length("text"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    per_hour = ok.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    per_hour = ok.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per_hour.select("hour", "n", F.col("q")[0].cast("int").alias("p50"),
                            F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
@@ -65,7 +66,7 @@ def heavy_senders_approx(spark: SparkSession, data_dir: str, share: float = HEAV
 def approx_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: an estimate of the distinct non-null senders of ok messages."""
     ok = _ok(spark, data_dir)
-    return ok.groupBy(F.to_date("ts").alias("day")).agg(
+    return ok.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("sender", DAILY_SENDERS_RSD).alias("senders"))
 
 

@@ -134,3 +134,25 @@ def test_term_hits_with_term_table_path(spark, odd_dir):
         assert compare(reports.term_hits(spark, odd_dir), reports.TERM_HITS_SQL, odd_dir) == ""
     finally:
         spark.conf.unset("quietwire.terms.maxInline")
+
+
+def test_hour_and_day_buckets_ignore_session_time_zone(spark, odd_dir):
+    """UTC hours and days come out the same under a +05:30 session time zone."""
+    from pyspark.sql import functions as F
+
+    from quietwire.plans import reports, sketches
+
+    def snapshot():
+        hourly = {tuple(r) for r in reports.hourly_traffic(spark, odd_dir)
+                  .select(F.unix_seconds("hour"), "records", "ok", "blocked").collect()}
+        daily = {tuple(r) for r in reports.daily_active_senders(spark, odd_dir).collect()}
+        approx = {tuple(r) for r in sketches.approx_daily_senders(spark, odd_dir).collect()}
+        return hourly, daily, approx
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
