@@ -155,6 +155,21 @@ def block_lists_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("n", F.size("senders").cast("long")))
 
 
+def receiver_block_lists_asof(spark: SparkSession, data_dir: str, bound: int | None = None) -> DataFrame:
+    """Each receiver's blocked senders as they stood at log position ``bound``.
+
+    Same shape as :func:`block_lists_by_receiver`; ``bound`` defaults to the
+    median distinct seq of the block log.
+    """
+    log = _block_log(spark, data_dir)
+    if bound is None:
+        bound = median_seq(log)
+    snapshot = latest_by_key(log, bound if bound is not None else -(1 << 62))
+    pairs = split_blocks(snapshot, require_parts=False)
+    return (pairs.groupBy("receiver").agg(F.array_sort(F.collect_set("sender")).alias("senders"))
+            .withColumn("n", F.size("senders").cast("long")))
+
+
 def mutual_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct users who currently block each other."""
     edges = split_blocks(latest_by_key(_block_log(spark, data_dir))).select("receiver", "sender")
@@ -330,3 +345,13 @@ SELECT CAST(ts AS DATE) AS day,
        count(*) FILTER (WHERE value IS NULL) AS deletes,
        count(*) FILTER (WHERE value IS NOT NULL AND prev_seq IS NOT NULL AND prev_value IS NULL) AS resets
 FROM p GROUP BY 1"""
+
+
+RECEIVER_BLOCK_LISTS_ASOF_SQL = f"""
+WITH snap AS ({snapshot_at_sql('block_log', median_seq_sql('block_log'))}),
+split AS (
+  SELECT split_part(key, ':', 1) AS receiver, substr(key, strpos(key, ':') + 1) AS sender
+  FROM snap WHERE strpos(key, ':') > 0
+)
+SELECT receiver, list_sort(list(DISTINCT sender)) AS senders, CAST(count(DISTINCT sender) AS BIGINT) AS n
+FROM split GROUP BY receiver"""

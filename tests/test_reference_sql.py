@@ -62,6 +62,7 @@ PAIRS = [
     (graphs.block_graph_components, graphs.BLOCK_GRAPH_COMPONENTS_SQL),
     (log_checks.rejects_by_sender, log_checks.REJECTS_BY_SENDER_SQL),
     (rule_tables.block_churn_daily, rule_tables.BLOCK_CHURN_DAILY_SQL),
+    (rule_tables.receiver_block_lists_asof, rule_tables.RECEIVER_BLOCK_LISTS_ASOF_SQL),
     (stream_moderation.moderate_stream, stream_moderation.MODERATE_STREAM_SQL),
     (stream_rules.block_snapshot_stream, stream_rules.BLOCK_SNAPSHOT_STREAM_SQL),
     (stream_rules.term_snapshot_stream, stream_rules.TERM_SNAPSHOT_STREAM_SQL),
