@@ -41,23 +41,20 @@ class SnapshotTable:
         """The live rows: ``log, key, value, seq``."""
         return self.decisions().where(F.col("value").isNotNull())
 
-    @staticmethod
-    def _latest(commits: dict[int, str | None]) -> tuple[int | None, dict[str, int]]:
-        if not commits:
-            return None, {}
-        version = max(commits)
-        return version, {k: int(v) for k, v in json.loads(commits[version] or "{}").items()}
+    def _latest(self) -> tuple[int | None, dict[str, int]]:
+        version, meta = self.table.latest()
+        return version, {k: int(v) for k, v in json.loads(meta or "{}").items()}
 
     def watermarks(self) -> dict[str, int]:
         """The highest merged seq of each log."""
-        return self._latest(self.table.commits())[1]
+        return self._latest()[1]
 
     def merge(self, updates: DataFrame) -> int:
         """Merge changelog rows ``log, key, value, seq`` (null value = delete).
 
         Null keys change nothing but still count as merged for the watermark.
         """
-        latest, marks = self._latest(self.table.commits())
+        latest, marks = self._latest()
         version = 0 if latest is None else latest + 1
         for row in updates.groupBy("log").agg(F.max("seq").alias("m")).collect():
             if row["m"] is not None:

@@ -74,7 +74,9 @@ def rule_snapshot_merge(spark: SparkSession, data_dir: str, pieces: int = 3,
             rows = rows.where(F.col("seq") > F.lit(bounds[name]))
         later = rows if later is None else later.unionByName(rows)
     later = later.select("log", "key", "value", "seq")
-    edges = later.approxQuantile("seq", [i / pieces for i in range(1, pieces)], 0.0) if pieces > 1 else []
+    # Any split points will do for batching; approximate ones keep the summary small.
+    edges = later.approxQuantile("seq", [i / pieces for i in range(1, pieces)], 0.01) if pieces > 1 else []
+    edges = sorted(set(edges))
     ranges, lo = [], None
     for hi in edges + [None]:
         cond = F.lit(True)

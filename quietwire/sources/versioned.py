@@ -58,16 +58,38 @@ class BatchVersionedTable:
         return f"{self.path}/data/v={version}"
 
     def commits(self) -> dict[int, str | None]:
-        """Committed versions and the metadata stored with each."""
+        """Every committed version and the metadata stored with it (reads the whole history)."""
         rows = read_records(self.spark, f"{self.path}/commits", self.COMMIT_SCHEMA)
         return {r["version"]: r["meta"] for r in rows or []}
 
     def versions(self) -> list[int]:
         return sorted(self.commits())
 
+    def latest(self) -> tuple[int | None, str | None]:
+        """The newest committed version and its metadata.
+
+        Reads the one-record pointer written with each commit; only when the
+        pointer is missing (a crash between the commit record and the
+        pointer) is the whole history read.
+        """
+        rows = read_records(self.spark, f"{self.path}/latest", self.COMMIT_SCHEMA)
+        if rows:
+            version, meta = rows[0]["version"], rows[0]["meta"]
+            newer = read_records(self.spark, f"{self.path}/commits/c={version + 1}", self.COMMIT_SCHEMA)
+            if not newer:
+                return version, meta
+        commits = self.commits()
+        if not commits:
+            return None, None
+        version = max(commits)
+        return version, commits[version]
+
     def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in self.versions() if before is None or v < before]
-        return versions[-1] if versions else None
+        version, _ = self.latest()
+        if version is None or before is None or version < before:
+            return version
+        older = [v for v in self.versions() if v < before]
+        return older[-1] if older else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest committed version (older than ``before``, if given)."""
@@ -77,10 +99,11 @@ class BatchVersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._data(v))
 
     def commit(self, df: DataFrame, version: int, meta: str | None = None) -> None:
-        """Write ``df`` as ``version``, then its commit record (with optional metadata)."""
+        """Write ``df`` as ``version``, then its commit record, then the latest-version pointer."""
         df.write.mode("overwrite").parquet(self._data(version))
-        write_record(self.spark, {"version": version, "meta": meta}, self.COMMIT_SCHEMA,
-                     f"{self.path}/commits/c={version}")
+        record = {"version": version, "meta": meta}
+        write_record(self.spark, record, self.COMMIT_SCHEMA, f"{self.path}/commits/c={version}")
+        write_record(self.spark, record, self.COMMIT_SCHEMA, f"{self.path}/latest")
 
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> DataFrame:
         """Replace rows by key with ``changes``; returns the changed rows new to the table."""

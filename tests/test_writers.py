@@ -91,3 +91,20 @@ def test_snapshot_table_merge_any_order_and_idempotent(spark, tmp_path):
 
 def test_wire_schema_matches_message_log(spark):
     assert [f.name for f in MESSAGE_LOG_SCHEMA] == ["seq", "ts", "key", "value"]
+
+
+def test_versioned_table_pointer_lag_and_retry(spark, tmp_path):
+    from quietwire.sources.versioned import BatchVersionedTable, write_record
+
+    table = BatchVersionedTable(spark, str(tmp_path / "t"), "k STRING, n BIGINT")
+    table.commit(spark.createDataFrame([("a", 1)], table.schema), 0)
+    table.commit(spark.createDataFrame([("a", 2)], table.schema), 1)
+    assert table.latest_version() == 1
+    assert {r["n"] for r in table.read(before=1).collect()} == {1}
+    # A crash after version 2's data and commit record, before its pointer.
+    table._data(2)
+    spark.createDataFrame([("a", 3)], table.schema).write.parquet(table._data(2))
+    write_record(spark, {"version": 2, "meta": None}, table.COMMIT_SCHEMA, f"{table.path}/commits/c=2")
+    assert table.latest_version() == 2
+    assert {r["n"] for r in table.read().collect()} == {3}
+    assert table.latest_version(before=2) == 1
