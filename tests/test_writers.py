@@ -102,7 +102,6 @@ def test_versioned_table_pointer_lag_and_retry(spark, tmp_path):
     assert table.latest_version() == 1
     assert {r["n"] for r in table.read(before=1).collect()} == {1}
     # A crash after version 2's data and commit record, before its pointer.
-    table._data(2)
     spark.createDataFrame([("a", 3)], table.schema).write.parquet(table._data(2))
     write_record(spark, {"version": 2, "meta": None}, table.COMMIT_SCHEMA, f"{table.path}/commits/c=2")
     assert table.latest_version() == 2
