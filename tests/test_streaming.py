@@ -123,3 +123,39 @@ def test_dedup_stream_never_emits_a_seq_twice(spark, odd_dir, tmp_path):
     assert df.count() == distinct
     assert df.select("seq").distinct().count() == distinct
     assert df.where(F.col("seq").isNull()).count() == 0
+
+
+def test_windowed_streams_across_batches_and_restart(spark, odd_dir, tmp_path):
+    """Counts, bursts and sessions stay exact when late rows and copies arrive in later batches."""
+    from oracle import compare
+
+    from quietwire.sources.versioned import BatchVersionedTable
+    from quietwire.streaming import traffic
+
+    inbox = str(tmp_path / "in")
+    _split(os.path.join(odd_dir, "message_log.parquet"), inbox, 4)
+    jobs = {
+        "windows": (traffic.run_traffic_windows, traffic.WINDOW_SCHEMA, traffic.TRAFFIC_WINDOWS_STREAM_SQL),
+        "bursts": (traffic.run_burst_alerts, traffic.BURST_SCHEMA, traffic.BURST_SENDERS_STREAM_SQL),
+        "sessions": (traffic.run_sender_sessions, traffic.SESSION_SCHEMA, traffic.SENDER_SESSIONS_STREAM_SQL),
+    }
+
+    def run(name, max_files=None):
+        start, _, _ = jobs[name]
+        table, ckpt = str(tmp_path / name / "table"), str(tmp_path / name / "ckpt")
+        if name == "bursts":
+            q = start(spark, inbox, table, str(tmp_path / name / "alerts"), ckpt, max_files_per_trigger=max_files)
+        else:
+            q = start(spark, inbox, table, ckpt, max_files_per_trigger=max_files)
+        q.awaitTermination()
+
+    for name in jobs:
+        run(name, max_files=1)
+    pq.write_table(pq.read_table(os.path.join(inbox, "part-002.parquet")), os.path.join(inbox, "part-800.parquet"))
+    for name in jobs:
+        run(name)
+    for name, (_, schema, sql) in jobs.items():
+        stored = BatchVersionedTable(spark, str(tmp_path / name / "table"), schema).read()
+        assert compare(stored, sql, odd_dir) == "", name
+    alerts = spark.read.parquet(str(tmp_path / "bursts" / "alerts"))
+    assert alerts.count() == alerts.select("window_start", "sender").distinct().count()
