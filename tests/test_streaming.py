@@ -7,6 +7,7 @@ import os
 
 import model
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from helpers import changelog, message_log
 from pyspark.sql import functions as F
@@ -56,13 +57,15 @@ def test_stream_equals_batch_across_batches_and_restart(spark, odd_dir, tmp_path
     assert len(taps) >= 4
 
 
-def test_rule_changes_apply_to_later_messages_only(spark, tmp_path):
+@pytest.mark.parametrize("incremental", [True, False])
+def test_rule_changes_apply_to_later_messages_only(spark, tmp_path, incremental):
     inbox, blocks_dir, terms_dir = (str(tmp_path / n) for n in ("in", "blocks", "terms"))
     for d in (inbox, blocks_dir, terms_dir):
         os.makedirs(d)
     out, ckpt, rej = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "rej")
     q = run_moderation_stream(spark, inbox, blocks_dir, terms_dir, out, ckpt, rej,
-                              available_now=False, processing_time="200 milliseconds")
+                              available_now=False, processing_time="200 milliseconds",
+                              incremental_rules=incremental)
     try:
         step = [0]
 
