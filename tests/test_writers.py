@@ -107,3 +107,23 @@ def test_versioned_table_pointer_lag_and_retry(spark, tmp_path):
     assert table.latest_version() == 2
     assert {r["n"] for r in table.read().collect()} == {3}
     assert table.latest_version(before=2) == 1
+
+
+def test_remasked_history_and_dedup_tables(spark, small_dir, tmp_path):
+    from quietwire.plans import log_checks, replay
+
+    history = str(tmp_path / "history")
+    replay.moderate_asof(spark, small_dir).write.parquet(history)
+    redacted = str(tmp_path / "history_redacted")
+    terms = moderation._rules(spark, small_dir).terms
+    replay.write_remasked_history(spark.read.parquet(history), terms, redacted)
+    got = {r["seq"]: r["text"] for r in spark.read.parquet(redacted).collect()}
+    want = {r["seq"]: r["text"] for r in replay.remask_delivered(spark, small_dir).collect()}
+    assert got == want
+
+    table = str(tmp_path / "dedup")
+    log_checks.write_dedup_message_log(spark, small_dir, table)
+    log_checks.write_dedup_message_log(spark, small_dir, table)
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("seq").distinct().count() == \
+        spark.read.parquet(table_path(small_dir, "message_log")).select("seq").distinct().count()
