@@ -68,11 +68,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder and read it back.
 
-    The checkpoint is written to the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to run again.
+    This cuts the lineage: a lost executor re-reads files instead of running the
+    upstream plan again, and later steps scan only the columns they need.  The
+    folder is deleted when the driver process ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_work_dir(spark, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
