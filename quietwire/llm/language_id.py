@@ -147,14 +147,8 @@ def train(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str
     return LanguageModel(languages, idf, weights, float(TEMPERATURES[best]))
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the calibrated probability of that language.
-
-    A text that is null or has no letter is ``und`` with score 0, and so is every
-    text when the model has learned no language.  Equal texts get equal results,
-    of equally likely languages the first by name; an empty table gives an empty
-    result.  Columns named ``lang_pred`` or ``score`` are replaced.
-    """
+def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
+    """A struct of language and score for each text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
@@ -172,7 +166,25 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
             scores.append(float(p[best]))
         return pd.DataFrame({"lang": names, "score": scores})
 
-    worded = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
+    return classify(F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)))
+
+
+def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score``, the calibrated probability of that language.
+
+    A text that is null or has no letter is ``und`` with score 0, and so is every
+    text when the model has learned no language.  Equal texts get equal results,
+    of equally likely languages the first by name; an empty table gives an empty
+    result.  Columns named ``lang_pred`` or ``score`` are replaced.
+    """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    guess = docs.select(*kept, classify(worded).alias("__guess"))
+    guess = docs.select(*kept, _guess(docs, model, text_col).alias("__guess"))
     return guess.select(*kept, F.col("__guess.lang").alias("lang_pred"), F.col("__guess.score").alias("score"))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                    min_score: float = 0.3) -> DataFrame:
+    """The rows whose text is in a learned language, unless even the likeliest is a mere guess."""
+    guess = docs.withColumn("__guess", _guess(docs, model, text_col))
+    return guess.where((F.col("__guess.lang") != UNKNOWN) & (F.col("__guess.score") >= min_score)).select(
+        *[F.col(f"`{c}`") for c in docs.columns])

@@ -33,6 +33,8 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SEED = 42
 #: Posting lists up to this length are compared pair by pair, longer ones by search from a frontier.
 SHORT_LIST = 64
+#: Up to this many dropped documents are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -56,15 +58,15 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words_per_shingle: int = 4) -> DataFrame:
-    """``id_col`` and ``fingerprint`` (signed 64-bit) of every row; a text without words has 0."""
+    """``id``, ``print`` (a hash of the text) and ``fingerprint`` of every row; a text without words has 0."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"],
+            yield pd.DataFrame({"id": batch["id"], "print": batch["print"],
                                 "fingerprint": [fingerprint(t, words_per_shingle) for t in batch["text"]]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(compute, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col))
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
+            .mapInPandas(compute, f"id {kind}, print long, fingerprint long"))
 
 
 def index_positions(shared: int) -> list[tuple[int, ...]]:
@@ -176,6 +178,19 @@ def fingerprint_links(values: DataFrame, max_bits: int) -> DataFrame:
             .mapInPandas(_link(max_bits), "src long, dst long").distinct())
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """Per row ``id``, ``print`` (a hash of the text), ``fingerprint``, ``component`` and ``component_id``."""
+    prints = materialize(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
+    values = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(values, max_bits))
+    named = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    named = materialize(named, "fingerprint-groups")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    lookup = named.select("fingerprint", "component").join(smallest, "component")
+    return prints.join(lookup, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group texts whose fingerprints are linked, directly or through others.
@@ -188,12 +203,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has a null ``component_id``.  Repeated rows get equal results, and an empty
     table gives an empty result.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    values = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(values, max_bits))
-    named = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    named = materialize(named, "fingerprint-groups")
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    lookup = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(lookup, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, words_per_shingle, max_bits).select(
+        F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """The input rows without near duplicates: of each group the row with the smallest id stays.
+
+    Rows without an id come last.  Of rows that repeat id and text one stays.
+    """
+    groups = materialize(_grouped(docs, id_col, text_col, words_per_shingle, max_bits), "near-duplicates")
+    order = F.struct(F.col("id").isNull().alias("late"), "id", "print")
+    keepers = groups.groupBy("component").agg(F.min(order).alias("k"), F.count(F.lit(1)).alias("size"))
+    judged = groups.join(keepers, "component").withColumn(
+        "stays", F.col("id").eqNullSafe(F.col("k.id")) & (F.col("print") == F.col("k.print")))
+    rows = materialize(judged.where("size > 1").groupBy("id", "print", "stays").agg(F.count(F.lit(1)).alias("n"))
+                       .where(~F.col("stays") | (F.col("n") > 1))
+                       .select(F.col("id").alias("__id"), F.col("print").alias("__of"), "stays"), "dropped-documents")
+
+    def matching(df: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        if listed.count() <= BROADCAST_ROWS:
+            listed = F.broadcast(listed)
+        return df.join(listed, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), how)
+
+    keyed = docs.withColumn("__print", F.xxhash64(text_col))
+    kept = matching(keyed, rows.drop("stays"), "left_anti")
+    repeated = rows.where("stays").drop("stays")
+    if repeated.count():
+        kept = kept.unionByName(matching(keyed, repeated, "left_semi").dropDuplicates([id_col, "__print"]))
+    return kept.drop("__print")
