@@ -1,18 +1,12 @@
 """The service's entry point: moderation of the message log as a stream.
 
 Each micro-batch is moderated against the rule logs *as they stand when the
-batch first runs*: both changelogs are read again for every batch, so a new
-block or term takes effect without a restart, and rows already delivered are
-never rewritten.  The highest ``seq`` of each rule log is recorded under the
-batch id on the first attempt; a retried batch reuses those bounds, so it
-sees exactly the rules of its first attempt.
-
-Reading whole rule logs every few seconds does not scale, so by default the
-job keeps the rules as a snapshot table in its checkpoint folder and merges
-into it, per batch, only the updates between the last merged ``seq`` and the
-batch's bound (a filter that Parquet statistics turn into skipped files and
-row groups for append-ordered logs).  Merges keep the highest ``seq`` per
-key, so a retried batch merges nothing new and sees the same rules.
+batch first runs*: a new block or term takes effect without a restart, in
+whatever order its ``seq`` reaches the log, and rows already delivered are
+never rewritten.  The files that make up both logs are recorded under the
+batch id on the first attempt; a retried batch reads exactly those files, so
+it sees the rules of its first attempt.  While the files stay the same, the
+prepared rules are kept, and a batch without rule changes does no rule work.
 
 Delivery is exactly-once: repeated ``seq`` values are removed by streaming
 state (checkpointed with the query), and every batch writes its own output
@@ -23,20 +17,21 @@ records received and delivered per batch.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quietwire.operators.wire import REJECTED, decode_messages, decode_records, fail_on_rejects
 from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate_decoded
-from quietwire.operators.snapshot_table import SnapshotTable
-from quietwire.plans.rules import Rules, load_rules, rules_from_snapshots
+from quietwire.plans.rules import Rules, load_rules
 from quietwire.session import new_work_dir
-from quietwire.sources import MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
+from quietwire.sources import CHANGELOG_SCHEMA, MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_message_log
 from quietwire.sources.versioned import read_records, use_rocksdb_state, write_record
 
-BOUNDS_SCHEMA = "block BIGINT, term BIGINT"
+RULE_FILES_SCHEMA = "block ARRAY<STRING>, term ARRAY<STRING>"
 TAPS_SCHEMA = "batch BIGINT, received BIGINT, delivered BIGINT"
 
 
@@ -47,63 +42,54 @@ def wire_records(delivered: DataFrame) -> DataFrame:
                             payload.cast("binary").alias("value"))
 
 
-def _bounds(spark: SparkSession, folder: str, batch_id: int, block_log: str, term_log: str) -> dict:
-    """Rule-log bounds of a batch: recorded on its first attempt, reused on retries."""
+def _rule_files(spark: SparkSession, folder: str, batch_id: int, block_log: str, term_log: str) -> dict:
+    """The files of both rule logs: recorded on a batch's first attempt, reused on retries."""
     path = f"{folder}/batch={batch_id}"
-    rows = read_records(spark, path, BOUNDS_SCHEMA)
+    rows = read_records(spark, path, RULE_FILES_SCHEMA)
     if rows:
         return rows[0].asDict()
-    bounds = {name: read_changelog(spark, log).agg(F.max("seq").alias("m")).first()["m"]
-              for name, log in (("block", block_log), ("term", term_log))}
-    write_record(spark, bounds, BOUNDS_SCHEMA, path)
-    return bounds
+    files = {name: sorted(unquote(f) for f in read_changelog(spark, log).inputFiles())
+             for name, log in (("block", block_log), ("term", term_log))}
+    write_record(spark, files, RULE_FILES_SCHEMA, path)
+    return files
 
 
-def _upto(df: DataFrame, bound) -> DataFrame:
-    return df.where(F.lit(False)) if bound is None else df.where(F.col("seq") <= F.lit(bound))
+def _read_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    if not files:
+        return spark.createDataFrame([], CHANGELOG_SCHEMA)
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(*files)
 
 
 def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, term_log: str,
                           output: str, checkpoint: str, rejects: str | None = None,
                           on_error: str = "quarantine", available_now: bool = True,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None,
-                          incremental_rules: bool = True) -> StreamingQuery:
+                          max_files_per_trigger: int | None = 256) -> StreamingQuery:
     """Start the moderation stream; returns the running query.
 
     ``output`` receives one folder per micro-batch (``batch=<id>``) of
     records ``seq, ts, key, value`` (sender bytes and a JSON payload);
     ``rejects`` receives undecodable records the same way.  Tap counts are
-    written under ``<checkpoint>/taps``.  ``incremental_rules=False`` re-reads
-    both whole rule logs for every batch instead of merging their new updates.
+    written under ``<checkpoint>/taps``.  A batch takes at most
+    ``max_files_per_trigger`` files, so a first start works through its backlog
+    in steps.  Rule logs grow by new files; files are never rewritten in place.
     """
     if on_error == "quarantine" and rejects is None:
         raise ValueError("quarantine mode needs a rejects folder")
     use_rocksdb_state(spark)
     fresh = stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["seq"])
-    bounds_dir, taps_dir = f"{checkpoint}/rule_bounds", f"{checkpoint}/taps"
-
-    rule_store = SnapshotTable(spark, f"{checkpoint}/rules") if incremental_rules else None
-
-    def current_rules(bounds: dict) -> Rules:
-        if rule_store is None:
-            return load_rules(_upto(read_changelog(spark, block_log), bounds["block"]),
-                              _upto(read_changelog(spark, term_log), bounds["term"]))
-        merged = rule_store.watermarks()
-        fresh = None
-        for name, path in (("block", block_log), ("term", term_log)):
-            rows = _upto(read_changelog(spark, path), bounds[name])
-            if name in merged:
-                rows = rows.where(F.col("seq") > F.lit(merged[name]))
-            rows = rows.select(F.lit(name).alias("log"), "key", "value", "seq")
-            fresh = rows if fresh is None else fresh.unionByName(rows)
-        if not fresh.isEmpty():
-            rule_store.merge(fresh)
-        live = rule_store.live()
-        return rules_from_snapshots(live.where(F.col("log") == "block"), live.where(F.col("log") == "term"))
+    files_dir, taps_dir = f"{checkpoint}/rule_files", f"{checkpoint}/taps"
+
+    prepared: dict[str, object] = {}
+
+    def current_rules(files: dict) -> Rules:
+        if prepared.get("files") != files:
+            prepared["rules"] = load_rules(_read_files(spark, files["block"]), _read_files(spark, files["term"]))
+            prepared["files"] = files
+        return prepared["rules"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rules = current_rules(_bounds(spark, bounds_dir, batch_id, block_log, term_log))
+        rules = current_rules(_rule_files(spark, files_dir, batch_id, block_log, term_log))
         decoded = decode_records(batch)
         if on_error == "fail":
             decoded = fail_on_rejects(decoded)

@@ -137,18 +137,22 @@ def run_sender_sessions(spark: SparkSession, messages: str, table: str, checkpoi
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain each sender's activity sessions (split by ``gap_minutes`` of silence).
 
+    Messages exactly the gap apart belong to different sessions, while a session
+    window joins them; its gap is therefore a microsecond shorter.
+
     Session windows merge when a late record bridges two sessions, so the
     query runs in complete mode and each batch replaces the stored table
     with the current sessions.
     """
     fresh = _fresh_records(spark, messages, max_files_per_trigger)
-    sessions = _ok_senders(fresh).groupBy("sender", F.session_window("ts", f"{gap_minutes} minutes").alias("s")).agg(
+    sessions = _ok_senders(fresh).groupBy("sender", F.session_window("ts", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("messages"))
     store = BatchVersionedTable(spark, table, SESSION_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         store.commit(batch.select("sender", F.col("s.start").alias("session_start"),
-                                  F.col("s.end").alias("session_end"), "messages"), batch_id)
+                                  (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"), "messages"),
+                     batch_id)
 
     return _start(sessions, per_batch, checkpoint, "complete", available_now)
 

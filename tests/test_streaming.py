@@ -7,14 +7,14 @@ import os
 
 import model
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
-from helpers import changelog, message_log
+from helpers import changelog, message_log, ts
 from pyspark.sql import functions as F
 
 from quietwire.sources import CHANGELOG_SCHEMA, MESSAGE_LOG_SCHEMA
-from quietwire.sources.versioned import write_record
-from quietwire.streaming.moderation import BOUNDS_SCHEMA, read_output, read_taps, run_moderation_stream
+from quietwire.sources.versioned import BatchVersionedTable, write_record
+from quietwire.streaming import traffic
+from quietwire.streaming.moderation import RULE_FILES_SCHEMA, read_output, read_taps, run_moderation_stream
 from quietwire.streaming.rule_tables import live_rows, run_rule_table_stream
 from quietwire.streaming.traffic import run_dedup_stream
 
@@ -57,15 +57,13 @@ def test_stream_equals_batch_across_batches_and_restart(spark, odd_dir, tmp_path
     assert len(taps) >= 4
 
 
-@pytest.mark.parametrize("incremental", [True, False])
-def test_rule_changes_apply_to_later_messages_only(spark, tmp_path, incremental):
+def test_rule_changes_apply_to_later_messages_only(spark, tmp_path):
     inbox, blocks_dir, terms_dir = (str(tmp_path / n) for n in ("in", "blocks", "terms"))
     for d in (inbox, blocks_dir, terms_dir):
         os.makedirs(d)
     out, ckpt, rej = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "rej")
     q = run_moderation_stream(spark, inbox, blocks_dir, terms_dir, out, ckpt, rej,
-                              available_now=False, processing_time="200 milliseconds",
-                              incremental_rules=incremental)
+                              available_now=False, processing_time="200 milliseconds")
     try:
         step = [0]
 
@@ -85,26 +83,43 @@ def test_rule_changes_apply_to_later_messages_only(spark, tmp_path, incremental)
         rule(blocks_dir, 35, "b:a", None)
         send(40)
         send(41)
+        # Updates that reach the logs late, with a lower seq than others already read.
+        rule(terms_dir, 5, "car", "yes")
+        rule(blocks_dir, 6, "b:c", "blocked")
+        send(42)
+        message_log(spark, [_msg(43, "c", "b", "hello")]).write.mode("append").parquet(inbox)
+        q.processAllAvailable()
     finally:
         q.stop()
     got = {r["seq"]: r["text"] for r in read_output(spark, out).collect()}
-    assert got == {10: "red car", 20: "*** car", 40: "*** car", 41: "*** car"}
+    assert got == {10: "red car", 20: "*** car", 40: "*** car", 41: "*** car", 42: "*** ***"}
 
 
-def test_retried_batch_uses_rule_bounds_of_first_attempt(spark, tmp_path):
+def test_retried_batch_uses_the_rules_of_its_first_attempt(spark, tmp_path):
     inbox, blocks_dir, terms_dir = (str(tmp_path / n) for n in ("in", "blocks", "terms"))
     message_log(spark, [_msg(100, "a", "b", "red car")]).write.parquet(inbox)
-    changelog(spark, [(1, "red", "yes")]).write.parquet(terms_dir)
-    changelog(spark, [(2, "red", "no")]).write.mode("append").parquet(terms_dir)
     spark.createDataFrame([], CHANGELOG_SCHEMA).write.parquet(blocks_dir)
+    changelog(spark, [(2, "red", "yes")]).write.parquet(terms_dir)
+    first = spark.read.parquet(terms_dir).inputFiles()
+    changelog(spark, [(1, "car", "yes")]).write.mode("append").parquet(terms_dir)
     ckpt = str(tmp_path / "ckpt")
-    # The first attempt of batch 0 saw the term log up to seq 1 (red active), then failed.
-    write_record(spark, {"block": None, "term": 1}, BOUNDS_SCHEMA, f"{ckpt}/rule_bounds/batch=0")
+    # The first attempt of batch 0 read the term log before "car" was added, then failed.
+    write_record(spark, {"block": [], "term": first}, RULE_FILES_SCHEMA, f"{ckpt}/rule_files/batch=0")
     out = str(tmp_path / "out")
     run_moderation_stream(spark, inbox, blocks_dir, terms_dir, out, ckpt, str(tmp_path / "rej")).awaitTermination()
     assert [r["text"] for r in read_output(spark, out).collect()] == ["*** car"]
 
 
+def test_messages_exactly_the_gap_apart_start_a_new_session(spark, tmp_path):
+    rows = [_msg(0, "a", "b", "x"), _msg(1800, "a", "b", "y"), _msg(3599, "a", "b", "z")]
+    message_log(spark, rows).write.parquet(str(tmp_path / "in"))
+    table = str(tmp_path / "table")
+    traffic.run_sender_sessions(spark, str(tmp_path / "in"), table, str(tmp_path / "ckpt")).awaitTermination()
+    got = BatchVersionedTable(spark, table, traffic.SESSION_SCHEMA).read().orderBy("session_start").collect()
+    assert [(r["session_start"], r["session_end"], r["messages"]) for r in got] == [
+        (ts(0), ts(1800), 1), (ts(1800), ts(5399), 2)]
+
+
 def test_rule_table_stream_any_order(spark, odd_dir, tmp_path):
     inbox = str(tmp_path / "blocks")
     _split(os.path.join(odd_dir, "block_log.parquet"), inbox, 5, reverse=True)
@@ -132,9 +147,6 @@ def test_windowed_streams_across_batches_and_restart(spark, odd_dir, tmp_path):
     """Counts, bursts and sessions stay exact when late rows and copies arrive in later batches."""
     from oracle import compare
 
-    from quietwire.sources.versioned import BatchVersionedTable
-    from quietwire.streaming import traffic
-
     inbox = str(tmp_path / "in")
     _split(os.path.join(odd_dir, "message_log.parquet"), inbox, 4)
     jobs = {
