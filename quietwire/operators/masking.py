@@ -18,6 +18,7 @@ without ``*`` that is absent from the original text can never match later.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -128,12 +129,11 @@ def prepare(terms: Sequence[str]) -> list[PreparedTerm]:
             for i, t in enumerate(byte_order(terms)) if t != ""]
 
 
-def _term_array(prepared: Sequence[PreparedTerm]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(p.folded).alias("f"), F.lit(p.pattern).alias("p"),
-                 F.lit(p.mask).alias("m"), F.lit(p.has_star).alias("s"),
-                 F.lit(p.position).alias("i"))
-        for p in prepared])
+def term_array(prepared: Sequence[PreparedTerm]) -> Column:
+    """The terms as one constant array (a JSON literal: far cheaper to plan than a literal per field)."""
+    rows = [{"t": p.term, "f": p.folded, "p": p.pattern, "m": p.mask, "s": p.has_star, "i": p.position} for p in prepared]
+    return F.from_json(F.lit(json.dumps(rows)),
+                       "array<struct<t: string, f: string, p: string, m: string, s: boolean, i: int>>")
 
 
 def candidates(text: Column, terms: Column) -> Column:
@@ -157,7 +157,7 @@ def mask_column(text: Column, terms: Sequence[str]) -> Column:
     prepared = prepare(terms)
     if not prepared:
         return text
-    return _fold(text, candidates(text, _term_array(prepared)))
+    return _fold(text, candidates(text, term_array(prepared)))
 
 
 def prepared_from_column(terms: Column) -> Column:
@@ -202,7 +202,7 @@ def term_steps(text: Column, terms: Sequence[str]) -> Column:
     prepared = prepare(terms)
     if not prepared:
         return F.array().cast(_STEPS_TYPE)
-    return _steps_fold(text, candidates(text, _term_array(prepared)))
+    return _steps_fold(text, candidates(text, term_array(prepared)))
 
 
 def term_steps_with(text: Column, ranked: Column) -> Column:

@@ -44,10 +44,6 @@ _PARSE_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
-# A top-level "text" or "receiver" field whose value opens an object or array.
-# Quotes inside JSON strings are always escaped, so this cannot match inside a
-# string value; it is only a cheap gate in front of the exact type check.
-_NESTED_FIELD = r'[{,]\s*"(text|receiver)"\s*:\s*[\[{]'
 _JSON_SPACE = " \t\r\n"
 
 
@@ -58,6 +54,13 @@ def _nested_value(payload: Column) -> Column:
     return F.coalesce(nested[0] | nested[1], nested[0], nested[1], F.lit(False))
 
 
+def _spelled(payload: Column, field: str) -> Column:
+    """A parsed field; a number as the payload spells it, which parsing would normalise."""
+    value = F.col("__parsed")[field]
+    token = F.regexp_extract(payload, rf'[{{,]\s*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+    return F.when(value.rlike(r"^-?[0-9][0-9.eE+-]*$") & (token != ""), token).otherwise(value)
+
+
 def _once(expensive: Column) -> Column:
     """Evaluate ``expensive`` exactly once per row, where it is projected.
 
@@ -75,15 +78,17 @@ def decode_records(raw: DataFrame) -> DataFrame:
     The raw columns (``key``, ``value`` and any others) are kept so that
     rejected records can be quarantined byte for byte.  Each payload is
     parsed once; the object's field names are listed once; the exact type
-    check runs only for payloads whose text shows a nested field.
+    check runs only for fields that may hold an object or array.
     """
     payload = F.col("value").cast("string")
     probed = raw.select(
         "*",
         _once(F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS)).alias("__parsed"),
         _once(F.json_object_keys(payload)).alias("__keys"),
-        _once(payload.rlike(_NESTED_FIELD) & _nested_value(payload)).alias("__nested"),
     )
+    # An object or array comes out of the parser as its JSON text; only such values need the exact check.
+    maybe = [F.coalesce(F.col("__parsed")[f].rlike(r"^[\[{]"), F.lit(False)) for f in MESSAGE_FIELDS]
+    probed = probed.withColumn("__nested", _once((maybe[0] | maybe[1]) & _nested_value(payload)))
     status = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(EMPTY))
         .when(F.btrim(payload, F.lit(_JSON_SPACE)) == "null", F.lit(EMPTY))
@@ -98,8 +103,8 @@ def decode_records(raw: DataFrame) -> DataFrame:
     return (
         probed.withColumn("status", status)
         .withColumn("sender", F.col("key").cast("string"))
-        .withColumn("receiver", F.when(is_ok, F.col("__parsed.receiver")))
-        .withColumn("text", F.when(is_ok, F.col("__parsed.text")))
+        .withColumn("receiver", F.when(is_ok, _spelled(payload, "receiver")))
+        .withColumn("text", F.when(is_ok, _spelled(payload, "text")))
         .drop("__parsed", "__keys", "__nested")
     )
 

@@ -173,12 +173,16 @@ def receiver_block_lists_asof(spark: SparkSession, data_dir: str, bound: int | N
 
 
 def mutual_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of distinct users who currently block each other."""
-    edges = split_blocks(latest_by_key(_block_log(spark, data_dir))).select("receiver", "sender")
-    back = edges.select(F.col("sender").alias("receiver"), F.col("receiver").alias("sender"))
-    both = edges.join(back, on=["receiver", "sender"], how="left_semi")
-    return (both.where(F.col("receiver") < F.col("sender"))
-            .select(F.col("receiver").alias("user_a"), F.col("sender").alias("user_b")))
+    """Pairs of distinct users who currently block each other.
+
+    The reverse key is looked up as a whole: with colons in names it may split
+    elsewhere than at the names' border.
+    """
+    snapshot = latest_by_key(_block_log(spark, data_dir))
+    edges = split_blocks(snapshot).select(
+        "receiver", "sender", F.concat_ws(":", "sender", "receiver").alias("key"))
+    both = edges.join(snapshot.select("key"), on="key", how="left_semi").where(F.col("receiver") != F.col("sender"))
+    return both.select(F.least("receiver", "sender").alias("user_a"), F.greatest("receiver", "sender").alias("user_b")).distinct()
 
 
 def top_blocked_senders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -285,9 +289,10 @@ SELECT receiver, list_sort(list(DISTINCT sender)) AS senders, CAST(count(DISTINC
 FROM split GROUP BY receiver"""
 
 MUTUAL_BLOCKS_SQL = _SPLIT_SQL + """
-SELECT a.receiver AS user_a, a.sender AS user_b
-FROM split a JOIN split b ON a.receiver = b.sender AND a.sender = b.receiver
-WHERE a.receiver <> '' AND a.sender <> '' AND a.receiver < a.sender"""
+SELECT DISTINCT least(receiver, sender) AS user_a, greatest(receiver, sender) AS user_b
+FROM split
+WHERE receiver <> '' AND sender <> '' AND receiver <> sender
+  AND sender || ':' || receiver IN (SELECT key FROM block_snapshot)"""
 
 TOP_BLOCKED_SENDERS_SQL = _SPLIT_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY receivers DESC, sender) AS INTEGER) AS rank, sender, receivers

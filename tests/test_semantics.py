@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from helpers import by_key, changelog, message_log
@@ -12,6 +13,7 @@ from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.masking import active_terms, mask_column
 from quietwire.operators.wire import decode_messages, encode_messages
 from quietwire.plans.moderation import moderate
+from quietwire.plans.rule_tables import mutual_blocks
 from quietwire.plans.rules import load_rules
 
 
@@ -19,18 +21,42 @@ def _payload(text, receiver):
     return json.dumps({"text": text, "receiver": receiver})
 
 
-def test_demo_run(spark):
-    """Three blocks, four terms (three active), four messages: two delivered."""
-    # Users, terms and chat lines are made up for the test.
-    blocks = changelog(spark, [(0, "user1:user2", "blocked"), (1, "user1:user3", "blocked"),
-                               (2, "user2:user4", "blocked")])
-    terms = changelog(spark, [(0, "black", "yes"), (1, "red", "yes"), (2, "gray", "yes"), (3, "blue", "no")])
-    msgs = message_log(spark, [(0, "user4", _payload("blue", "user1")),
-                               (1, "user2", _payload("yellow", "user1")),
-                               (2, "user3", _payload("red", "user1")),
-                               (3, "user5", _payload("black night", "user1"))])
+def test_moderation_drops_blocked_and_masks_the_rest(spark):
+    """A lifted block, a flag that is not "yes", and a missing receiver."""
+    # Names, terms and chat lines are made up for the test.
+    blocks = changelog(spark, [(0, "ines:otto", "spam"), (1, "ines:mara", "no"), (2, "ines:otto", None)])
+    terms = changelog(spark, [(0, "plum", "yes"), (1, "fig tree", "yes"), (2, "pear", "YES")])
+    msgs = message_log(spark, [(10, "otto", _payload("Plum pie", "ines")),
+                               (11, "mara", _payload("hello", "ines")),
+                               (12, "mara", _payload("a FIG TREE, a pear", "otto")),
+                               (13, "mara", _payload("plums", None))])
     out = by_key(moderate(msgs, load_rules(blocks, terms)).collect(), "seq")
-    assert {k: v["text"] for k, v in out.items()} == {0: "blue", 3: "***** night"}
+    assert {k: v["text"] for k, v in out.items()} == {10: "**** pie", 12: "a ********, a pear", 13: "****s"}
+
+
+def test_numbers_keep_their_spelling_and_nested_values_are_rejected(spark):
+    # Payloads made up for the test; the last one escapes a letter of the field name.
+    cases = ['{"text": 1.50, "receiver": "b"}', '{"receiver":1e5,"text":12345678901234567890.123456789}',
+             '{"text": "1.50", "receiver": -0.0}', '{"text": "[x", "receiver": null}', '{"te\\u0078t": {"a": 1}}']
+    got = decode_messages(message_log(spark, [(i, "a", c) for i, c in enumerate(cases)])).orderBy("seq").collect()
+    assert [(r["text"], r["receiver"], r["status"]) for r in got] == [
+        ("1.50", "b", "ok"), ("12345678901234567890.123456789", "1e5", "ok"), ("1.50", "-0.0", "ok"),
+        ("[x", None, "ok"), (None, None, "bad_type")]
+
+
+def test_mutual_blocks_with_colons_in_names(spark, tmp_path):
+    rows = [(0, "x:y:z", "spam"), (1, "y:z:x", "spam"), (2, "a:b", "spam"), (3, "b:a", ""), (4, "c:c", "spam"), (5, "d:e", "x")]
+    changelog(spark, rows).write.parquet(str(tmp_path / "block_log.parquet"))
+    assert sorted(tuple(r) for r in mutual_blocks(spark, str(tmp_path)).collect()) == [("a", "b"), ("x", "y:z")]
+
+
+def test_a_thousand_terms_plan_quickly(spark):
+    terms = [f"term{i}" for i in range(1000)]
+    start = time.perf_counter()
+    column = mask_column(F.col("t"), terms)
+    assert time.perf_counter() - start < 1
+    df = spark.createDataFrame([("a TERM7 and term1000",)], "t STRING")
+    assert df.select(column.alias("t")).first()["t"] == "a ***** and *****000"
 
 
 # Terms and texts made up for the test.
