@@ -12,6 +12,9 @@ logs in ``data_dir`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -265,8 +268,12 @@ def filtered_export_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_hourly_export(delivered: DataFrame, output: str, fmt: str = "parquet",
-                        partitions: int | None = None) -> None:
-    """Write into ``date=.../hour_of_day=...`` folders, replacing only the hours present.
+                        partitions: int | None = None, hours: Iterable[datetime] = ()) -> None:
+    """Write into ``date=.../hour_of_day=...`` folders, replacing only the hours covered.
+
+    Covered are the hours present in ``delivered`` and those in ``hours`` (UTC starts of
+    hours).  A rerun names the hours it covers, so that one without any message left
+    is emptied too.
 
     Rows are range-partitioned by (hour, seq) first: each task writes one or
     a few neighbouring hours, a busy hour is split over several tasks, and
@@ -280,6 +287,13 @@ def write_hourly_export(delivered: DataFrame, output: str, fmt: str = "parquet",
     (rows.repartitionByRange(n, "hour", "seq").write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour_of_day").save(output))
+    covered = set(hours)
+    if covered:
+        filled = {(str(r["date"]), r["hour_of_day"]) for r in rows.select("date", "hour_of_day").distinct().collect()}
+        empty = rows.drop("date", "hour_of_day").limit(0)
+        for hour in covered:
+            if (f"{hour:%Y-%m-%d}", hour.hour) not in filled:
+                empty.write.format(fmt).mode("overwrite").save(f"{output}/date={hour:%Y-%m-%d}/hour_of_day={hour.hour}")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

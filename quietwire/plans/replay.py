@@ -22,18 +22,19 @@ from quietwire.operators.masking import (
     TermListTooLarge,
     candidates,
     collect_terms,
-    mask_column,
     mask_with,
     prepare,
+    term_array,
     term_candidates,
 )
 from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import OK
 from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate_decoded
 from quietwire.plans.rule_tables import _block_log, _term_log
-from quietwire.plans.rules import MAX_INLINE_CONF
+from quietwire.plans.rules import MAX_INLINE_CONF, Rules
 from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
 from quietwire.session import materialize
+from quietwire.sources.versioned import BatchVersionedTable
 
 
 def ever_active(term_log: DataFrame) -> DataFrame:
@@ -66,10 +67,8 @@ def _replay_probes(kept: DataFrame, term_log: DataFrame) -> DataFrame | None:
 
 
 def _inline_probes(with_text: DataFrame, vocabulary) -> DataFrame:
-    vocab = F.array(*[F.struct(F.lit(p.term).alias("term"), F.lit(p.folded).alias("f"),
-                               F.lit(p.has_star).alias("s")) for p in vocabulary])
-    return (with_text.select("seq", F.explode(candidates(F.col("text"), vocab)).alias("c"))
-            .select("seq", F.col("c.term").alias("key")))
+    return (with_text.select("seq", F.explode(candidates(F.col("text"), term_array(vocabulary))).alias("c"))
+            .select("seq", F.col("c.t").alias("key")))
 
 
 def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: DataFrame,
@@ -139,13 +138,15 @@ def remask_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.masked(moderate_asof(spark, data_dir)).select("seq", "text")
 
 
-def write_remasked_history(history: DataFrame, terms: list[str], output: str, fmt: str = "parquet") -> None:
-    """Overwrite a stored delivered history with its text re-masked by ``terms``.
+def remask_stored_history(history: BatchVersionedTable, rules: Rules) -> None:
+    """Overwrite a stored delivered history with its text masked by today's terms.
 
-    The new rows are written to ``output`` (which must not be the folder the
-    history is read from); callers swap folders once the write succeeds.
+    The redacted rows become the table's next version in one commit; readers see
+    either the old text or the new one.
     """
-    history.withColumn("text", mask_column(F.col("text"), terms)).write.format(fmt).mode("overwrite").save(output)
+    version = history.latest_version()
+    if version is not None:
+        history.commit(rules.masked(history.read()).select(*history.read().columns), version + 1)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import model
 import pytest
-from helpers import changelog, message_log
+from helpers import T0, changelog, message_log
 from pyspark.sql import functions as F
 
 from quietwire.operators.snapshot_table import SnapshotTable
@@ -111,15 +112,15 @@ def test_versioned_table_pointer_lag_and_retry(spark, tmp_path):
 
 def test_remasked_history_and_dedup_tables(spark, small_dir, tmp_path):
     from quietwire.plans import log_checks, replay
+    from quietwire.sources.versioned import BatchVersionedTable
 
-    history = str(tmp_path / "history")
-    replay.moderate_asof(spark, small_dir).write.parquet(history)
-    redacted = str(tmp_path / "history_redacted")
-    terms = moderation._rules(spark, small_dir).terms
-    replay.write_remasked_history(spark.read.parquet(history), terms, redacted)
-    got = {r["seq"]: r["text"] for r in spark.read.parquet(redacted).collect()}
+    asof = replay.moderate_asof(spark, small_dir)
+    history = BatchVersionedTable(spark, str(tmp_path / "history"), asof.schema)
+    history.commit(asof, 0)
+    replay.remask_stored_history(history, moderation._rules(spark, small_dir))
+    got = {r["seq"]: r["text"] for r in history.read().collect()}
     want = {r["seq"]: r["text"] for r in replay.remask_delivered(spark, small_dir).collect()}
-    assert got == want
+    assert history.latest_version() == 1 and got == want
 
     table = str(tmp_path / "dedup")
     log_checks.write_dedup_message_log(spark, small_dir, table)
@@ -127,3 +128,13 @@ def test_remasked_history_and_dedup_tables(spark, small_dir, tmp_path):
     stored = spark.read.parquet(table)
     assert stored.count() == stored.select("seq").distinct().count() == \
         spark.read.parquet(table_path(small_dir, "message_log")).select("seq").distinct().count()
+
+
+def test_hourly_export_empties_covered_hours(spark, tmp_path):
+    out = str(tmp_path / "hours")
+    schema = "seq BIGINT, ts TIMESTAMP, sender STRING, receiver STRING, text STRING"
+    rows = [(i, T0 + dt.timedelta(hours=i), "a", "b", "x") for i in range(3)]
+    write_hourly_export(spark.createDataFrame(rows, schema), out)
+    # The rerun covers hours 0 and 1; by now every message of hour 1 is blocked.
+    write_hourly_export(spark.createDataFrame(rows[:1], schema), out, hours=[T0, T0 + dt.timedelta(hours=1)])
+    assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == [0, 2]
