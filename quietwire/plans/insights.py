@@ -16,6 +16,8 @@ returns one job's result.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def blocked_sender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     rules = _rules(spark, data_dir)
-    features = sender_features(message_facts(_records(spark, data_dir), rules))
+    features = sender_features(message_facts(_records(spark, data_dir), rules, mask_blocked=True))
     # One row per sender, written once: training passes and scoring all read it.
     split = F.when(F.pmod(F.xxhash64("sender", F.lit(SPLIT_SEED)), F.lit(100)) < int(HOLDOUT_SHARE * 100),
                    F.lit("test")).otherwise(F.lit("train"))
@@ -111,12 +113,13 @@ def blocked_sender_model(spark: SparkSession, data_dir: str) -> DataFrame:
                            "label", "split", score.alias("score"))
 
 
-def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_support: int = 5,
-                     smoothing: float = 0.5) -> DataFrame:
-    """The ``k`` words most over-represented in blocked or masked messages.
+def term_suggestions(spark: SparkSession, data_dir: str, smoothing: float = 0.5) -> DataFrame:
+    """How over-represented each word is in blocked or masked messages.
 
     Columns: ``term, flagged, clean, score``; ``flagged`` and ``clean`` count
-    messages containing the word; ``score`` is the smoothed log-odds ratio.
+    messages containing the word; ``score`` is the smoothed log-odds ratio, which
+    the smoothing keeps low for rare words.  Every word of a flagged message that no
+    active term covers is returned, in no particular order.
     """
     rules = _rules(spark, data_dir)
     facts = message_facts(_records(spark, data_dir), rules).where(
@@ -125,11 +128,11 @@ def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_suppo
     words = facts.select(
         flagged.alias("flagged"),
         F.explode(F.array_distinct(F.split(ascii_lower(F.col("text")), r"[^\p{L}\p{N}]+"))).alias("term"))
-    words = words.where(F.length("term") >= 3)
+    words = words.where(F.col("term") != "")
     if rules.terms is not None:
         known = [p.folded for p in prepare(rules.terms)]
         if known:
-            words = words.where(~F.exists(F.array(*[F.lit(t) for t in known]),
+            words = words.where(~F.exists(F.from_json(F.lit(json.dumps(known)), "array<string>"),
                                           lambda t: F.contains(F.col("term"), t)))
     else:
         # Words are already folded; find the active terms inside each distinct word by the join path.
@@ -148,5 +151,4 @@ def term_suggestions(spark: SparkSession, data_dir: str, k: int = 100, min_suppo
     a = F.lit(smoothing)
     score = (F.log((F.col("flagged") + a) / (F.lit(f_total) - F.col("flagged") + a))
              - F.log((F.col("clean") + a) / (F.lit(c_total) - F.col("clean") + a)))
-    return (counts.where(F.col("flagged") >= min_support).withColumn("score", score)
-            .orderBy(F.col("score").desc(), F.col("term")).limit(k))
+    return counts.where(F.col("flagged") > 0).withColumn("score", score)

@@ -27,20 +27,25 @@ from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, intervals_sql
 from quietwire.session import materialize
 
 
-def message_facts(records: DataFrame, rules: Rules) -> DataFrame:
-    """``seq, ts, sender, receiver, status, block_key, is_blocked, is_delivered, is_masked``."""
+def message_facts(records: DataFrame, rules: Rules, mask_blocked: bool = False) -> DataFrame:
+    """``seq, ts, sender, receiver, status, block_key, is_blocked, is_delivered, is_masked``.
+
+    ``is_masked`` says whether masking changes the text: of delivered messages, or
+    with ``mask_blocked`` of every ok message.
+    """
     decoded = decoded_messages(records)
     looked = lookup_blocks(decoded, rules.blocks, rules.broadcast_blocks)
     ok = F.col("status") == OK
     is_blocked = ok & F.col("block_seq").isNotNull()
     delivered = ok & ~is_blocked
+    judged = ok if mask_blocked else delivered
     if rules.terms is not None:
-        masked = F.when(delivered, F.coalesce(mask_column(F.col("text"), rules.terms) != F.col("text"),
+        masked = F.when(judged, F.coalesce(mask_column(F.col("text"), rules.terms) != F.col("text"),
                                               F.lit(False))).otherwise(F.lit(False))
     else:
-        looked = rules.masked(looked.withColumn("__deliverable", F.when(delivered, F.col("text"))),
+        looked = rules.masked(looked.withColumn("__deliverable", F.when(judged, F.col("text"))),
                               src="__deliverable", dst="__masked")
-        masked = delivered & F.coalesce(F.col("__masked") != F.col("text"), F.lit(False))
+        masked = judged & F.coalesce(F.col("__masked") != F.col("text"), F.lit(False))
     return looked.select("seq", "ts", "sender", "receiver", "status", "block_key", "text",
                          is_blocked.alias("is_blocked"), delivered.alias("is_delivered"),
                          masked.alias("is_masked"))

@@ -25,10 +25,7 @@ def test_blocked_sender_model_scores_every_sender_and_beats_chance(spark, large_
 
 
 def test_term_suggestions_counts_and_exclusions(spark, small_dir):
-    got = insights.term_suggestions(spark, small_dir, min_support=2).collect()
-    assert len(got) <= 100
-    scores = [r["score"] for r in got]
-    assert scores == sorted(scores, reverse=True)
+    got = insights.term_suggestions(spark, small_dir).collect()
     active = [t.lower() for t in model.active(model.snapshot(model.load(os.path.join(small_dir, "term_log.parquet"))))]
     msgs = model.load(os.path.join(small_dir, "message_log.parquet"))
     blocks = model.snapshot(model.load(os.path.join(small_dir, "block_log.parquet")))
@@ -42,8 +39,8 @@ def test_term_suggestions_counts_and_exclusions(spark, small_dir):
         for w in set(re.split(r"[\W_]+", lowered)):
             target = flagged_words if is_flagged else clean_words
             target[w] = target.get(w, 0) + 1
+    assert {r["term"] for r in got} == {w for w in flagged_words if w and not any(t and t in w for t in active)}
     for r in got:
-        assert r["flagged"] >= 2
         assert not any(t and t in r["term"] for t in active)
         assert r["flagged"] == flagged_words.get(r["term"], 0)
         assert r["clean"] == clean_words.get(r["term"], 0)
@@ -52,11 +49,11 @@ def test_term_suggestions_counts_and_exclusions(spark, small_dir):
 
 def test_term_suggestions_same_with_term_table_path(spark, small_dir):
     inline = {r["term"]: (r["flagged"], r["clean"]) for r in
-              insights.term_suggestions(spark, small_dir, min_support=2).collect()}
+              insights.term_suggestions(spark, small_dir).collect()}
     spark.conf.set("quietwire.terms.maxInline", "0")
     try:
         joined = {r["term"]: (r["flagged"], r["clean"]) for r in
-                  insights.term_suggestions(spark, small_dir, min_support=2).collect()}
+                  insights.term_suggestions(spark, small_dir).collect()}
     finally:
         spark.conf.unset("quietwire.terms.maxInline")
     assert joined == inline
