@@ -30,7 +30,7 @@ from quietwire.session import materialize
 
 #: Pieces that compete for the anchor of a string.
 CHOICES = 32
-#: Texts are searched in groups of about so many bytes, and extracts sorted in shards of that size.
+#: Texts are searched, and extracts sorted, in groups of about so many bytes; a task needs some 200 times as much memory.
 BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 1 << 21
 NO_ID = 2**63 - 1
@@ -130,7 +130,24 @@ def _extracts(shared, length: int):
 
 
 def _repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Per extract that repeats an earlier document: the bytes it repeats."""
+    """Per extract that repeats an earlier document: the bytes it repeats.
+
+    Where all extracts of an anchor are the same, as within copies, nothing needs sorting.
+    """
+    code, _ = pd.factorize(rows["bytes"])
+    ids = rows["id"].to_numpy()
+    starts = np.flatnonzero(np.diff(rows["anchor"].to_numpy(), prepend=rows["anchor"].iloc[0] - 1))
+    sizes = np.diff(np.append(starts, len(rows)))
+    alike = np.repeat(np.minimum.reduceat(code, starts) == np.maximum.reduceat(code, starts), sizes)
+    width = rows["bytes"].str.len().to_numpy()
+    copy = rows[alike & (ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)) & (width >= length)]
+    copies = pd.DataFrame({"id": copy["id"], "print": copy["print"], "from": copy["start"],
+                           "to": copy["start"] + copy["bytes"].str.len().astype("int64")})
+    return copies if alike.all() else pd.concat([copies, _sorted_repeats(rows[~alike], length)])
+
+
+def _sorted_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The same through a suffix array of the extracts."""
     code, extracts = pd.factorize(rows["bytes"])
     ids = rows["id"].to_numpy()
     earliest = np.full(len(extracts), NO_ID)
@@ -174,11 +191,13 @@ def _shards(length: int):
                 continue
             rows = pd.concat(held, ignore_index=True)
             cut = int(np.searchsorted(rows["anchor"], rows["anchor"].iloc[-1]))  # the last anchor may go on
-            yield _repeats(rows.iloc[:cut], length)
-            held = [rows.iloc[cut:]]
+            if cut:
+                yield _repeats(rows.iloc[:cut], length)
+            held = [rows.iloc[cut:].reset_index(drop=True)]
             size = len(held[0]) * (length + CHOICES)
-        if held:
-            yield _repeats(pd.concat(held, ignore_index=True), length)
+        rest = pd.concat(held, ignore_index=True) if held else ()
+        if len(rest):
+            yield _repeats(rest, length)
     return find
 
 
