@@ -31,8 +31,8 @@ from quietwire.session import materialize
 #: Pieces that compete for the anchor of a string.
 CHOICES = 32
 #: Texts are searched, and extracts sorted, in groups of about so many bytes; a task needs some 200 times as much memory.
-BLOCK_BYTES = 1 << 20
-SHARD_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+SHARD_BYTES = 1 << 20
 NO_ID = 2**63 - 1
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
