@@ -24,7 +24,9 @@ from quietwire.plans import (
     graphs,
     insights,
     log_checks,
+    masking_checks,
     moderation,
+    repairs,
     replay,
     reports,
     rule_tables,
@@ -34,7 +36,7 @@ from quietwire.streaming import moderation as stream_moderation
 from quietwire.streaming import rule_tables as stream_rules
 from quietwire.streaming import traffic as stream_traffic
 
-JOB_MODULES = (moderation, replay, rule_tables, reports, log_checks, graphs, sketches, insights,
+JOB_MODULES = (moderation, repairs, replay, rule_tables, reports, log_checks, graphs, sketches, insights, masking_checks,
                stream_moderation, stream_rules, stream_traffic)
 JOB_SUFFIX = "_job"
 

@@ -57,11 +57,13 @@ def _nested_value(payload: Column) -> Column:
 def _spelled(payload: Column, field: str) -> Column:
     """A parsed field; a number as the payload spells it, which parsing would normalise."""
     value = F.col("__parsed")[field]
-    token = F.regexp_extract(payload, rf'[{{,]\s*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
-    return F.when(value.rlike(r"^-?[0-9][0-9.eE+-]*$") & (token != ""), token).otherwise(value)
+    tokens = F.regexp_extract_all(payload, F.lit(rf'[{{,]\s*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*(?=[,}}])'), 1)
+    # A nested field may have the same name: the token must also be the parsed number.
+    equal = F.filter(tokens, lambda t: t.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(F.try_element_at(equal, F.lit(-1)), value)).otherwise(value)
 
 
-def _once(expensive: Column) -> Column:
+def evaluated_once(expensive: Column) -> Column:
     """Evaluate ``expensive`` exactly once per row, where it is projected.
 
     The optimizer copies deterministic expressions into every filter it
@@ -72,9 +74,12 @@ def _once(expensive: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, expensive)
 
 
-def decode_records(raw: DataFrame) -> DataFrame:
+def decode_records(raw: DataFrame, ignore_unknown: bool = False) -> DataFrame:
     """Add ``sender, receiver, text, status`` to raw records.
 
+    With ``ignore_unknown`` fields other than ``text`` and ``receiver`` are
+    skipped, whatever they hold, and no record is ``unknown_field``.
+
     The raw columns (``key``, ``value`` and any others) are kept so that
     rejected records can be quarantined byte for byte.  Each payload is
     parsed once; the object's field names are listed once; the exact type
@@ -83,19 +88,19 @@ def decode_records(raw: DataFrame) -> DataFrame:
     payload = F.col("value").cast("string")
     probed = raw.select(
         "*",
-        _once(F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS)).alias("__parsed"),
-        _once(F.json_object_keys(payload)).alias("__keys"),
+        evaluated_once(F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS)).alias("__parsed"),
+        evaluated_once(F.json_object_keys(payload)).alias("__keys"),
     )
     # An object or array comes out of the parser as its JSON text; only such values need the exact check.
     maybe = [F.coalesce(F.col("__parsed")[f].rlike(r"^[\[{]"), F.lit(False)) for f in MESSAGE_FIELDS]
-    probed = probed.withColumn("__nested", _once((maybe[0] | maybe[1]) & _nested_value(payload)))
+    probed = probed.withColumn("__nested", evaluated_once((maybe[0] | maybe[1]) & _nested_value(payload)))
     status = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(EMPTY))
         .when(F.btrim(payload, F.lit(_JSON_SPACE)) == "null", F.lit(EMPTY))
         .when(~F.is_valid_utf8(payload), F.lit(MALFORMED))
         .when(F.col("__parsed").isNull() | F.col("__parsed")[_CORRUPT].isNotNull()
               | F.col("__keys").isNull(), F.lit(MALFORMED))
-        .when(F.exists("__keys", lambda k: ~k.isin(*MESSAGE_FIELDS)), F.lit(UNKNOWN_FIELD))
+        .when(F.lit(not ignore_unknown) & F.exists("__keys", lambda k: ~k.isin(*MESSAGE_FIELDS)), F.lit(UNKNOWN_FIELD))
         .when(F.coalesce(F.col("__nested"), F.lit(False)), F.lit(BAD_TYPE))
         .otherwise(F.lit(OK))
     )

@@ -6,7 +6,7 @@ returns one job's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quietwire.functions import ascii_lower, block_key, strip_edges
@@ -14,9 +14,9 @@ from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.records import distinct_records, late_records as late_records_op
 from quietwire.operators.records import producer_retries as producer_retries_op
 from quietwire.operators.wire import OK, reject_records
-from quietwire.plans.moderation import _records, decoded_messages
+from quietwire.plans.moderation import _records, decoded_messages, moderate_batch
 from quietwire.plans.rule_tables import _block_log
-from quietwire.plans.sql_views import ALL_VIEWS
+from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS
 from quietwire.session import materialize
 
 
@@ -118,3 +118,33 @@ def rejects_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTS_BY_SENDER_SQL = ALL_VIEWS + """
 SELECT sender, status, count(*) AS records FROM messages
 WHERE status IN ('malformed', 'unknown_field', 'bad_type') GROUP BY sender, status"""
+
+
+def repeats_within(messages: DataFrame, by: list[str], seconds: int) -> DataFrame:
+    """Rows whose predecessor among rows equal in ``by`` is at most ``seconds`` older.
+
+    Rows are ordered by ``ts``, then ``seq``.  Time is cut into slots of that length,
+    so a predecessor lies in the same slot or is the last row of the one before: a
+    message repeated all month is spread over as many groups as it has slots.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(seconds * 1_000_000))
+    rows = materialize(messages).withColumn("__slot", slot).withColumn("__at", F.struct("ts", "seq"))
+    last = rows.groupBy(*by, "__slot").agg(F.max("__at").alias("__at")).withColumn("__slot", F.col("__slot") + 1)
+    order = Window.partitionBy(*by, "__slot").orderBy("__at")
+    both = rows.withColumn("__row", F.lit(True)).unionByName(last, allowMissingColumns=True)
+    found = both.withColumn("__before", F.lag("__at").over(order)).where("__row")
+    near = F.unix_micros("ts") - F.unix_micros("__before.ts") <= seconds * 1_000_000
+    return found.where(near).select(*messages.columns, F.col("__before.seq").alias("previous_seq"),
+                                    F.col("__before.ts").alias("previous_ts"))
+
+
+def delivered_dedup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered messages that repeat an equal one within a minute: retries that reached users."""
+    return repeats_within(moderate_batch(spark, data_dir), ["sender", "receiver", "text"], 60)
+
+
+DELIVERED_DEDUP_CHECK_SQL = MODERATION_VIEWS + """
+SELECT * FROM (
+  SELECT seq, ts, sender, receiver, text, lag(seq) OVER w AS previous_seq, lag(ts) OVER w AS previous_ts
+  FROM delivered WINDOW w AS (PARTITION BY sender, receiver, text ORDER BY ts, seq))
+WHERE epoch_us(ts) - epoch_us(previous_ts) <= 60000000"""

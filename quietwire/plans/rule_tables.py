@@ -14,13 +14,13 @@ from quietwire.functions.time import utc_day
 from quietwire.operators.changelog import key_updates, latest_by_key, median_seq, state_intervals, with_prior_state
 from quietwire.operators.masking import ACTIVE_FLAG
 from quietwire.operators.masking import active_terms as active_term_table
-from quietwire.operators.ordered import asof_latest, bucket_width
+from quietwire.operators.ordered import asof_latest, bucket_width, running_max_before
 from quietwire.operators.records import distinct_records
 from quietwire.operators.snapshot_table import SnapshotTable
 from quietwire.plans.sql_views import ALL_VIEWS, intervals_sql, median_seq_sql, snapshot_at_sql
-from quietwire.session import new_work_dir
+from quietwire.session import materialize, new_work_dir
 from quietwire.sources import table_path
-from quietwire.sources.logs import BLOCK_LOG, TERM_LOG, read_changelog
+from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_changelog, read_message_log
 
 
 def _block_log(spark, data_dir):
@@ -362,3 +362,40 @@ split AS (
 )
 SELECT receiver, list_sort(list(DISTINCT sender)) AS senders, CAST(count(DISTINCT sender) AS BIGINT) AS n
 FROM split GROUP BY receiver"""
+
+
+def term_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC hours during which each forbidden term was active.
+
+    Single timestamps may lag by hours, so a log position is dated by the latest
+    timestamp that the message log or the term log holds up to it.
+    """
+    terms = _term_log(spark, data_dir)
+    messages = read_message_log(spark, table_path(data_dir, MESSAGE_LOG))
+    rows = messages.select("seq", "ts", F.lit(False).alias("rule")).unionByName(
+        terms.select("seq", "ts", F.lit(True).alias("rule")))
+    rows = rows.groupBy("seq").agg(F.max("ts").alias("ts"), F.max("rule").alias("rule"))
+    clock = materialize(
+        running_max_before(rows, "ts", bucket_width(messages.select("seq"))).where("rule")
+        .select("seq", F.floor(F.unix_seconds(F.greatest("ts", "prior_max")) / 3600).alias("hour")))
+    # One row: the hour that intervals still open have lasted to.
+    end = messages.select("ts").unionByName(terms.select("ts")).agg(
+        F.floor(F.unix_seconds(F.max("ts")) / 3600).alias("now"))
+    spans = (term_intervals(spark, data_dir)
+             .join(clock.select(F.col("seq").alias("start_seq"), F.col("hour").alias("first")), "start_seq")
+             .join(clock.select(F.col("seq").alias("end_seq"), F.col("hour").alias("last")), "end_seq", "left")
+             .join(F.broadcast(end)))
+    hours = F.sequence("first", F.when(F.col("end_seq").isNull(), F.col("now")).otherwise(F.col("last")))
+    return (spans.select(F.col("key").alias("term"), F.explode(hours).alias("hour")).distinct()
+            .withColumn("hour", F.timestamp_seconds(F.col("hour") * 3600)))
+
+
+TERM_ACTIVITY_TIMELINE_SQL = f"""
+WITH i AS ({TERM_INTERVALS_SQL}),
+every AS (SELECT seq, ts FROM message_log UNION ALL SELECT seq, ts FROM term_log),
+clock AS (SELECT seq, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t FROM every),
+dated AS (SELECT DISTINCT seq, t FROM clock)
+SELECT DISTINCT i.key AS term, unnest(generate_series(
+         date_trunc('hour', s.t), CASE WHEN i.end_seq IS NULL THEN (SELECT max(ts) FROM every) ELSE e.t END,
+         INTERVAL 1 HOUR)) AS hour
+FROM i JOIN dated s ON s.seq = i.start_seq LEFT JOIN dated e ON e.seq = i.end_seq"""

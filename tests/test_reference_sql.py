@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from quietwire.plans import graphs, log_checks, moderation, replay, reports, rule_tables
+from quietwire.plans import graphs, log_checks, moderation, repairs, replay, reports, rule_tables
 from quietwire.streaming import moderation as stream_moderation
 from quietwire.streaming import rule_tables as stream_rules
 from quietwire.streaming import traffic as stream_traffic
@@ -63,6 +63,10 @@ PAIRS = [
     (log_checks.rejects_by_sender, log_checks.REJECTS_BY_SENDER_SQL),
     (rule_tables.block_churn_daily, rule_tables.BLOCK_CHURN_DAILY_SQL),
     (rule_tables.receiver_block_lists_asof, rule_tables.RECEIVER_BLOCK_LISTS_ASOF_SQL),
+    (rule_tables.term_activity_timeline, rule_tables.TERM_ACTIVITY_TIMELINE_SQL),
+    (log_checks.delivered_dedup_check, log_checks.DELIVERED_DEDUP_CHECK_SQL),
+    (repairs.recover_rejects, repairs.RECOVER_REJECTS_SQL),
+    (repairs.rule_rollback, repairs.RULE_ROLLBACK_SQL),
     (stream_moderation.moderate_stream, stream_moderation.MODERATE_STREAM_SQL),
     (stream_rules.block_snapshot_stream, stream_rules.BLOCK_SNAPSHOT_STREAM_SQL),
     (stream_rules.term_snapshot_stream, stream_rules.TERM_SNAPSHOT_STREAM_SQL),
