@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from quietwire.session import materialize
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_STOP = re.compile(rb"([A-Za-z])([.,])(?=[ \t-\r]|$)")
+#: A stop after a letter at the end of a word; it starts with the rare character, which is quick to search for.
+_STOP = re.compile(rb"[.,](?<=[A-Za-z].)(?=[ \t-\r]|$)")
 #: Words whose ids a Python worker remembers (about 150 MB).
 CACHED_WORDS = 700_000
 
@@ -96,7 +97,7 @@ class WordEncoder:
             raw = (text or "").encode("utf-8")
             if b"\xcc" not in raw and b"\xcd" not in raw:  # a combining accent could join only the small letter
                 raw = raw.translate(LOWER)
-            words.append(_STOP.sub(rb"\1 \2", raw).split())
+            words.append(_STOP.sub(rb" \g<0>", raw).split())
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         self._learn(list(set().union(*words) - self.known.keys()))
