@@ -6,11 +6,14 @@
         --output OUT --rejects REJ --checkpoint CKPT [--fail-fast]
     python -m quietwire serve --messages IN --block-log B --term-log T \\
         --output OUT --rejects REJ --checkpoint CKPT --every "10 seconds"
+    python -m quietwire serve-kafka --bootstrap HOST:PORT --messages TOPIC --block-log TOPIC \\
+        --term-log TOPIC --output TOPIC --rejects TOPIC --checkpoint CKPT
 
 ``--data`` is a folder with ``message_log.parquet``, ``block_log.parquet``
 and ``term_log.parquet``.  ``run`` writes Parquet; ``moderate`` is the batch
 moderation job with quarantine; ``serve`` runs the moderation stream until
-stopped.
+stopped, ``serve-kafka`` the same on Kafka topics.  Without ``--rejects`` the latter
+stops at the first undecodable record.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from quietwire.plans import (
 )
 from quietwire.streaming import moderation as stream_moderation
 from quietwire.streaming import rule_tables as stream_rules
+from quietwire.streaming import topics
 from quietwire.streaming import traffic as stream_traffic
 
 JOB_MODULES = (moderation, repairs, replay, rule_tables, reports, log_checks, graphs, sketches, insights, masking_checks,
@@ -77,6 +81,11 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--fail-fast", action="store_true")
         if cmd == "serve":
             p.add_argument("--every", default="10 seconds")
+    kafka = sub.add_parser("serve-kafka")
+    for name in ("bootstrap", "messages", "block-log", "term-log", "output", "checkpoint"):
+        kafka.add_argument(f"--{name}", required=True)
+    kafka.add_argument("--rejects")
+    kafka.add_argument("--every", default="10 seconds")
     args = parser.parse_args(argv)
 
     if args.cmd == "list":
@@ -90,6 +99,9 @@ def main(argv: list[str] | None = None) -> int:
         taps = moderation.run_moderation(spark, args.messages, args.block_log, args.term_log, args.output,
                                          args.rejects, on_error="fail" if args.fail_fast else "quarantine")
         print(taps)
+    elif args.cmd == "serve-kafka":
+        topics.serve_kafka(spark, args.bootstrap, args.messages, args.block_log, args.term_log, args.output,
+                           args.checkpoint, args.rejects, args.every).awaitTermination()
     else:
         query = stream_moderation.run_moderation_stream(
             spark, args.messages, args.block_log, args.term_log, args.output, args.checkpoint,

@@ -58,14 +58,22 @@ def moderate(records: DataFrame, rules: Rules, on_error: str = "keep",
     return moderate_decoded(decode_messages(rows, on_error), rules, received, delivered)
 
 
+def partition_column(df: DataFrame) -> list[str]:
+    """``partition`` for records that are numbered within partitions, else nothing."""
+    return [c for c in df.columns if c == "partition"]
+
+
 def moderate_decoded(decoded: DataFrame, rules: Rules, received: Observation | None = None,
                      delivered: Observation | None = None) -> DataFrame:
     """The filter and the masking on already decoded rows (with a ``status`` column)."""
-    ok = ok_messages(decoded).select("seq", "ts", "sender", "receiver", "text")
+    place = partition_column(decoded)
+    ok = ok_messages(decoded).select("seq", "ts", "sender", "receiver", "text", *place)
     if received is not None:
         ok = ok.observe(received, F.count(F.lit(1)).alias("records"))
     kept = drop_blocked(ok, rules.blocks, rules.broadcast_blocks)
-    out = rules.masked(kept).select(*DELIVERED_COLUMNS)
+    if place:
+        kept = kept.withColumn("__id", F.struct("partition", "seq"))
+    out = rules.masked(kept, id_col="__id" if place else "seq").select(*DELIVERED_COLUMNS, *place)
     if delivered is not None:
         out = out.observe(delivered, F.count(F.lit(1)).alias("records"))
     return out

@@ -48,9 +48,10 @@ def _missing_connector(exc: Exception) -> bool:
                                       "DATA_SOURCE_NOT_FOUND"))
 
 
-def read_kafka(spark: SparkSession, bootstrap: str, topic: str, streaming: bool = True) -> DataFrame:
-    """The records of a topic, from the earliest committed offset."""
-    reader = spark.readStream if streaming else spark.read
+def read_kafka(spark: SparkSession, bootstrap: str, topic: str, streaming: bool = True,
+               max_per_batch: int = 5_000_000) -> DataFrame:
+    """The records of a topic, from the earliest committed offset; a stream takes ``max_per_batch`` at a time."""
+    reader = spark.readStream.option("maxOffsetsPerTrigger", max_per_batch) if streaming else spark.read
     try:
         rows = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap)
                 .option("subscribe", topic).options(**READ_OPTIONS).load())

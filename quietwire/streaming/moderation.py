@@ -17,6 +17,7 @@ records received and delivered per batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quietwire.operators.wire import REJECTED, decode_messages, decode_records, fail_on_rejects
-from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate_decoded
+from quietwire.plans.moderation import MODERATE_BATCH_SQL, moderate_decoded, partition_column
 from quietwire.plans.rules import Rules, load_rules
 from quietwire.session import new_work_dir
 from quietwire.sources import CHANGELOG_SCHEMA, MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
@@ -33,13 +34,60 @@ from quietwire.sources.versioned import read_records, use_rocksdb_state, write_r
 
 RULE_FILES_SCHEMA = "block ARRAY<STRING>, term ARRAY<STRING>"
 TAPS_SCHEMA = "batch BIGINT, received BIGINT, delivered BIGINT"
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def wire_records(delivered: DataFrame) -> DataFrame:
-    """Delivered rows in the output log's form: ``seq, ts, key, value`` as bytes."""
+    """Delivered rows in the output log's form: ``seq, ts, key, value`` as bytes, and ``partition`` where there is one."""
     payload = F.to_json(F.struct("text", "receiver"), {"ignoreNullFields": "false"})
     return delivered.select("seq", "ts", F.col("sender").cast("binary").alias("key"),
-                            payload.cast("binary").alias("value"))
+                            payload.cast("binary").alias("value"), *partition_column(delivered))
+
+
+def folder_writer(path: str) -> BatchWriter:
+    """Writes each micro-batch to a folder of its own, replaced when the batch is retried."""
+    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def start_moderation(records: DataFrame, rules_of: Callable[[int], Rules], deliver: BatchWriter,
+                     quarantine: BatchWriter | None, checkpoint: str, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Moderate a stream of records from any source into any sink; returns the running query.
+
+    ``records`` has ``seq, ts, key, value`` and, where a position only counts within
+    its partition, ``partition``.  ``rules_of`` gives the rules of a batch id.
+    ``deliver`` and ``quarantine`` receive rows and the batch id; without
+    ``quarantine`` the first undecodable record stops the query.
+    """
+    spark = records.sparkSession
+    use_rocksdb_state(spark)
+    place = partition_column(records)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rules = rules_of(batch_id)
+        decoded = decode_records(batch)
+        if quarantine is None:
+            decoded = fail_on_rejects(decoded)
+        # Decoded once per batch; the delivered rows and the quarantine both read it.
+        decoded = decoded.persist()
+        try:
+            received, delivered = Observation(f"received_{batch_id}"), Observation(f"delivered_{batch_id}")
+            deliver(wire_records(moderate_decoded(decoded, rules, received, delivered)), batch_id)
+            if quarantine is not None:
+                quarantine(decoded.where(F.col("status").isin(*REJECTED))
+                           .select("seq", "ts", "key", "value", "status", *place), batch_id)
+            write_record(spark, {"batch": batch_id, "received": received.get["records"],
+                                 "delivered": delivered.get["records"]}, TAPS_SCHEMA, f"{checkpoint}/taps/batch={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    writer = (records.dropDuplicates([*place, "seq"]).writeStream.foreachBatch(per_batch)
+              .option("checkpointLocation", f"{checkpoint}/query"))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _rule_files(spark: SparkSession, folder: str, batch_id: int, block_log: str, term_log: str) -> dict:
@@ -76,43 +124,18 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
     """
     if on_error == "quarantine" and rejects is None:
         raise ValueError("quarantine mode needs a rejects folder")
-    use_rocksdb_state(spark)
-    fresh = stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["seq"])
-    files_dir, taps_dir = f"{checkpoint}/rule_files", f"{checkpoint}/taps"
-
     prepared: dict[str, object] = {}
 
-    def current_rules(files: dict) -> Rules:
+    def current_rules(batch_id: int) -> Rules:
+        files = _rule_files(spark, f"{checkpoint}/rule_files", batch_id, block_log, term_log)
         if prepared.get("files") != files:
             prepared["rules"] = load_rules(_read_files(spark, files["block"]), _read_files(spark, files["term"]))
             prepared["files"] = files
         return prepared["rules"]
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rules = current_rules(_rule_files(spark, files_dir, batch_id, block_log, term_log))
-        decoded = decode_records(batch)
-        if on_error == "fail":
-            decoded = fail_on_rejects(decoded)
-        # Decoded once per batch; the delivered rows and the quarantine both read it.
-        decoded = decoded.persist()
-        try:
-            received, delivered = Observation(f"received_{batch_id}"), Observation(f"delivered_{batch_id}")
-            out = moderate_decoded(decoded, rules, received, delivered)
-            wire_records(out).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-            if on_error == "quarantine":
-                (decoded.where(F.col("status").isin(*REJECTED)).select("seq", "ts", "key", "value", "status")
-                 .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
-            write_record(spark, {"batch": batch_id, "received": received.get["records"],
-                                 "delivered": delivered.get["records"]}, TAPS_SCHEMA, f"{taps_dir}/batch={batch_id}")
-        finally:
-            decoded.unpersist()
-
-    writer = fresh.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint}/query")
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_moderation(stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger), current_rules,
+                            folder_writer(output), folder_writer(rejects) if on_error == "quarantine" else None,
+                            checkpoint, available_now, processing_time)
 
 
 def read_output(spark: SparkSession, output: str) -> DataFrame:
