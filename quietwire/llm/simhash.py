@@ -182,7 +182,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int
     """Per row ``id``, ``print`` (a hash of the text), ``fingerprint``, ``component`` and ``component_id``."""
     prints = materialize(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
     values = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(values, max_bits))
+    groups = connected_components(materialize(fingerprint_links(values, max_bits), "fingerprint-links"))
     named = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     named = materialize(named, "fingerprint-groups")
