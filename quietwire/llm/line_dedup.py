@@ -1,25 +1,22 @@
-"""Remove passages of several lines that repeat across documents.
+"""Remove passages of two and more lines that repeat across documents.
 
-A text is cut into chunks of lines at places its content decides: a rolling hash
-over the hashes of the last two lines ends a chunk when it is divisible by a small
-number.  Lines inserted or deleted elsewhere do not move these boundaries, so a
-passage shared by two texts is cut alike in both.
+Every pair of neighbouring lines is compared, so a shared passage is found whole,
+wherever it begins and however short it is: each of its lines belongs to a pair that
+both texts hold.  Blank lines between two lines belong to their pair.
 
-Chunk hashes alone are compared first.  Only chunks whose hash repeats are then
+Hashes of the pairs alone are compared first.  Only pairs whose hash repeats are then
 grouped by their text, byte for byte, and every occurrence but the first is removed.
-Copies of a popular chunk are counted before the shuffle, and no list of its
+Copies of a popular pair are counted before the shuffle, and no list of its
 occurrences is gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietwire.session import materialize
 
-#: One line in so many ends a chunk, on average.
-MEAN_LINES = 4
 #: Up to this many rows of a small side are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -29,62 +26,59 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def with_chunks(docs: DataFrame, text_col: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Add ``__chunks``: the text's chunks in order, null for a null text.
+def _lines(text: str) -> Column:
+    """The lines of a text, each with the blank lines after it; blank lines at the start come first, as one."""
+    return F.split(text, r"\n(?=[^\n]*\S)", -1)
 
-    Each line of a chunk is written with a mark before it, ``B`` for the first and
-    ``C`` for the others, so that chunks can be told apart whatever the lines hold.
-    """
-    hashed = (docs.withColumn("__lines", F.split(text_col, "\n", -1))
-              .withColumn("__hashes", F.transform("__lines", lambda line: F.xxhash64(line))))
-    n = F.size("__lines")
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("__hashes", F.lit(1), n - 1))
-    ends = F.zip_with("__hashes", before, lambda h, b: F.pmod(F.xxhash64(b, h), F.lit(mean_lines)) == 0)
-    marked = hashed.withColumn("__ends", ends).withColumn("__begins", F.concat(
-        F.array(F.lit(True)), F.slice("__ends", F.lit(1), n - 1)))
-    joined = F.array_join(F.zip_with("__begins", "__lines", lambda b, line: F.concat(
-        F.when(b, "B").otherwise("C"), line)), "\n")
-    return (marked.withColumn("__chunks", F.split(joined, "\n(?=B)", -1))
-            .drop("__lines", "__hashes", "__ends", "__begins"))
-
-
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           mean_lines: int = MEAN_LINES) -> DataFrame:
-    """The input rows with repeated multi-line chunks removed from the text.
+
+def _pairs(docs: DataFrame) -> DataFrame:
+    """``id``, ``print``, ``at`` and ``pair`` for all neighbouring lines of column ``text``."""
+    lines = docs.where(F.col("text").isNotNull()).select("id", "print", _lines("text").alias("lines"))
+    n = F.size("lines") - 1
+    pairs = F.zip_with(F.slice("lines", F.lit(1), n), F.slice("lines", F.lit(2), n),
+                       lambda a, b: F.concat(a, F.lit("\n"), F.substring_index(b, "\n", 1)))
+    return lines.select("id", "print", F.posexplode(pairs).alias("at", "pair")).where(F.col("pair").rlike(r"^[^\n]*\S"))
+
+
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows with repeated passages of two and more lines removed from the text.
 
     The first occurrence stays: the one in the smallest id, and there the earliest.
-    ``n_removed``, the number of chunks removed, is added to the columns.
+    ``n_removed``, the number of lines removed, is added to the columns.
 
-    - Chunks of a single line and chunks of blank lines only are never removed.
-    - A null text stays null; a text whose every chunk repeats becomes empty.
+    - A line that repeats without a neighbour is never removed, nor are blank lines alone.
+    - Blank lines after a removed line go with it.
+    - A null text stays null; a text whose every line is removed becomes empty.
     - Rows without an id lose what rows with an id hold, but nothing to each other.
     - Rows that repeat id and text count as one document and keep equal texts.
     - An empty table gives an empty result; a column named ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
     keyed = docs.withColumn("__print", F.xxhash64(text_col))
-    places = (with_chunks(keyed.select(F.col(id_col).alias("id"), F.col("__print").alias("print"),
-                                       F.col(text_col).alias("text")), "text", mean_lines)
-              .select("id", "print", F.posexplode("__chunks").alias("at", "chunk"))
-              .where(F.col("chunk").contains("\nC") & F.col("chunk").rlike(r"(?:^|\n)[BC][^\n]*?\S")))
-    # One row per document and chunk: repeats within a document are kept as a list of places.
-    held = materialize(places.groupBy("id", "print", F.md5("chunk").alias("name")).agg(
-        F.collect_set("at").alias("places")), "chunk-places")
-    repeated = materialize(held.groupBy("name").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("name"),
-                           "repeated-chunks")
-    verified = (places.withColumn("name", F.md5("chunk")).join(_small(repeated), "name", "left_semi")
-                .groupBy("chunk").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-                .select(F.md5("chunk").alias("name"), "first_id"))
+    pairs = _pairs(keyed.select(F.col(id_col).alias("id"), F.col("__print").alias("print"), F.col(text_col).alias("text")))
+    pairs = pairs.withColumn("hash", F.xxhash64("pair"))
+    repeated = materialize(pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"),
+                           "repeated-hashes")
+    held = materialize(pairs.join(_small(repeated), "hash", "left_semi").select(
+        "id", "print", "at", "pair", F.md5("pair").alias("name")), "repeated-pairs")
+    first = materialize(held.groupBy("pair").agg(F.min("id").alias("first_id")).select(
+        F.md5("pair").alias("name"), "first_id"), "first-pairs")
+
+    # Where a pair occurs first, its earliest place in that text stays.
+    found = held.select("id", "print", "at", "name").join(_small(first), "name")
     stays = F.col("id").eqNullSafe(F.col("first_id"))
-    dropped = held.join(verified, "name").select("id", "print", F.when(
-        stays, F.array_except("places", F.array(F.array_min("places")))).otherwise(F.col("places")).alias("places"))
-    dropped = materialize(dropped.where(F.size("places") > 0).groupBy("id", "print").agg(
-        F.flatten(F.collect_list("places")).alias("__places")), "dropped-chunks")
+    earliest = found.where(stays).groupBy("id", "print", "name").agg(
+        F.min("at").alias("least"), F.collect_set("at").alias("places")).select(
+        "id", "print", F.explode(F.array_except("places", F.array("least"))).alias("at"))
+    dropped = materialize(found.where(~stays).select("id", "print", "at").unionByName(earliest)
+                          .groupBy("id", "print").agg(F.collect_set("at").alias("__places")), "dropped-pairs")
     dropped = _small(dropped.select(F.col("id").alias("__id"), F.col("print").alias("__of"), "__places"))
 
-    found = keyed.join(dropped, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), "left")
-    cut = with_chunks(found.withColumn("__cut", F.when(F.col("__places").isNotNull(), F.col(text_col))), "__cut", mean_lines)
-    left = F.array_join(F.filter("__chunks", lambda c, i: ~F.array_contains("__places", i)), "\n")
-    text = F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(F.regexp_replace(left, r"(^|\n)[BC]", "$1"))
+    cut = (keyed.join(dropped, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), "left")
+           .withColumn("__lines", F.when(F.col("__places").isNotNull(), _lines(text_col))))
+    gone = F.array_union("__places", F.transform("__places", lambda i: i + 1))
+    cut = cut.withColumn("__kept", F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), gone))
+    left = F.array_join(F.transform("__kept", lambda i: F.get("__lines", i)), "\n")
+    text = F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(left)
     return cut.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-                      F.coalesce(F.size("__places"), F.lit(0)).alias("n_removed"))
+                      F.when(F.col("__places").isNull(), 0).otherwise(F.size("__lines") - F.size("__kept")).alias("n_removed"))

@@ -98,6 +98,19 @@ def test_repeated_chunks(spark):
     assert len(got[8]["text"]) < len(passage)
 
 
+def test_short_passages_are_removed_whole(spark):
+    texts, wanted = [], []
+    for n in range(2, 9):
+        passage = "\n".join(f"line {i} of the passage of {n}" for i in range(n))
+        texts += [f"start {n}\n{passage}\nend {n}", f"other start {n}\n{passage}\nother end {n}"]
+        wanted += [texts[-2], f"other start {n}\nother end {n}"]
+    texts += ["one\n\ntwo\nlonely", "\nnew\none\n\ntwo", "lonely\nlast", "same\n" * 4 + "x"]
+    wanted += [texts[-4], "\nnew", "lonely\nlast", "same\nx"]
+    got = line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == wanted
+    assert [r["n_removed"] for r in got[:14]] == [k for n in range(2, 9) for k in (0, n)]
+
+
 def test_suffix_array_orders_suffixes():
     rng = np.random.default_rng(1)
     for _ in range(100):
