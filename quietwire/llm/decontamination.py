@@ -1,9 +1,12 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, names (capitalised words inside a sentence)
-and units after a number become typed placeholders, the rest lower-case words.
-Windows of consecutive template words are hashed and joined with the windows of the
-benchmark.  A document that holds most windows of an item is a candidate.
+Texts are read in two ways.  In both, numbers and the units after them become typed
+placeholders.  In the typed reading capitalised words become placeholders as well, as
+each may be a name, also at the start of a sentence; in the plain reading all words are
+lower-case, so that a copy is found however it is capitalised.  Windows of consecutive
+words are hashed and joined with the windows of the benchmark, which also hold the
+variants with one word capitalised otherwise.  A document that holds most windows of an
+item, each in any reading, is a candidate.
 
 For candidates the placeholders are filled in again.  In a copied question each value
 of the item turns into one value of the document, wherever it occurs; where one value
@@ -23,7 +26,8 @@ UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "g", "kg", "mg", "lb", "lbs",
          "cents", "eur", "usd", "percent", "degrees", "kmh", "mph", "watts", "volts", "liters", "litres", "grams")
 #: Up to this many benchmark windows or candidates are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-NUMBER, NAME, UNIT = "\x01number", "\x01name", "\x01unit"
+#: What stands for a placeholder among the hashes of words.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -32,76 +36,99 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """Words of letters and digits; names inside a sentence begin with a mark, digit groups are joined."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;]\x20)(?=\p{Lu}\p{Ll})", "\x02")
+    """Lower-case words of letters and digits; capitalised ones begin with a mark, digit groups are joined."""
+    named = F.regexp_replace(text, r"(?=\p{Lu}\p{M}*\p{Ll})(?<![\p{L}\p{M}\p{N}])", "\x02")
     joined = F.regexp_replace(named, r"(?<=[0-9])[.,](?=[0-9])", "")
-    clean = F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}\x02]+", " ")
+    clean = F.regexp_replace(F.lower(joined), r"[^\p{L}\p{M}\p{N}\x02]+", " ")
     return F.filter(F.split(clean, " "), lambda w: w != "")
 
 
-def _template(words: Column) -> Column:
-    """Typed placeholders for names and numbers, lower case for the other words."""
-    return F.transform(words, lambda w: F.when(w.startswith("\x02"), NAME)
-                       .when(w.between("0", "9￿"), NUMBER).otherwise(F.lower(w)))
+def _with_units(words: Column) -> Column:
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    units = F.array(*[F.xxhash64(F.lit(u)) for u in UNITS])
+    return F.zip_with(words, before, lambda w, b: F.when((b == NUMBER) & F.array_contains(units, w), F.lit(UNIT).cast("long"))
+                      .otherwise(w))
 
 
-def _with_units(template: Column) -> Column:
-    before = F.concat(F.array(F.lit("")), template)
-    units = F.array(*[F.lit(u) for u in UNITS])
-    return F.filter(F.zip_with(template, before, lambda w, b: F.when(
-        (b == NUMBER) & F.array_contains(units, w), UNIT).otherwise(w)), lambda w: w.isNotNull())
+def readings(table: DataFrame, text_col: str) -> DataFrame:
+    """Add ``words`` and their hashes in both readings, ``plain`` and ``typed``: arrays of equal length."""
+    marked = table.where(F.col(text_col).isNotNull()).withColumn("marked", _words(F.col(text_col)))
+    plain = marked.withColumn("words", F.transform("marked", lambda w: F.ltrim(w, F.lit("\x02")))).withColumn(
+        "plain", F.transform("words", lambda w: F.when(w.between("0", "9\uffff"), F.lit(NUMBER).cast("long")).otherwise(F.xxhash64(w))))
+    return (plain.withColumn("plain", _with_units(F.col("plain")))
+            .withColumn("typed", F.zip_with("marked", "plain", lambda w, h: F.when(
+                w.startswith("\x02") & (h != UNIT), F.lit(NAME).cast("long")).otherwise(h)))
+            .drop("marked"))
 
 
-def templates(table: DataFrame, text_col: str) -> DataFrame:
-    """Add ``words`` and ``template``, arrays of equal length."""
-    return (table.withColumn("words", _words(F.col(text_col)))
-            .withColumn("template", _template(F.col("words")))
-            .withColumn("template", _with_units(F.col("template"))))
+def _windows(size: int, *parts: tuple[str, int]) -> Column:
+    """Hashes of all windows of ``size`` words; none for shorter texts.
+
+    ``parts`` are columns and how many words of a window come from each, in order.
+    """
+    count = F.size(parts[0][0]) - size + 1
+
+    def window(i: Column) -> Column:
+        at, pieces = 0, []
+        for name, length in parts:
+            pieces.append(F.slice(name, i + at, F.lit(length)))
+            at += length
+        return F.xxhash64(pieces[0] if len(pieces) == 1 else F.concat(*pieces))
+
+    return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), window))
 
 
-def _windows(size: int) -> Column:
-    """Hashes of all windows of ``template``; none for shorter texts."""
-    count = F.size("template") - size + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                         lambda i: F.xxhash64(F.slice("template", i, F.lit(size)))))
+def _item_windows(items: DataFrame, size: int) -> DataFrame:
+    """Per item and window its place, ``key`` (the typed hash), values, and ``hash`` in each reading and variant."""
+    other = items.withColumn("other", F.zip_with("typed", "plain", lambda t, p: F.when(t == NAME, p).when(
+        t.isin(NUMBER, UNIT), t).otherwise(F.lit(NAME).cast("long"))))
+    variants = [[("typed", size)], [("plain", size)]]
+    variants += [[x for x in (("typed", k), ("other", 1), ("typed", size - k - 1)) if x[1]] for k in range(size)]
+    values = F.zip_with("typed", "words", lambda t, w: F.when(t.isin(NUMBER, NAME, UNIT), w))
+    placed = other.select("item", values.alias("values"), F.posexplode(F.arrays_zip(
+        *[_windows(size, *v).alias(f"v{i}") for i, v in enumerate(variants)])).alias("at", "hashes"))
+    hashes = F.array_distinct(F.array(*[F.col(f"hashes.v{i}") for i in range(len(variants))]))
+    return placed.select("item", "at", F.col("hashes.v0").alias("key"), F.slice("values", F.col("at") + 1, F.lit(size)).alias(
+        "values"), F.explode(hashes).alias("hash"))
 
 
 def _contained(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id_col: str,
                item_text_col: str, min_share: float, window: int) -> DataFrame:
     """Per document (``doc`` and a hash of its text) and item found: ``share`` and ``reworded``."""
-    items = templates(benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")), "text")
-    windows = materialize(items.select("item", F.explode(_windows(window)).alias("hash")).distinct(), "benchmark-windows")
-    sizes = windows.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    items = readings(benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")), "text")
+    ours = materialize(_item_windows(items, window), "benchmark-windows")
+    windows = materialize(ours.select("item", "key", "hash").distinct(), "benchmark-hashes")
+    sizes = windows.groupBy("item").agg(F.count_distinct("key").alias("size"))
 
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    hits = (templates(texts, "text").select("id", "print", F.explode(_windows(window)).alias("hash"))
-            .join(_small(windows), "hash").distinct().groupBy("id", "print", "item").agg(F.count(F.lit(1)).alias("found")))
+    both = F.array_union(_windows(window, ("typed", window)), _windows(window, ("plain", window)))
+    hits = (readings(texts, "text").select("id", "print", F.explode(both).alias("hash"))
+            .join(_small(windows), "hash").select("id", "print", "item", "key").distinct()
+            .groupBy("id", "print", "item").agg(F.count(F.lit(1)).alias("found")))
     candidates = materialize(hits.join(sizes, "item").withColumn("share", F.col("found") / F.col("size"))
                              .where(F.col("share") >= min_share).select("id", "print", "item", "share"), "benchmark-candidates")
 
     # Fill the placeholders of candidates in again and compare them along each alignment.
     chosen = _small(materialize(candidates.select(F.col("id").alias("of"), F.col("print").alias("of_print")).distinct(),
                                 "benchmark-documents"))
-    again = templates(texts.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")),
-                                 "left_semi"), "text")
-
-    def slots(table: DataFrame, *keys: str) -> DataFrame:
-        """Per window its hash, place and values."""
-        values = F.zip_with("template", "words", lambda t, w: F.when(t.startswith("\x01"), F.lower(w)))
-        held = table.withColumn("values", values)
-        return held.select(*keys, "values", F.posexplode(_windows(window)).alias("at", "hash")).select(
-            *keys, "at", "hash", F.slice("values", F.col("at") + 1, F.lit(window)).alias("values"))
-
-    ours = slots(items, "item").select("item", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
-    pairs = (slots(again, "id", "print").join(ours, "hash")
+    again = readings(texts.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")),
+                                "left_semi"), "text")
+    slots = again.select("id", "print", "words", F.posexplode(F.arrays_zip(
+        _windows(window, ("typed", window)).alias("typed"), _windows(window, ("plain", window)).alias("plain"))).alias("at", "hashes"))
+    slots = slots.select("id", "print", "at", F.slice("words", F.col("at") + 1, F.lit(window)).alias("values"),
+                         F.explode(F.array_distinct(F.array("hashes.typed", "hashes.plain"))).alias("hash"))
+    ours = ours.select("item", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
+    pairs = (slots.join(ours, "hash")
              .select("id", "print", "item", (F.col("at") - F.col("item_at")).alias("shift"),
                      F.explode(F.arrays_zip("item_values", "values")).alias("v"))
              .where(F.col("v.item_values").isNotNull())
              .groupBy("id", "print", "item", "shift", F.col("v.item_values").alias("ours"))
              .agg(F.count_distinct("v.values").alias("n"), F.max(F.col("v.values") != F.col("v.item_values")).alias("other")))
-    checked = pairs.groupBy("id", "print", "item").agg(
-        F.avg((F.col("n") == 1).cast("int")).alias("consistent"),
-        F.count_distinct(F.when(F.col("other"), F.col("ours"))).alias("reworded"))
+    # A value that some alignment keeps is not replaced: similar sentences of an item also match each other.
+    values = pairs.groupBy("id", "print", "item", "ours").agg(
+        F.sum((F.col("n") == 1).cast("int")).alias("single"), F.count(F.lit(1)).alias("all"), F.min("other").alias("other"))
+    checked = values.groupBy("id", "print", "item").agg(
+        (F.sum("single") / F.sum("all")).alias("consistent"), F.count_if("other").alias("reworded"))
     both = candidates.withColumnRenamed("id", "doc").join(
         checked, F.col("doc").eqNullSafe(checked["id"]) & (candidates["print"] == checked["print"])
         & (candidates["item"] == checked["item"]), "left")

@@ -95,6 +95,19 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_contamination(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_questions_are_found_with_names_anywhere_and_in_any_case(spark):
+    # Questions made up for the test.
+    apples = "Tom has 5 apples. Mary gives Tom 3 more apples. How many apples does Tom have now?"
+    train = "A train leaves from Rome at 9 and reaches Milan at 12, while a bus leaves from Turin at 8. Which one is faster?"
+    texts = [apples.replace("Tom", "Anna").replace("Mary", "Peter").replace("5", "7").replace("3", "4"), apples.lower(),
+             train.replace(" Rome", "\nRome").replace(" Milan", "\nMilan"), apples.upper(),
+             "Tom has 5 pears. Nobody gives apples to Tom. How many pears does Mary have now?"]
+    items = spark.createDataFrame([(1, apples), (2, train)], "item_id long, text string")
+    got = decontamination.find_contamination(documents(spark, texts), items).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["item_id"], r["share"], r["reworded"]) for r in got] == [
+        (1, 1, 1.0, 4), (2, 1, 1.0, 0), (3, 2, 1.0, 0), (4, 1, 1.0, 0)]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
