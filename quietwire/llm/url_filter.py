@@ -3,14 +3,15 @@
 Listed hosts come first: the longest rule that fits a URL decides.  The rest is
 judged by its words.  An Aho-Corasick automaton finds all vocabulary terms in one
 pass over the URL; a hit counts only between boundaries, so ``sex`` is not found
-in ``essex``.  One strict term rejects a URL, soft terms only when several
-different ones occur.
+in ``essex``.  One strict term rejects a URL wherever it stands, soft terms only when
+several different ones occur in host and path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -43,15 +44,17 @@ def _automaton(strict: Iterable[str], soft: Iterable[str]) -> ahocorasick.Automa
     return words
 
 
-def _rejected(url: str, words: ahocorasick.Automaton, min_soft: int) -> bool:
-    soft = set()
+def _rejected(place: str, query: str, words: ahocorasick.Automaton, min_soft: int) -> bool:
+    """Whether the terms in ``place`` (host and path) or the strict ones in ``query`` (what follows) reject a URL."""
+    url, soft = place + query, set()
     for end, (term, is_strict) in words.iter(url):
         start = end - len(term) + 1
         if (start and url[start - 1].isalnum()) or url[end + 1:end + 2].isalnum():
             continue
         if is_strict:
             return True
-        soft.add(term)
+        if end < len(place):
+            soft.add(term)
     return len(soft) >= min_soft
 
 
@@ -73,7 +76,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
 
     ``rule`` is the host and path of the rule that decided, null when the
     vocabulary did.  Vocabulary terms are lower-case and are looked for in the
-    lower-cased host and path, not in the query string or fragment.
+    lower-cased URL: strict ones everywhere, soft ones in host and path only, as
+    parameters are often named ``click`` or ``track``.  Percent escapes after the path
+    are decoded first.
 
     A URL that is null or lacks ``://`` has an empty host and path, fits no rule
     and is allowed.  Repeated rows are judged alike; other columns are not read.
@@ -89,9 +94,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
             found = [_matching_rule(h, p, by_host) for h, p in zip(batch["host"], batch["path"], strict=True)]
             batch["rule"] = [r.host + r.path if r else None for r in found]
             batch["verdict"] = [
-                r.action if r else "block" if _rejected((h + p).lower(), words, min_soft) else "allow"
-                for r, h, p in zip(found, batch["host"], batch["path"], strict=True)]
-            yield batch
+                r.action if r else "block" if _rejected((h + p).lower(), unquote(q).lower(), words, min_soft) else "allow"
+                for r, h, p, q in zip(found, batch["host"], batch["path"], batch["query"], strict=True)]
+            yield batch.drop(columns="query")
 
     # What follows the first "://"; null when there is none.
     rest = F.when(F.instr(url_col, "://") > 0, F.expr(f"substring(`{url_col}`, instr(`{url_col}`, '://') + 3)"))
@@ -99,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
     parts = pages.select(F.col(id_col).alias("id"), rest.alias("rest")).select(
         "id",
         F.coalesce(F.translate(F.regexp_extract("rest", r"^[^/?#]*", 0), upper, upper.lower()), F.lit("")).alias("host"),
-        F.coalesce(F.regexp_extract("rest", r"^[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"))
+        F.coalesce(F.regexp_extract("rest", r"^[^/?#]*([^?#]*)", 1), F.lit("")).alias("path"),
+        F.coalesce(F.regexp_extract("rest", r"(?s)^[^?#]*(.*)", 1), F.lit("")).alias("query"))
     kind = pages.schema[id_col].dataType.simpleString()
     return (parts.mapInPandas(judge, f"id {kind}, host string, path string, rule string, verdict string")
             .withColumnRenamed("id", id_col))

@@ -75,6 +75,10 @@ def test_urls(spark):
              ("https://x.org/cheap", "x.org", "/cheap", None, "allow"),
              ("https://x.org/cheap-cheap", "x.org", "/cheap-cheap", None, "allow"),
              ("https://x.org/cheap/loans", "x.org", "/cheap/loans", None, "block"),
+             ("https://x.org/search?q=casino", "x.org", "/search", None, "block"),
+             ("https://x.org/search?q=Online%20Casino", "x.org", "/search", None, "block"),
+             ("https://x.org/a#casino", "x.org", "/a", None, "block"),
+             ("https://x.org/cheap?click=1&track=2&ad=3", "x.org", "/cheap", None, "allow"),
              (None, "", "", None, "allow"), ("casino.org", "", "", None, "allow"), ("", "", "", None, "allow")]
     pages = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(cases)], "page_id long, url string, host string")
     got = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
