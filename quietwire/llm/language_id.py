@@ -7,8 +7,9 @@ most weights at exactly zero.  A temperature fitted on other labelled texts then
 turns its scores into calibrated probabilities.
 
 Document frequencies come from every training text.  The weights are learned from
-a sample of at most about ``train_docs`` texts, spread over shards that train side
-by side and are averaged; the temperature from at most about ``calibration_docs``.
+a sample of about ``train_docs`` distinct texts, spread over shards that train side by
+side and are averaged; the temperature from about ``calibration_docs``.  Rare languages
+add up to about ``LEAST_DOCS`` texts each to either, so that every language is learned.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 SHARDS = 8
+#: About so many texts of a language are drawn at least, if it has them.
+LEAST_DOCS = 100
 #: Characters that are hashed at a time, so that a very long text needs no more memory than a short one.
 BLOCK = 1 << 20
 TEMPERATURES = np.exp(np.linspace(np.log(0.02), np.log(5.0), 60))
@@ -103,6 +106,21 @@ def _ftrl(texts: list[str], labels: np.ndarray, idf: np.ndarray, classes: int, e
     return weights(slice(None))
 
 
+def draw_texts(labelled: DataFrame, sizes: dict[str, int], train_docs: int, calibration_docs: int) -> DataFrame:
+    """Distinct texts to learn from: ``text``, ``lang``, ``draw`` and ``calibrates``; ``sizes`` are distinct texts a language."""
+    spread, total = 1 << 30, sum(sizes.values())
+    bounds = []
+    for lang, n in sizes.items():
+        first = min(0.7, max(train_docs / total, LEAST_DOCS / n)) if n > 10 else 1.0
+        second = first + min(0.3, max(calibration_docs / total, LEAST_DOCS / n))
+        bounds.append((lang, int(first * spread), int(second * spread)))
+    shares = labelled.sparkSession.createDataFrame(bounds, "lang string, first long, second long")
+    # A text's own hash decides whether it is drawn, for what, and in which shard.
+    return (labelled.withColumn("draw", F.pmod(F.xxhash64("text", "lang"), F.lit(spread)))
+            .join(F.broadcast(shares), "lang").where(F.col("draw") < F.col("second"))
+            .select("text", "lang", "draw", (F.col("draw") >= F.col("first")).alias("calibrates")).distinct())
+
+
 def train(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str = "lang",
           train_docs: int = 8_000, calibration_docs: int = 4_000, epochs: int = 2,
           alpha: float = 2.0, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> LanguageModel:
@@ -110,17 +128,14 @@ def train(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str
     labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     frequency, total = _document_frequencies(labelled)
-    languages = tuple(sorted(r["lang"] for r in labelled.select("lang").distinct().collect()))
+    sizes = {r["lang"]: max(1, r["n"]) for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    languages = tuple(sorted(sizes))
     idf = np.log((1 + total) / (1 + frequency)) + 1.0
     if not languages:
         return LanguageModel((), idf, np.zeros((BUCKETS + 1, 0)), 1.0)
 
-    # A text's own hash decides whether it is drawn, for what, and in which shard.
-    spread = 1 << 30
-    draw = F.pmod(F.xxhash64("text", "lang"), F.lit(spread))
-    first = int(min(0.7, train_docs / total) * spread)
-    second = first + int(min(0.3, calibration_docs / total) * spread)
-    drawn = labelled.withColumn("draw", draw).where(F.col("draw") < second)
+    drawn = draw_texts(labelled, sizes, train_docs, calibration_docs)
 
     def learn(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["draw", "text"])
@@ -128,7 +143,7 @@ def train(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str
                   epochs, alpha, beta, l1, l2)
         return pd.DataFrame({"weights": [w.tobytes()], "docs": [len(shard)]})
 
-    shards = (drawn.where(F.col("draw") < first).groupBy(F.pmod("draw", F.lit(SHARDS)).alias("shard"))
+    shards = (drawn.where(~F.col("calibrates")).groupBy(F.pmod("draw", F.lit(SHARDS)).alias("shard"))
               .applyInPandas(learn, "weights binary, docs long").collect())
     weights = sum(np.frombuffer(s["weights"]) * s["docs"] for s in shards) / max(1, sum(s["docs"] for s in shards))
     weights = np.reshape(weights, (BUCKETS + 1, len(languages))) if shards else np.zeros((BUCKETS + 1, len(languages)))
@@ -141,7 +156,7 @@ def train(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str
                 p = _softmax(scores / t)[np.arange(len(right)), right]
                 yield pd.DataFrame({"i": [i], "loss": [float(-np.log(np.maximum(p, 1e-12)).sum())]})
 
-    tried = (drawn.where(F.col("draw") >= first).mapInPandas(losses, "i int, loss double")
+    tried = (drawn.where("calibrates").mapInPandas(losses, "i int, loss double")
              .groupBy("i").agg(F.sum("loss").alias("loss")).collect())
     best = min(tried, key=lambda r: (r["loss"], r["i"]))["i"] if tried else int(np.abs(TEMPERATURES - 1).argmin())
     return LanguageModel(languages, idf, weights, float(TEMPERATURES[best]))

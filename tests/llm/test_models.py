@@ -33,6 +33,15 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language_id.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_are_drawn_once_and_rare_languages_always(spark):
+    rows = [(f"text {i}", "en") for i in range(3000)] + [("copy", "de")] * 2000 + [(f"texte {i}", "fr") for i in range(5)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    drawn = language_id.draw_texts(docs, {"en": 3000, "de": 1, "fr": 5}, 300, 100).where(~F.col("calibrates"))
+    got = collections.Counter(r["lang"] for r in drawn.collect())
+    assert (got["de"], got["fr"]) == (1, 5) and 200 < got["en"] < 400
+    assert language_id.train(docs, F.lit(True), train_docs=20, calibration_docs=20).weights[:, 2].any()
+
+
 def test_language_model_scores(spark):
     texts = odd_texts() * 2
     got = {r["doc_id"]: r for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") % 3 != 1).collect()}
