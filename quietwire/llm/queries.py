@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietwire.llm import (decontamination, exact_dedup, language_id, language_model, line_dedup, packing, personal_data,
-                           simhash, substring_dedup, url_filter)
+                           simhash, substring_dedup, superminhash, url_filter)
 
 #: Host rules of the crawl; everything else is judged by its words.
 CRAWL_RULES = (
@@ -104,3 +104,9 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document remains without 50-byte strings of earlier documents."""
     return substring_dedup.remove_repeated_strings(_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles, and which one of each stays."""
+    return superminhash.near_duplicates(_documents(spark, data_dir), percent=85).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
