@@ -29,10 +29,12 @@ from math import ceil, log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quietwire.llm.hash_filter import build_filter, may_contain
 from quietwire.operators.graph import connected_components
 from quietwire.session import materialize
 
@@ -40,8 +42,9 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Chance to miss a pair whose similarity equals the threshold.
 MISS = 1e-7
 MAX_PLACES = 160
-#: Shingles that are signed at a time, and the most that one side of a tile aims to hold.
-CHUNK = 200_000
+#: Texts that are signed at a time.
+SLICE = 512
+#: Shingles that one side of a tile aims to hold.
 TILE = 400_000
 
 
@@ -54,9 +57,9 @@ def bands_for(similarity: float) -> tuple[int, int]:
     raise ValueError(f"no banding within {MAX_PLACES} places finds a similarity of {similarity}")
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's word shingles; a text of fewer words is one shingle."""
-    found = (text or "").encode("utf-8").translate(LOWER).split()
+def shingles(text: bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of a UTF-8 text's word shingles; a text of fewer words is one shingle."""
+    found = (text or b"").translate(LOWER).split()
     if not found:
         return np.empty(0, dtype=np.uint64)
     joined = b" ".join(found)
@@ -111,38 +114,48 @@ def _band_keys(signed: np.ndarray, bands: int, size: int) -> np.ndarray:
     return key.astype(np.int64)
 
 
+def _name(found: np.ndarray) -> bytes | None:
+    """The name of a set of shingles."""
+    return blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, print, text``: the text in UTF-8, and a hash of the row's id and text."""
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("print"),
+                       F.col(text_col).cast("binary").alias("text"))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
     """``id, print, n_shingles, members, bands`` per row.
 
     ``members`` names the set of shingles (null for a text without words), ``print`` is a
-    hash of the text itself.
+    hash of the row's id and text.
     """
     bands, size = bands_for(similarity)
 
-    def signed(sets: list[np.ndarray]) -> list:
-        if not sum(map(len, sets)):
-            return [None] * len(sets)
-        text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        keys = _band_keys(signatures(np.concatenate(sets), text, len(sets), bands * size), bands, size)
-        return [k if len(s) else None for k, s in zip(keys, sets, strict=True)]
-
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, waiting, held, sizes, names = [], [], 0, [], []
-            for text in batch["text"]:
-                found = shingles(text, words)
-                sizes.append(len(found))
-                names.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                waiting.append(found)
-                held += len(found)
-                if held > CHUNK:
-                    keys += signed(waiting)
-                    waiting, held = [], 0
-            keys += signed(waiting)
-            yield pd.DataFrame({"id": batch["id"], "print": batch["print"], "n_shingles": sizes, "members": names, "bands": keys})
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            sets = [shingles(t, words) for t in part["text"].to_pylist()]
+            keys = [None] * len(sets)
+            filled = [i for i, s in enumerate(sets) if len(s)]
+            if filled:
+                text = np.repeat(np.arange(len(filled)), [len(sets[i]) for i in filled])
+                signed = signatures(np.concatenate([sets[i] for i in filled]), text, len(filled), bands * size)
+                for i, k in zip(filled, _band_keys(signed, bands, size), strict=True):
+                    keys[i] = k
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], part["print"], pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_name(s) for s in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "print", "n_shingles", "members", "bands"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text")).mapInPandas(
+    return _texts(docs, id_col, text_col).mapInArrow(
         compute, f"id {kind}, print long, n_shingles long, members binary, bands array<long>")
 
 
@@ -179,15 +192,22 @@ def group_links(links: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``members, shingles`` of the wanted sets, read from one text each."""
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"members": batch["members"],
-                                "shingles": [shingles(t, words).view(np.int64) for t in batch["text"]]})
+    """``members, shingles`` of the wanted sets, each read from one text.
+
+    A filter of bounded size picks the texts, so the rest of the corpus is not moved.
+    """
+    chosen = docs.sparkSession.sparkContext.broadcast(build_filter(wanted.select(F.col("print").alias("hash"))))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            hits = may_contain(chosen.value, part["print"].to_numpy())
+            sets = [shingles(t, words) for t in part["text"].filter(pa.array(hits)).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_name(s) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["members", "shingles"])
 
-    texts = docs.select(F.col(id_col).alias("own"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    one = texts.join(wanted, "print").where(F.col("own").eqNullSafe(F.col("id"))).select("members", "text")
-    return one.mapInPandas(compute, "members binary, shingles array<long>").dropDuplicates(["members"])
+    return (_texts(docs, id_col, text_col).select("print", "text")
+            .mapInArrow(compute, "members binary, shingles array<long>").dropDuplicates(["members"]))
 
 
 def _compare(percent: int):
@@ -253,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     held = classes.select(F.explode("bands").alias("bucket"), "members", "n_shingles")
     centres = held.groupBy("bucket").agg(F.min("members").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = materialize(held.join(centres.drop("size"), "bucket"), "buckets")
-    wanted = materialize(classes.join(buckets.select("members").distinct(), "members").select("members", "id", "print"), "candidates")
+    wanted = materialize(classes.join(buckets.select("members").distinct(), "members").select("print"), "candidates")
     sets = materialize(_shingle_sets(docs, wanted, id_col, text_col, words), "shingle-sets")
 
     pairs = buckets.where("members != centre").select("members", "centre").distinct()
