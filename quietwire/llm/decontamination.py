@@ -8,6 +8,10 @@ words are hashed and joined with the windows of the benchmark, which also hold t
 variants with one word capitalised otherwise.  A document that holds most windows of an
 item, each in any reading, is a candidate.
 
+A window must keep ``LITERALS`` words in a reading to count there: a title in capitals or
+a row of numbers would otherwise match any other.  Windows of numbers only are compared
+as they are.
+
 For candidates the placeholders are filled in again.  In a copied question each value
 of the item turns into one value of the document, wherever it occurs; where one value
 turns into several, the windows matched by chance.
@@ -15,12 +19,15 @@ turns into several, the windows matched by chance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietwire.session import materialize
 
 WINDOW = 5
+LITERALS = 2
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "g", "kg", "mg", "lb", "lbs", "oz", "l", "ml", "s", "min", "h", "hours",
          "minutes", "seconds", "days", "weeks", "years", "meters", "metres", "miles", "feet", "inches", "dollars", "euros",
          "cents", "eur", "usd", "percent", "degrees", "kmh", "mph", "watts", "volts", "liters", "litres", "grams")
@@ -51,18 +58,18 @@ def _with_units(words: Column) -> Column:
 
 
 def readings(table: DataFrame, text_col: str) -> DataFrame:
-    """Add ``words`` and their hashes in both readings, ``plain`` and ``typed``: arrays of equal length."""
+    """Add ``words``, their hashes ``exact``, and those of both readings, ``plain`` and ``typed``: arrays of equal length."""
     marked = table.where(F.col(text_col).isNotNull()).withColumn("marked", _words(F.col(text_col)))
     plain = marked.withColumn("words", F.transform("marked", lambda w: F.ltrim(w, F.lit("\x02")))).withColumn(
         "plain", F.transform("words", lambda w: F.when(w.between("0", "9\uffff"), F.lit(NUMBER).cast("long")).otherwise(F.xxhash64(w))))
     return (plain.withColumn("plain", _with_units(F.col("plain")))
             .withColumn("typed", F.zip_with("marked", "plain", lambda w, h: F.when(
                 w.startswith("\x02") & (h != UNIT), F.lit(NAME).cast("long")).otherwise(h)))
-            .drop("marked"))
+            .withColumn("exact", F.transform("words", lambda w: F.xxhash64(w))).drop("marked"))
 
 
-def _windows(size: int, *parts: tuple[str, int]) -> Column:
-    """Hashes of all windows of ``size`` words; none for shorter texts.
+def _windows(size: int, *parts: tuple[str, int], of: Callable[[Column], Column] = F.xxhash64) -> Column:
+    """Hashes (or another function) of all windows of ``size`` words; none for shorter texts.
 
     ``parts`` are columns and how many words of a window come from each, in order.
     """
@@ -73,23 +80,34 @@ def _windows(size: int, *parts: tuple[str, int]) -> Column:
         for name, length in parts:
             pieces.append(F.slice(name, i + at, F.lit(length)))
             at += length
-        return F.xxhash64(pieces[0] if len(pieces) == 1 else F.concat(*pieces))
+        return of(pieces[0] if len(pieces) == 1 else F.concat(*pieces))
 
     return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), window))
 
 
+def _telling(window: Column) -> Column:
+    """Whether a window keeps enough words."""
+    return F.size(F.filter(window, lambda w: ~w.isin(NUMBER, NAME, UNIT))) >= LITERALS
+
+
 def _item_windows(items: DataFrame, size: int) -> DataFrame:
-    """Per item and window its place, ``key`` (the typed hash), values, and ``hash`` in each reading and variant."""
+    """Per item and window its place, ``key`` (the exact hash), values, and ``hash`` in each reading and variant.
+
+    ``bare`` marks windows that keep too few words in any reading and only have their exact hash.
+    """
     other = items.withColumn("other", F.zip_with("typed", "plain", lambda t, p: F.when(t == NAME, p).when(
         t.isin(NUMBER, UNIT), t).otherwise(F.lit(NAME).cast("long"))))
     variants = [[("typed", size)], [("plain", size)]]
     variants += [[x for x in (("typed", k), ("other", 1), ("typed", size - k - 1)) if x[1]] for k in range(size)]
     values = F.zip_with("typed", "words", lambda t, w: F.when(t.isin(NUMBER, NAME, UNIT), w))
     placed = other.select("item", values.alias("values"), F.posexplode(F.arrays_zip(
-        *[_windows(size, *v).alias(f"v{i}") for i, v in enumerate(variants)])).alias("at", "hashes"))
-    hashes = F.array_distinct(F.array(*[F.col(f"hashes.v{i}") for i in range(len(variants))]))
-    return placed.select("item", "at", F.col("hashes.v0").alias("key"), F.slice("values", F.col("at") + 1, F.lit(size)).alias(
-        "values"), F.explode(hashes).alias("hash"))
+        _windows(size, ("exact", size)).alias("key"), _windows(size, ("plain", size), of=_telling).alias("telling"),
+        *[_windows(size, *v, of=lambda w: F.when(_telling(w), F.xxhash64(w))).alias(f"v{i}")
+          for i, v in enumerate(variants)])).alias("at", "w"))
+    bare = ~F.col("w.telling")
+    hashes = F.array_compact(F.array_distinct(F.array(F.when(bare, F.col("w.key")), *[F.col(f"w.v{i}") for i in range(len(variants))])))
+    return placed.select("item", "at", F.col("w.key").alias("key"), bare.alias("bare"), F.slice(
+        "values", F.col("at") + 1, F.lit(size)).alias("values"), F.explode(hashes).alias("hash"))
 
 
 def _contained(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id_col: str,
@@ -101,8 +119,11 @@ def _contained(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str
     sizes = windows.groupBy("item").agg(F.count_distinct("key").alias("size"))
 
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    both = F.array_union(_windows(window, ("typed", window)), _windows(window, ("plain", window)))
-    hits = (readings(texts, "text").select("id", "print", F.explode(both).alias("hash"))
+    kinds = ["typed", "plain"] + (["exact"] if ours.where("bare").limit(1).count() else [])
+    every = _windows(window, (kinds[0], window))
+    for kind in kinds[1:]:
+        every = F.array_union(every, _windows(window, (kind, window)))
+    hits = (readings(texts, "text").select("id", "print", F.explode(every).alias("hash"))
             .join(_small(windows), "hash").select("id", "print", "item", "key").distinct()
             .groupBy("id", "print", "item").agg(F.count(F.lit(1)).alias("found")))
     candidates = materialize(hits.join(sizes, "item").withColumn("share", F.col("found") / F.col("size"))
@@ -114,9 +135,9 @@ def _contained(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str
     again = readings(texts.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")),
                                 "left_semi"), "text")
     slots = again.select("id", "print", "words", F.posexplode(F.arrays_zip(
-        _windows(window, ("typed", window)).alias("typed"), _windows(window, ("plain", window)).alias("plain"))).alias("at", "hashes"))
+        *[_windows(window, (kind, window)).alias(kind) for kind in kinds])).alias("at", "hashes"))
     slots = slots.select("id", "print", "at", F.slice("words", F.col("at") + 1, F.lit(window)).alias("values"),
-                         F.explode(F.array_distinct(F.array("hashes.typed", "hashes.plain"))).alias("hash"))
+                         F.explode(F.array_distinct(F.array(*[f"hashes.{kind}" for kind in kinds]))).alias("hash"))
     ours = ours.select("item", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
     pairs = (slots.join(ours, "hash")
              .select("id", "print", "item", (F.col("at") - F.col("item_at")).alias("shift"),

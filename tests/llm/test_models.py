@@ -121,6 +121,16 @@ def test_questions_are_found_with_names_anywhere_and_in_any_case(spark):
         (1, 1, 1.0, 4), (2, 1, 1.0, 0), (3, 2, 1.0, 0), (4, 1, 1.0, 0)]
 
 
+def test_titles_and_numbers_match_only_copies(spark):
+    # Items and texts made up for the test.
+    items = spark.createDataFrame([(1, "Who Wrote The Great Gatsby?"), (2, "3, 5, 7, 9, 11, 13"), (3, "A B C D E F")],
+                                  "item_id long, text string")
+    texts = ["We went past New York City Town Hall and had lunch.", "Contact Us About Our Company Terms Of Use", "1, 2, 4, 8, 16, 32, 64",
+             "It asked: who wrote the Great Gatsby? Nobody knew.", "WHO WROTE THE GREAT GATSBY", "so 3, 5, 7, 9, 11, 13 follow"]
+    got = decontamination.find_contamination(documents(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(4, 1), (5, 1), (6, 2)}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
