@@ -19,11 +19,13 @@ without ``*`` that is absent from the original text can never match later.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from quietwire.functions import (
     ascii_lower,
@@ -34,12 +36,13 @@ from quietwire.functions import (
     utf16_length,
 )
 from quietwire.functions.text import ASCII_LOWER, ASCII_UPPER
+from quietwire.operators.ordered import is_on
 from quietwire.session import materialize
 
 ACTIVE_FLAG = "yes"
-# Upper bound on the active term list that is inlined into the plan; the
-# service's vocabulary of forbidden terms stays at a few hundred.
-DEFAULT_MAX_TERMS = 20_000
+# Upper bound on the active term list that is inlined into the plan, where every
+# text is searched once per term.  Longer lists are matched in one pass.
+DEFAULT_MAX_TERMS = 1_000
 DEFAULT_MAX_TERM_BYTES = 16 * 1024 * 1024
 
 _FOLD = str.maketrans(ASCII_UPPER, ASCII_LOWER)
@@ -54,29 +57,16 @@ def utf16_units(term: str) -> int:
     return len(term.encode("utf-16-le")) // 2
 
 
-def active_terms(snapshot: DataFrame) -> DataFrame:
-    """``term, position, mask_length`` of each term whose flag is exactly ``yes``.
-
-    ``position`` is the 1-based rank in masking order.  The list is a rule
-    table bounded by the term vocabulary, so ranking it in one partition is
-    cheap and deliberate.
-    """
-    act = snapshot.where(F.col("value") == ACTIVE_FLAG).select(F.col("key").alias("term"))
-    w = Window.orderBy("term")
-    return act.select("term", F.row_number().over(w).cast("int").alias("position"),
-                      utf16_length(F.col("term")).alias("mask_length"))
-
-
 class TermListTooLarge(ValueError):
     """The term list exceeds what may be inlined into a plan."""
 
 
 def ranked_terms(snapshot: DataFrame, partitions: int | None = None) -> DataFrame:
-    """:func:`active_terms` for term tables of any size, ranked without a single-task sort.
+    """``term, position, mask_length`` of each term whose flag is exactly ``yes``.
 
-    Terms are range-partitioned in masking order and numbered inside each
-    partition; a table with one row per partition supplies each partition's
-    offset.
+    ``position`` is the 1-based rank in masking order.  Terms are range-partitioned in
+    that order and numbered inside each partition; a table with one row per partition
+    supplies each partition's offset.
     """
     spark = snapshot.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -123,7 +113,7 @@ def prepare(terms: Sequence[str]) -> list[PreparedTerm]:
     """Pattern and mask for each non-empty term, in masking order.
 
     ``position`` is the term's 1-based rank among all terms, the empty one
-    included, as listed by :func:`active_terms`.
+    included, as listed by :func:`ranked_terms`.
     """
     return [PreparedTerm(t, t.translate(_FOLD), java_literal_pattern(t), "*" * utf16_units(t), "*" in t, i + 1)
             for i, t in enumerate(byte_order(terms)) if t != ""]
@@ -136,6 +126,16 @@ def term_array(prepared: Sequence[PreparedTerm]) -> Column:
                        "array<struct<t: string, f: string, p: string, m: string, s: boolean, i: int>>")
 
 
+def mask_in_force(text: Column, seq: Column, switches: dict[str, list[int]]) -> Column:
+    """M(text) with the terms in force just before ``seq``, for terms whose flag switched at the given seqs."""
+    prepared = prepare(list(switches))
+    if not prepared:
+        return text
+    rows = [{"f": p.folded, "p": p.pattern, "m": p.mask, "s": p.has_star, "w": switches[p.term]} for p in prepared]
+    terms = F.from_json(F.lit(json.dumps(rows)), "array<struct<f: string, p: string, m: string, s: boolean, w: array<bigint>>>")
+    return _fold(text, F.filter(candidates(text, terms), lambda t: is_on(t["w"], seq)))
+
+
 def candidates(text: Column, terms: Column) -> Column:
     """The terms that can change ``text``: present in it (ASCII-folded) or containing ``*``.
 
@@ -216,62 +216,115 @@ def term_steps_with(text: Column, ranked: Column) -> Column:
 # ------------------------------------------------ term tables too large to inline
 
 DEFAULT_GRAM = 4
+#: Characters of all terms that one automaton may hold: about 100 MB in each Python worker.
+MAX_AUTOMATON_CHARS = 2_000_000
+
+
+def _pieces(folded: Column) -> Column:
+    return F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
 
 
 def _longest_piece(folded: Column) -> Column:
     """The longest run of non-asterisk characters of a folded term ('' if none)."""
-    pieces = F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
-    return F.aggregate(pieces, F.lit(""), lambda best, p: F.when(F.length(p) > F.length(best), p).otherwise(best))
+    return F.aggregate(_pieces(folded), F.lit(""), lambda best, p: F.when(F.length(p) > F.length(best), p).otherwise(best))
 
 
-def _pieces(folded: Column) -> Column:
-    return F.filter(F.split(folded, r"\*"), lambda p: p != F.lit(""))
+def _folded_terms(terms: DataFrame) -> DataFrame:
+    return (terms.select(F.col("term")).where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+            .withColumn("folded", ascii_lower(F.col("term"))))
+
+
+def one_pass_finder(terms: DataFrame, max_chars: int = MAX_AUTOMATON_CHARS) -> Callable[[Column], Column] | None:
+    """A function from a text column to the terms each text may hold, or None for a longer term table.
+
+    All terms form one Aho-Corasick automaton, which is broadcast and reads every text
+    once, whatever the number of terms.  A term is found by its longest piece between
+    asterisks; its other pieces are then looked up.  Terms of asterisks only have no piece
+    and are not found.
+    """
+    from ahocorasick import Automaton
+
+    table = _folded_terms(terms)
+    if (table.agg(F.sum(F.length("term"))).first()[0] or 0) > max_chars:
+        return None
+    words: dict[str, list] = {}
+    for row in table.collect():
+        pieces = [p for p in row["folded"].split("*") if p]
+        if pieces:
+            longest = max(pieces, key=len)
+            words.setdefault(longest, []).append((row["term"], [p for p in pieces if p != longest]))
+    automaton = Automaton()
+    for word, held in words.items():
+        automaton.add_word(word, held)
+    automaton.make_automaton()
+    shared = terms.sparkSession.sparkContext.broadcast(automaton if words else None)
+
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        found = shared.value
+        for texts in batches:
+            yield pd.Series([
+                list({term for _, held in found.iter(text) for term, rest in held if all(p in text for p in rest)})
+                if text and found else [] for text in texts], index=texts.index, dtype=object)
+
+    # Marked so that the optimizer calls it once per row.
+    udf = F.pandas_udf(search, ArrayType(StringType())).asNondeterministic()
+    return lambda text: udf(ascii_lower(text))
+
+
+def _asterisks(terms: DataFrame) -> list[str]:
+    """The terms that consist of asterisks only: one per length, so always a short list."""
+    return byte_order([r["term"] for r in terms.select("term").where(F.col("term").rlike(r"^\*+$")).distinct().collect()])
 
 
 def term_candidates(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
-                    gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> tuple[DataFrame, list[str]]:
+                    gram: int = DEFAULT_GRAM, max_chars: int = MAX_AUTOMATON_CHARS) -> tuple[DataFrame, list[str]]:
     """Candidate terms per message for a term table of any size.
 
-    Returns ``(pairs, short)``: ``pairs`` holds ``id_col, term`` for every
-    term whose longest asterisk-free piece has at least ``gram`` characters
-    and whose pieces all occur in the message's folded text; ``short`` is
-    the inline list of the remaining (short) terms, which are few by
-    construction and are checked per row as usual.
-
-    Long terms are found through a join: every distinct ``gram``-character
-    window of a message's folded text is matched against the first ``gram``
-    characters of each term's longest piece, and each match is confirmed by
-    checking all pieces (masking only adds asterisks, so a term whose pieces
-    are absent from the original text can never match).
+    Returns ``(pairs, stars)``: ``pairs`` holds ``id_col, term`` for every term whose
+    pieces between asterisks all occur in the message's folded text; ``stars`` lists the
+    terms of asterisks only, which may match what other terms have masked.  Masking only
+    adds asterisks, so no other term can match.
+
+    Up to ``max_chars`` characters of terms are found by :func:`one_pass_finder`.  Beyond
+    that a join finds them: the first ``gram`` characters of each term's longest piece
+    (all of a shorter one) are matched against the windows of that length in every text,
+    and each match is confirmed on all pieces.
     """
-    t = (terms.select(F.col("term")).where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
-         .withColumn("folded", ascii_lower(F.col("term")))
-         .withColumn("piece", _longest_piece(F.col("folded"))))
-    short = collect_terms(t.where(F.length("piece") < gram).select("term"), max_terms=max_inline)
-    long_terms = (t.where(F.length("piece") >= gram)
-                  .select("term", "folded", F.substring("piece", 1, gram).alias("sig")))
+    stars = _asterisks(terms)
+    finder = one_pass_finder(terms, max_chars)
+    if finder is not None:
+        return messages.select(id_col, F.explode(finder(F.col(text_col))).alias("term")), stars
+    t = materialize(_folded_terms(terms).withColumn("piece", _longest_piece(F.col("folded"))).where("piece != ''")
+                    .select("term", "folded", F.substring("piece", 1, gram).alias("sig")))
     texts = messages.select(id_col, ascii_lower(F.col(text_col)).alias("__folded"))
-    windows = F.transform(F.sequence(F.lit(1), F.greatest(F.length("__folded") - gram + 1, F.lit(1))),
-                          lambda i: F.substring(F.col("__folded"), i, gram))
-    grams = (texts.where(F.length("__folded") >= gram)
-             .select(id_col, F.explode(F.array_distinct(windows)).alias("sig")))
-    pairs = (grams.join(long_terms, on="sig").select(id_col, "term", "folded")
+    sizes = [r[0] for r in t.select(F.length("sig")).distinct().collect()]
+
+    def windows(n: int) -> Column:
+        starts = F.when(F.length("__folded") >= n, F.sequence(F.lit(1), F.length("__folded") - n + 1))
+        return F.coalesce(F.transform(starts, lambda i: F.substring(F.col("__folded"), i, n)), F.array().cast("array<string>"))
+
+    grams = texts.select(id_col, F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *map(windows, sizes)))).alias("sig"))
+    pairs = (grams.join(t, on="sig").select(id_col, "term", "folded")
              .join(texts, on=id_col)
              .where(F.forall(_pieces(F.col("folded")), lambda p: F.contains(F.col("__folded"), p)))
              .select(id_col, "term"))
-    return pairs, short
+    return pairs, stars
 
 
 def mask_with_term_table(messages: DataFrame, terms: DataFrame, id_col: str = "seq", text_col: str = "text",
-                         gram: int = DEFAULT_GRAM, max_inline: int = DEFAULT_MAX_TERMS) -> DataFrame:
+                         gram: int = DEFAULT_GRAM, max_chars: int = MAX_AUTOMATON_CHARS) -> DataFrame:
     """M(text) for every message, with a term table of any size.
 
-    Candidates come from :func:`term_candidates`; each message then folds
-    its own sorted candidate list (plus the inline short terms).
+    Each message folds its own sorted list of candidate terms.  While one automaton can
+    hold the terms, messages stay where they are; beyond that :func:`term_candidates`
+    finds them by a join.
     """
-    pairs, short = term_candidates(messages, terms, id_col, text_col, gram, max_inline)
-    confirmed = pairs.groupBy(id_col).agg(F.collect_list("term").alias("__long"))
-    short_arr = F.array(*[F.lit(x) for x in short]) if short else F.array().cast("array<string>")
-    every = F.array_sort(F.concat(short_arr, F.coalesce(F.col("__long"), F.array().cast("array<string>"))))
-    return (messages.join(confirmed, on=id_col, how="left")
-            .withColumn(text_col, mask_with(F.col(text_col), every)).drop("__long"))
+    finder = one_pass_finder(terms, max_chars)
+    if finder is not None:
+        stars, found = _asterisks(terms), messages.withColumn("__found", finder(F.col(text_col)))
+    else:
+        pairs, stars = term_candidates(messages, terms, id_col, text_col, gram, max_chars)
+        found = messages.join(pairs.groupBy(id_col).agg(F.collect_list("term").alias("__found")), on=id_col, how="left")
+    every = F.array_sort(F.concat(F.array(*map(F.lit, stars)).cast("array<string>"),
+                                  F.coalesce(F.col("__found"), F.array().cast("array<string>"))))
+    return found.withColumn(text_col, mask_with(F.col(text_col), every)).drop("__found")

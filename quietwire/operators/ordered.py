@@ -113,6 +113,41 @@ def asof_latest(probes: DataFrame, updates: DataFrame, by: list[str], width: int
             .select(*probe_cols, out))
 
 
+#: Updates of one key beyond which its history is not packed into one value.
+MAX_PACKED = 1_000_000
+
+
+def packed_switches(updates: DataFrame, on: Column) -> DataFrame | None:
+    """``key, switches``: the seqs at which each key's state turned on, off, on and so forth.
+
+    ``updates`` has one row per ``(key, seq)``.  Keys that never were on are left out.
+    Returns None if a key has too many updates to be packed into one row; callers then
+    use :func:`asof_latest`.
+    """
+    busiest = updates.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    if busiest > MAX_PACKED:
+        return None
+    states = updates.select("key", F.struct("seq", F.coalesce(on, F.lit(False)).alias("on")).alias("u")).groupBy("key").agg(
+        F.array_sort(F.collect_list("u")).alias("u"))
+    before = F.concat(F.array(F.lit(False)), F.col("u.on"))
+    turned = F.filter("u", lambda u, i: u["on"] != F.get(before, i))
+    return states.select("key", turned["seq"].alias("switches")).where(F.size("switches") > 0)
+
+
+def is_on(switches: Column, seq: Column) -> Column:
+    """Whether the state of :func:`packed_switches` was on just before ``seq``, by bisection."""
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["lo"] + span["hi"]) / 2).cast("int")
+        earlier = F.get(switches, middle) < seq
+        more = span["lo"] < span["hi"]
+        return F.struct(F.when(more & earlier, middle + 1).otherwise(span["lo"]).alias("lo"),
+                        F.when(more & ~earlier, middle).otherwise(span["hi"]).alias("hi"))
+
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(switches), F.lit(1)))).cast("int"))
+    whole = F.struct(F.lit(0).alias("lo"), F.size(switches).alias("hi"))
+    return F.coalesce(F.aggregate(steps, whole, halve)["lo"] % 2 == 1, F.lit(False))
+
+
 def running_max_before(df: DataFrame, value: str, width: int, seq_col: str = "seq",
                        out: str = "prior_max") -> DataFrame:
     """Add ``out`` = the largest ``value`` among rows with a smaller seq.

@@ -47,20 +47,32 @@ _PARSE_OPTIONS = {
 _JSON_SPACE = " \t\r\n"
 
 
-def _nested_value(payload: Column) -> Column:
+def _kinds(payload: Column) -> list[Column]:
+    """The exact types of both fields' winning values; null where VARIANT refuses a value."""
     typed = F.from_json(payload, "text VARIANT, receiver VARIANT")
-    kinds = [F.schema_of_variant(typed[f]) for f in MESSAGE_FIELDS]
-    nested = [k.startswith("OBJECT") | k.startswith("ARRAY") for k in kinds]
-    return F.coalesce(nested[0] | nested[1], nested[0], nested[1], F.lit(False))
+    return [F.schema_of_variant(typed[f]) for f in MESSAGE_FIELDS]
+
+
+def _nested_value(payload: Column) -> Column:
+    nested = [k.startswith("OBJECT") | k.startswith("ARRAY") for k in _kinds(payload)]
+    # Only an object that repeats a name leaves both types unknown here.
+    return F.coalesce(nested[0] | nested[1], nested[0], nested[1], F.lit(True))
+
+
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
 
 
 def _spelled(payload: Column, field: str) -> Column:
     """A parsed field; a number as the payload spells it, which parsing would normalise."""
     value = F.col("__parsed")[field]
-    tokens = F.regexp_extract_all(payload, F.lit(rf'[{{,]\s*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*(?=[,}}])'), 1)
+    number = F.replace(value, F.lit('"'), F.lit("")).try_cast("double")  # too large a number is parsed as "Infinity"
+    name = "".join(rf"(?:{c}|\\u00{ord(c):x})" for c in field)
+    tokens = F.regexp_extract_all(payload, F.lit(rf'[{{,]\s*"{name}"\s*:\s*({_NUMBER})\s*(?=[,}}])'), 1)
     # A nested field may have the same name: the token must also be the parsed number.
-    equal = F.filter(tokens, lambda t: t.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9][0-9.eE+-]*$"), F.coalesce(F.try_element_at(equal, F.lit(-1)), value)).otherwise(value)
+    equal = F.filter(tokens, lambda t: t.try_cast("double") == number)
+    is_string = F.coalesce(_kinds(payload)[MESSAGE_FIELDS.index(field)] == "STRING", F.lit(False))
+    return F.when(value.rlike(rf'^({_NUMBER}|"-?Infinity")$') & (F.size(equal) > 0) & ~is_string,
+                  F.try_element_at(equal, F.lit(-1))).otherwise(value)
 
 
 def evaluated_once(expensive: Column) -> Column:

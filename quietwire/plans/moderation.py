@@ -23,8 +23,7 @@ from quietwire.functions import count_char
 from quietwire.functions.time import utc_day, utc_hour, utc_hour_of_day
 from quietwire.operators.blocking import drop_blocked, keep_blocked, lookup_blocks
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import TermListTooLarge, collect_terms, mask_column, mask_with_term_table
-from quietwire.operators.masking import active_terms as active_term_table
+from quietwire.operators.masking import mask_column, ranked_terms
 from quietwire.operators.records import distinct_records
 from quietwire.operators.wire import decode_messages, encode_messages, ok_messages, reject_records
 from quietwire.plans.rules import Rules, load_rules
@@ -168,18 +167,13 @@ def term_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms flagged exactly ``yes``, in masking order, with their mask length."""
-    return active_term_table(term_snapshot(spark, data_dir))
+    return ranked_terms(term_snapshot(spark, data_dir))
 
 
 def mask_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ok message masked with the active terms, ignoring blocks."""
-    active = active_terms(spark, data_dir)
     ok = ok_messages(decoded_messages(_records(spark, data_dir)))
-    try:
-        masked = ok.withColumn("masked", mask_column(F.col("text"), collect_terms(active)))
-    except TermListTooLarge:
-        masked = mask_with_term_table(ok.withColumn("masked", F.col("text")), materialize(active.select("term")),
-                                      text_col="masked")
+    masked = _rules(spark, data_dir).masked(ok, dst="masked")
     return masked.select("seq", F.col("masked").alias("text"),
                          F.when(F.col("text").isNotNull(), F.col("masked") != F.col("text")).alias("changed"))
 

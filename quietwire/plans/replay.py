@@ -1,12 +1,14 @@
 """Replaying history: each message judged by the rules in force when it arrived.
 
 For a message at log position ``s``, only rule updates with a smaller
-``seq`` apply.  Blocks are an as-of lookup of the message's block key in the
-block changelog.  Terms are an as-of lookup too, but per candidate term: a
-message is only probed for the terms that occur in its text (ASCII-folded)
-or contain ``*``, because no other term can change it.  Both lookups use
-the seq-bucketed as-of operator, so a hot block key or a popular term is
-spread over many tasks.
+``seq`` apply.  A rule is either on or off, so its history is packed into one sorted
+list of the positions at which it switched, and a bisection tells its state at ``s``.
+The histories of blocks are broadcast and those of terms are part of the masking
+expression, so messages are judged in the stage that decodes them.
+
+Rule logs too large for that go through the seq-bucketed as-of operator, which spreads
+a hot block key or a popular term over many tasks.  There a message is only probed for
+the terms that occur in its text (ASCII-folded) or that consist of ``*``.
 """
 
 from __future__ import annotations
@@ -15,19 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietwire.functions import block_key
+from quietwire.operators.blocking import broadcast_ok
 from quietwire.operators.changelog import key_updates
 from quietwire.operators.masking import (
     ACTIVE_FLAG,
     DEFAULT_MAX_TERMS,
     TermListTooLarge,
-    candidates,
     collect_terms,
+    mask_in_force,
     mask_with,
-    prepare,
-    term_array,
     term_candidates,
 )
-from quietwire.operators.ordered import asof_latest, bucket_width
+from quietwire.operators.ordered import asof_latest, bucket_width, is_on, packed_switches
 from quietwire.operators.wire import OK
 from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate_decoded
 from quietwire.plans.rule_tables import _block_log, _term_log
@@ -37,6 +38,10 @@ from quietwire.session import materialize
 from quietwire.sources.versioned import BatchVersionedTable
 
 
+#: Switches of all terms that are inlined into a plan.
+MAX_INLINE_SWITCHES = 100_000
+
+
 def ever_active(term_log: DataFrame) -> DataFrame:
     """Every term that was ever flagged ``yes``: the only terms replay can apply."""
     return (term_log.where(F.col("key").isNotNull() & (F.col("value") == ACTIVE_FLAG))
@@ -49,50 +54,66 @@ def ever_active_terms(term_log: DataFrame) -> list[str]:
     return collect_terms(ever_active(term_log), max_terms=limit)
 
 
-def _replay_probes(kept: DataFrame, term_log: DataFrame) -> DataFrame | None:
+def _replay_probes(kept: DataFrame, term_log: DataFrame) -> DataFrame:
     """``seq, key`` for each message and each ever-active term that could change it."""
     with_text = kept.where(F.col("text").isNotNull())
-    try:
-        vocabulary = prepare(ever_active_terms(term_log))
-    except TermListTooLarge:
-        pairs, short = term_candidates(with_text, materialize(ever_active(term_log)))
-        inline = prepare(short)
-        probes = pairs.select("seq", F.col("term").alias("key"))
-        if inline:
-            probes = probes.unionByName(_inline_probes(with_text, inline))
-        return probes
-    if not vocabulary:
-        return None
-    return _inline_probes(with_text, vocabulary)
-
-
-def _inline_probes(with_text: DataFrame, vocabulary) -> DataFrame:
-    return (with_text.select("seq", F.explode(candidates(F.col("text"), term_array(vocabulary))).alias("c"))
-            .select("seq", F.col("c.t").alias("key")))
+    pairs, stars = term_candidates(with_text, materialize(ever_active(term_log)))
+    every = F.array(*map(F.lit, stars)).cast("array<string>")
+    return pairs.select("seq", F.col("term").alias("key")).unionByName(with_text.select("seq", F.explode(every).alias("key")))
 
 
 def moderate_asof_frames(records: DataFrame, block_log: DataFrame, term_log: DataFrame,
                          width: int | None = None) -> DataFrame:
     """Delivered messages under the rules in force at each message's arrival."""
-    if width is None:
-        width = bucket_width(records.select("seq"))
-    ok = materialize(decoded_messages(records).where(F.col("status") == OK).drop("status"))
+    ok = decoded_messages(records).where(F.col("status") == OK).drop("status")
     return replay_ok_messages(ok, block_log, term_log, width)
 
 
-def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame, width: int) -> DataFrame:
-    """The replay on stored, decoded ok messages ``seq, ts, sender, receiver, text``."""
+def kept_at_arrival(ok: DataFrame, block_log: DataFrame, width: int | None = None) -> DataFrame:
+    """Add ``was_blocked`` to ok messages: whether a block was in force when they arrived.
+
+    Each key's history is one row of switches.  While the histories fit a broadcast,
+    messages stay where they are, and a message whose key has no history costs one
+    lookup.  Larger block logs, and keys with very long histories, go through the
+    seq-bucketed as-of lookup.
+    """
     keyed = ok.withColumn("key", block_key(F.col("receiver"), F.col("sender")))
-    judged = asof_latest(keyed, key_updates(block_log), by=["key"], width=width, carry=["value"],
-                         out="__block", probes_stored=True)
-    # Written once to the shared checkpoint folder: both the term lookup and
-    # the final masking read it, and recomputing it would decode the log again.
-    kept = materialize(judged.where(F.col("__block").isNull() | F.col("__block.value").isNull())
-                       .drop("__block", "key"))
+    updates = key_updates(block_log)
+    packed = packed_switches(updates, F.col("value").isNotNull())
+    if packed is not None:
+        packed = materialize(packed)
+        if broadcast_ok(packed, ["key", "switches"]):
+            return (keyed.join(F.broadcast(packed), on="key", how="left")
+                    .withColumn("was_blocked", is_on(F.col("switches"), F.col("seq"))).drop("key", "switches"))
+    width = width or bucket_width(ok.select("seq"))
+    judged = asof_latest(keyed, updates, by=["key"], width=width, carry=["value"], out="__block")
+    return judged.withColumn("was_blocked", F.col("__block.value").isNotNull()).drop("__block", "key")
+
+
+def _term_switches(term_log: DataFrame) -> dict[str, list[int]] | None:
+    """When each ever-active term was switched on and off, or None if that is too much for a plan."""
+    try:
+        if not ever_active_terms(term_log):
+            return {}
+    except TermListTooLarge:
+        return None
+    packed = packed_switches(key_updates(term_log), F.col("value") == ACTIVE_FLAG)
+    if packed is None or (packed.agg(F.sum(F.size("switches"))).first()[0] or 0) > MAX_INLINE_SWITCHES:
+        return None
+    return {r["key"]: r["switches"] for r in packed.collect()}
+
+
+def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame, width: int | None = None) -> DataFrame:
+    """The replay on decoded ok messages ``seq, ts, sender, receiver, text``."""
+    kept = kept_at_arrival(ok, block_log, width).where(~F.col("was_blocked")).drop("was_blocked")
+    switches = _term_switches(term_log)
+    if switches is not None:
+        return kept.withColumn("text", mask_in_force(F.col("text"), F.col("seq"), switches)).select(*DELIVERED_COLUMNS)
 
+    # Both the term lookup and the final masking read the kept messages.
+    kept = materialize(kept)
     probes = _replay_probes(kept, term_log)
-    if probes is None:
-        return kept.select(*DELIVERED_COLUMNS)
+    width = width or bucket_width(kept.select("seq"))
     flags = asof_latest(probes, key_updates(term_log), by=["key"], width=width, carry=["value"], out="__flag")
     in_force = (flags.where(F.col("__flag.value") == ACTIVE_FLAG)
                 .groupBy("seq").agg(F.array_sort(F.collect_list("key")).alias("__terms")))
@@ -119,8 +140,7 @@ def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = _records(spark, data_dir)
     ok = materialize(decoded_messages(records).where(F.col("status") == OK))
-    width = bucket_width(records.select("seq"))
-    then = (replay_ok_messages(ok.drop("status"), _block_log(spark, data_dir), _term_log(spark, data_dir), width)
+    then = (replay_ok_messages(ok.drop("status"), _block_log(spark, data_dir), _term_log(spark, data_dir))
             .select("seq", F.lit(True).alias("a_del"), F.col("text").alias("asof_text")))
     now = moderate_decoded(ok, _rules(spark, data_dir)).select(
         "seq", F.lit(True).alias("c_del"), F.col("text").alias("current_text"))

@@ -16,7 +16,6 @@ from quietwire.functions import block_key
 from quietwire.functions.time import utc_day, utc_hour
 from quietwire.operators.blocking import lookup_blocks
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import active_terms as active_term_table
 from quietwire.operators.masking import mask_column, ranked_terms, term_candidates, term_steps, term_steps_with
 from quietwire.operators.ordered import asof_latest, bucket_width
 from quietwire.operators.wire import EMPTY, OK, REJECTED
@@ -128,7 +127,7 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     f = message_facts(_records(spark, data_dir), rules).where(F.col("is_delivered") & F.col("text").isNotNull())
     snapshot = latest_by_key(_term_log(spark, data_dir))
     if rules.terms is not None:
-        terms = active_term_table(snapshot)
+        terms = ranked_terms(snapshot)
         steps = f.select(F.explode(term_steps(F.col("text"), rules.terms)).alias("h"))
     else:
         terms = materialize(ranked_terms(snapshot))

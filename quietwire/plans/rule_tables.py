@@ -13,7 +13,7 @@ from quietwire.functions import ascii_lower, has_colon, key_receiver, key_sender
 from quietwire.functions.time import utc_day
 from quietwire.operators.changelog import key_updates, latest_by_key, median_seq, state_intervals, with_prior_state
 from quietwire.operators.masking import ACTIVE_FLAG
-from quietwire.operators.masking import active_terms as active_term_table
+from quietwire.operators.masking import ranked_terms
 from quietwire.operators.ordered import asof_latest, bucket_width, running_max_before
 from quietwire.operators.records import distinct_records
 from quietwire.operators.snapshot_table import SnapshotTable
@@ -206,7 +206,7 @@ def shadowed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     form is looked up among the folded terms, so no pair of terms is
     compared unless one really contains the other.
     """
-    terms = (active_term_table(latest_by_key(_term_log(spark, data_dir)))
+    terms = (ranked_terms(latest_by_key(_term_log(spark, data_dir)))
              .where(F.col("term") != "").withColumn("folded", ascii_lower(F.col("term"))))
     n = F.length("folded")
     subs = (terms.select("term", "position", "folded",

@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quietwire.operators.masking import (
+    ACTIVE_FLAG,
     DEFAULT_MAX_TERMS,
     TermListTooLarge,
-    active_terms,
     collect_terms,
     mask_column,
     mask_with_term_table,
@@ -75,11 +75,11 @@ def rules_from_snapshots(block_snapshot: DataFrame, term_snapshot: DataFrame, ch
     blocks = block_snapshot.select("key", "value", "seq")
     if checkpoint:
         blocks = materialize(blocks)
-    active = active_terms(term_snapshot)
+    active = term_snapshot.where(F.col("value") == ACTIVE_FLAG).select(F.col("key").alias("term"))
     limit = int(blocks.sparkSession.conf.get(MAX_INLINE_CONF, str(DEFAULT_MAX_TERMS)))
     try:
         terms, table = collect_terms(active, max_terms=limit), None
     except TermListTooLarge:
-        terms, table = None, materialize(active.select("term"))
+        terms, table = None, materialize(active)
     return Rules(blocks=blocks, broadcast_blocks=broadcast_ok(blocks, ["key", "value"]), terms=terms,
                  term_table=table)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import active_terms
+from quietwire.operators.masking import ranked_terms
 from quietwire.plans.moderation import BLOCK_SNAPSHOT_SQL, TERM_SNAPSHOT_SQL
 from quietwire.session import new_work_dir
 from quietwire.sources import stream_changelog, table_path
@@ -41,7 +41,7 @@ def run_rule_table_stream(spark: SparkSession, changelog: str, table: str, check
         store.merge_latest(changes, ["key"], batch_id)
         if published is not None:
             live = store.read().where(F.col("value").isNotNull())
-            published.commit(active_terms(live), batch_id)
+            published.commit(ranked_terms(live), batch_id)
 
     stream = stream_changelog(spark, changelog, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -9,14 +9,14 @@ import os
 
 import duckdb
 
-TABLES = ("message_log", "block_log", "term_log")
-
 
 def run_sql(sql: str, data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    for name in sorted(os.listdir(data_dir)):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW \"{table}\" AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -10,7 +10,7 @@ from helpers import by_key, changelog, message_log
 from pyspark.sql import functions as F
 
 from quietwire.operators.changelog import latest_by_key
-from quietwire.operators.masking import active_terms, mask_column
+from quietwire.operators.masking import mask_column, ranked_terms
 from quietwire.operators.wire import decode_messages, encode_messages
 from quietwire.plans.moderation import moderate
 from quietwire.plans.rule_tables import mutual_blocks
@@ -115,7 +115,7 @@ def test_rule_tables_and_blocking(spark):
 def test_active_terms_order_and_lengths(spark):
     words = changelog(spark, [(0, "zed", "yes"), (1, "Zed", "yes"), (2, "😀", "yes"), (3, "", "yes"),
                               (4, "é", "yes"), (5, "off", "Yes")])
-    rows = active_terms(latest_by_key(words)).orderBy("position").collect()
+    rows = ranked_terms(latest_by_key(words)).orderBy("position").collect()
     assert [(r["term"], r["position"], r["mask_length"]) for r in rows] == [
         ("", 1, 0), ("Zed", 2, 3), ("zed", 3, 3), ("é", 4, 1), ("😀", 5, 2)]
 
@@ -127,6 +127,12 @@ DECODE_CASES = [
     (b"{}", "ok", None, None),
     (b'{"text":12,"receiver":true}', "ok", "12", "true"),
     (b'{"text":-0.0,"receiver":"b"}', "ok", "-0.0", "b"),
+    (b'{"text":1e400,"receiver":-1E400}', "ok", "1e400", "-1E400"),
+    (b'{"te\\u0078t":2.50,"receiver":"\\"Infinity\\""}', "ok", "2.50", '"Infinity"'),
+    (b'{"text":0.1,"text":"0.10"}', "ok", "0.10", None),
+    (b'{"text":{"a":1,"a":2}}', "bad_type", None, None),
+    (b'{"text":"[x","receiver":[{"a":1,"a":2}]}', "bad_type", None, None),
+    (b'{"text":"{a}"}', "ok", "{a}", None),
     (b'{"text":"a"} junk', "ok", "a", None),
     (b'  {"receiver": "r",\n "text": "\\u043a\\u0440"}', "ok", "кр", "r"),
     (b'{"text":null,"receiver":"b"}', "ok", None, "b"),
@@ -174,14 +180,9 @@ def test_encode_round_trip(spark):
         assert (back[r["seq"]]["text"], back[r["seq"]]["receiver"]) == (r["text"], r["receiver"])
 
 
-def test_ranked_terms_equals_active_terms(spark):
-    from quietwire.operators.masking import ranked_terms
-
+def test_terms_are_ranked_across_partitions(spark):
     # Made-up terms, some differing only in case, one outside the BMP.
-    rows = [(i, t, "yes") for i, t in enumerate(["zeta", "Zeta", "a", "é", "😀", "mid", "b c", "", "aa"])]
-    rows.append((99, "off", "no"))
-    words = changelog(spark, rows)
-    snap = latest_by_key(words)
-    want = sorted((r["term"], r["position"], r["mask_length"]) for r in active_terms(snap).collect())
-    got = sorted((r["term"], r["position"], r["mask_length"]) for r in ranked_terms(snap, partitions=3).collect())
-    assert got == want
+    terms = ["zeta", "Zeta", "a", "é", "😀", "mid", "b c", "", "aa"]
+    words = changelog(spark, [(i, t, "yes") for i, t in enumerate(terms)] + [(99, "off", "no")])
+    got = {r["term"]: r["position"] for r in ranked_terms(latest_by_key(words), partitions=3).collect()}
+    assert got == {t: i + 1 for i, t in enumerate(sorted(terms, key=str.encode))}
