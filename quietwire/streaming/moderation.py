@@ -9,7 +9,7 @@ it sees the rules of its first attempt.  While the files stay the same, the
 prepared rules are kept, and a batch without rule changes does no rule work.
 
 Delivery is exactly-once: repeated ``seq`` values are removed by streaming
-state (checkpointed with the query), and every batch writes its own output
+state (checkpointed with the query) that keeps intervals of seen positions, and every batch writes its own output
 folder, named by the batch id and replaced on retry.  Undecodable records go
 to a quarantine folder (or stop the query in fail mode), and the taps count
 records received and delivered per batch.
@@ -31,6 +31,7 @@ from quietwire.session import new_work_dir
 from quietwire.sources import CHANGELOG_SCHEMA, MESSAGE_LOG_SCHEMA, read_changelog, stream_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_message_log
 from quietwire.sources.versioned import read_records, use_rocksdb_state, write_record
+from quietwire.streaming.seen import drop_repeated_positions
 
 RULE_FILES_SCHEMA = "block ARRAY<STRING>, term ARRAY<STRING>"
 TAPS_SCHEMA = "batch BIGINT, received BIGINT, delivered BIGINT"
@@ -81,7 +82,7 @@ def start_moderation(records: DataFrame, rules_of: Callable[[int], Rules], deliv
         finally:
             decoded.unpersist()
 
-    writer = (records.dropDuplicates([*place, "seq"]).writeStream.foreachBatch(per_batch)
+    writer = (drop_repeated_positions(records, place).writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", f"{checkpoint}/query"))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
