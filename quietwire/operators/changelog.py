@@ -9,10 +9,11 @@ terms) are changelogs of this shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietwire.operators.ordered import asof_latest
+from quietwire.session import materialize
 
 
 def latest_by_key(log: DataFrame, bound: int | None = None, keep_deletes: bool = False) -> DataFrame:
@@ -37,20 +38,30 @@ def latest_by_key(log: DataFrame, bound: int | None = None, keep_deletes: bool =
     return latest
 
 
-def median_seq(log: DataFrame) -> int | None:
-    """The distinct ``seq`` at 0-based position floor(n/2) in ascending order.
+def seqs_at(log: DataFrame, ranks: list[int]) -> list[int]:
+    """The distinct ``seq`` values at the given 0-based positions in ascending order.
 
-    Uses an exact distributed rank (sort by range partitioning), never a
-    collect of the log.
+    Positions are counted per range partition; only the partitions that hold a wanted
+    position are then numbered.
     """
-    seqs = log.select("seq").distinct()
-    n = seqs.count()
-    if n == 0:
-        return None
-    target = n // 2
-    ranked = seqs.rdd.map(lambda r: r[0]).sortBy(lambda s: s).zipWithIndex()
-    hit = ranked.filter(lambda p: p[1] == target).map(lambda p: p[0]).take(1)
-    return hit[0]
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(log.select("seq").distinct().repartitionByRange(parts, "seq").withColumn("part", F.spark_partition_id()))
+    wanted, before = [], 0
+    for row in ranged.groupBy("part").count().orderBy("part").collect():  # one row per partition
+        wanted += [(row["part"], r - before + 1) for r in set(ranks) if before <= r < before + row["count"]]
+        before += row["count"]
+    order = F.row_number().over(Window.partitionBy("part").orderBy("seq"))
+    inside = ranged.where(F.col("part").isin([p for p, _ in wanted])).withColumn("at", order)
+    chosen = inside.where(F.struct("part", "at").isin([F.struct(F.lit(p), F.lit(i)) for p, i in wanted])) if wanted else inside
+    found = sorted(r["seq"] for r in chosen.select("seq").collect())
+    by_rank = dict(zip(sorted(r for r in set(ranks) if 0 <= r < before), found, strict=True))
+    return [by_rank[r] for r in ranks if r in by_rank]
+
+
+def median_seq(log: DataFrame) -> int | None:
+    """The distinct ``seq`` at 0-based position floor(n/2) in ascending order."""
+    n = log.select("seq").distinct().count()
+    return seqs_at(log, [n // 2])[0] if n else None
 
 
 def key_updates(log: DataFrame) -> DataFrame:

@@ -53,10 +53,11 @@ def _kinds(payload: Column) -> list[Column]:
     return [F.schema_of_variant(typed[f]) for f in MESSAGE_FIELDS]
 
 
-def _nested_value(payload: Column) -> Column:
-    nested = [k.startswith("OBJECT") | k.startswith("ARRAY") for k in _kinds(payload)]
-    # Only an object that repeats a name leaves both types unknown here.
-    return F.coalesce(nested[0] | nested[1], nested[0], nested[1], F.lit(True))
+def _nested(payload: Column, maybe: list[Column]) -> list[Column]:
+    """Whether each field holds an object or array, given whether its text looks like one."""
+    # Where VARIANT refuses such a value, it is an object that repeats a name.
+    return [m & F.coalesce(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(True))
+            for m, k in zip(maybe, _kinds(payload), strict=True)]
 
 
 _NUMBER = r"-?[0-9][0-9.eE+-]*"
@@ -86,12 +87,15 @@ def evaluated_once(expensive: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, expensive)
 
 
-def decode_records(raw: DataFrame, ignore_unknown: bool = False) -> DataFrame:
+def decode_records(raw: DataFrame, ignore_unknown: bool = False, rejected_receivers: bool = False) -> DataFrame:
     """Add ``sender, receiver, text, status`` to raw records.
 
     With ``ignore_unknown`` fields other than ``text`` and ``receiver`` are
     skipped, whatever they hold, and no record is ``unknown_field``.
 
+    With ``rejected_receivers`` the receiver is also given for ``unknown_field`` and
+    ``bad_type`` records, unless it is an object or array itself.
+
     The raw columns (``key``, ``value`` and any others) are kept so that
     rejected records can be quarantined byte for byte.  Each payload is
     parsed once; the object's field names are listed once; the exact type
@@ -105,7 +109,8 @@ def decode_records(raw: DataFrame, ignore_unknown: bool = False) -> DataFrame:
     )
     # An object or array comes out of the parser as its JSON text; only such values need the exact check.
     maybe = [F.coalesce(F.col("__parsed")[f].rlike(r"^[\[{]"), F.lit(False)) for f in MESSAGE_FIELDS]
-    probed = probed.withColumn("__nested", evaluated_once((maybe[0] | maybe[1]) & _nested_value(payload)))
+    nested = F.array(*_nested(payload, maybe))
+    probed = probed.withColumn("__nested", evaluated_once(F.when(maybe[0] | maybe[1], nested)))
     status = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(EMPTY))
         .when(F.btrim(payload, F.lit(_JSON_SPACE)) == "null", F.lit(EMPTY))
@@ -113,14 +118,17 @@ def decode_records(raw: DataFrame, ignore_unknown: bool = False) -> DataFrame:
         .when(F.col("__parsed").isNull() | F.col("__parsed")[_CORRUPT].isNotNull()
               | F.col("__keys").isNull(), F.lit(MALFORMED))
         .when(F.lit(not ignore_unknown) & F.exists("__keys", lambda k: ~k.isin(*MESSAGE_FIELDS)), F.lit(UNKNOWN_FIELD))
-        .when(F.coalesce(F.col("__nested"), F.lit(False)), F.lit(BAD_TYPE))
+        .when(F.coalesce(F.array_contains("__nested", True), F.lit(False)), F.lit(BAD_TYPE))
         .otherwise(F.lit(OK))
     )
     is_ok = F.col("status") == OK
+    addressed = is_ok
+    if rejected_receivers:
+        addressed = F.col("status").isin(OK, UNKNOWN_FIELD, BAD_TYPE) & ~F.coalesce(F.col("__nested")[1], F.lit(False))
     return (
         probed.withColumn("status", status)
         .withColumn("sender", F.col("key").cast("string"))
-        .withColumn("receiver", F.when(is_ok, _spelled(payload, "receiver")))
+        .withColumn("receiver", F.when(addressed, _spelled(payload, "receiver")))
         .withColumn("text", F.when(is_ok, _spelled(payload, "text")))
         .drop("__parsed", "__keys", "__nested")
     )

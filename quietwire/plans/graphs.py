@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.graph import connected_components, pagerank
-from quietwire.plans.rule_tables import _block_log, split_blocks
+from quietwire.plans.rule_tables import _block_log, block_lists_by_receiver, split_blocks
 from quietwire.plans.sql_views import ALL_VIEWS
+from quietwire.session import materialize
 
 
 def block_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,41 @@ def sender_block_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(block_edges(spark, data_dir)).select(F.col("node").alias("user"), "rank")
 
 
+def similar_lists(lists: DataFrame, percent: int = 80) -> DataFrame:
+    """``receiver, group_id, size``: receivers whose ``senders`` lists are nearly equal, directly or through others.
+
+    Two lists are similar if they share at least ``percent`` of the senders in either.
+    Equal lists are one class from the start.  A list that is similar to another shares
+    one of its few rarest senders with it, so classes meet on those only; senders that
+    many block lead to no comparison, and no similar pair is missed.
+    """
+    classes = materialize(lists.groupBy("senders").agg(F.min("receiver").alias("id")))
+    common = classes.select("id", F.size("senders").alias("n"), F.explode("senders").alias("sender"))
+    blockers = common.groupBy("sender").agg(F.count(F.lit(1)).alias("blockers"))
+    ranked = common.join(blockers, "sender").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("blockers", "sender"))).alias("s"))
+    # Very short lists are similar to equal ones only.
+    least, most = (F.col("n") * percent + 99) / 100, F.col("n") * 100 / percent
+    rare = materialize(ranked.where((F.floor(least) < F.col("n")) | (F.floor(most) > F.col("n"))).select(
+        "id", "n", F.explode(F.slice("s", F.lit(1), F.col("n") - F.floor(least).cast("int") + 1)["sender"]).alias("sender")))
+    other = rare.select(F.col("id").alias("other"), F.col("n").alias("m"), "sender")
+    pairs = rare.join(other, "sender").where("id < other").where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select(
+        "id", "other").distinct()
+    named = classes.select("id", "senders")
+    both = pairs.join(named, "id").join(named.select(F.col("id").alias("other"), F.col("senders").alias("theirs")), "other")
+    shared = F.size(F.array_intersect("senders", "theirs"))
+    links = both.where(100 * shared >= percent * (F.size("senders") + F.size("theirs") - shared))
+    groups = connected_components(links.select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    found = materialize(lists.join(classes, "senders").join(groups, F.col("id") == F.col("node"), "left").select(
+        "receiver", F.coalesce("component", "id").alias("group_id")))
+    return found.join(found.groupBy("group_id").agg(F.count(F.lit(1)).alias("size")), "group_id").select("receiver", "group_id", "size")
+
+
+def block_list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers whose current block lists are nearly the same: shared, imported or coordinated lists."""
+    return similar_lists(block_lists_by_receiver(spark, data_dir).select("receiver", "senders"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 BLOCK_GRAPH_COMPONENTS_SQL = ALL_VIEWS + """,

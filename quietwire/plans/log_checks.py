@@ -148,3 +148,15 @@ SELECT * FROM (
   SELECT seq, ts, sender, receiver, text, lag(seq) OVER w AS previous_seq, lag(ts) OVER w AS previous_ts
   FROM delivered WINDOW w AS (PARTITION BY sender, receiver, text ORDER BY ts, seq))
 WHERE epoch_us(ts) - epoch_us(previous_ts) <= 60000000"""
+
+
+def differing_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The distinct rows that two tables of the same columns hold a different number of times.
+
+    Adds ``expected`` and ``actual``, the two numbers.  Nulls are equal, and order does not
+    matter.  Both sides are counted in one exchange.
+    """
+    sides = expected.select("*", F.lit(1).alias("__e"), F.lit(0).alias("__a")).unionByName(
+        actual.select("*", F.lit(0).alias("__e"), F.lit(1).alias("__a")))
+    return (sides.groupBy(*expected.columns).agg(F.sum("__e").alias("expected"), F.sum("__a").alias("actual"))
+            .where("expected != actual"))

@@ -31,6 +31,7 @@ from quietwire.plans.sql_views import ALL_VIEWS, MODERATION_VIEWS, mask_sql, sta
 from quietwire.session import materialize
 from quietwire.sources import read_message_log, table_path
 from quietwire.sources.logs import BLOCK_LOG, MESSAGE_LOG, TERM_LOG, read_changelog
+from quietwire.sources.transactional import TransactionalOutputs
 
 DELIVERED_COLUMNS = ["seq", "ts", "sender", "receiver", "text"]
 
@@ -120,6 +121,18 @@ def run_moderation(spark: SparkSession, message_log: str, block_log: str, term_l
     return {"received": received.get["records"], "delivered": delivered.get["records"]}
 
 
+#: The outputs of :func:`publish_batch`.
+PUBLISHED = {"filtered": "seq BIGINT, sender STRING, receiver STRING, text STRING",
+             "rejects": "seq BIGINT, key BINARY, value BINARY, status STRING"}
+
+
+def publish_batch(outputs: TransactionalOutputs, batch: int, records: DataFrame, rules: Rules) -> bool:
+    """Show a batch's moderated messages and its rejects to readers in one step."""
+    return outputs.publish(batch, {
+        "filtered": moderate(records, rules).select("seq", "sender", "receiver", "text"),
+        "rejects": distinct_records(reject_records(records)).select("seq", "key", "value", "status")})
+
+
 def _rules(spark: SparkSession, data_dir: str) -> Rules:
     return load_rules(read_changelog(spark, table_path(data_dir, BLOCK_LOG)),
                       read_changelog(spark, table_path(data_dir, TERM_LOG)))

@@ -13,6 +13,7 @@ from quietwire.operators.changelog import latest_by_key, median_seq
 from quietwire.operators.records import distinct_records
 from quietwire.operators.wire import OK, UNKNOWN_FIELD, decode_records, reject_records
 from quietwire.plans.moderation import _records, _rules, moderate_decoded
+from quietwire.plans.reports import top_dropped_senders
 from quietwire.plans.rule_tables import _block_log, _term_log
 from quietwire.plans.rules import Rules
 from quietwire.plans.sql_views import MODERATION_VIEWS, mask_sql, median_seq_sql, snapshot_at_sql
@@ -46,6 +47,58 @@ def recover_stored_rejects(quarantine: BatchVersionedTable, delivered: BatchVers
     quarantine.commit(left, (quarantine.latest_version() or 0) + 1)
 
 
+def account_records(records: DataFrame, accounts: list[str]) -> DataFrame:
+    """``seq`` of every record that one of the accounts sent or was sent, whether or not it can be decoded."""
+    named = decode_records(records, rejected_receivers=True)
+    return named.where(F.col("sender").isin(accounts) | F.col("receiver").isin(accounts)).select("seq").distinct()
+
+
+def account_blocks(log: DataFrame, accounts: list[str]) -> DataFrame:
+    """The updates of a block log whose key names one of the accounts, whichever of its colons divides it."""
+    parts = F.split("key", ":")
+    cuts = F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+    names = F.concat(F.transform(cuts, lambda i: F.array_join(F.slice(parts, F.lit(1), i), ":")),
+                     F.transform(cuts, lambda i: F.array_join(F.slice(parts, i + 1, F.size(parts)), ":")))
+    return log.where(F.contains("key", F.lit(":")) & F.arrays_overlap(names, F.array(*map(F.lit, accounts)).cast("array<string>")))
+
+
+def erase_accounts(spark: SparkSession, data_dir: str, accounts: list[str] | None = None) -> DataFrame:
+    """``log, seq`` of everything stored about the accounts (default: the senders most dropped by blocks)."""
+    if accounts is None:
+        accounts = [r["sender"] for r in top_dropped_senders(spark, data_dir).collect()]
+    messages = account_records(_records(spark, data_dir), accounts)
+    blocks = account_blocks(_block_log(spark, data_dir), accounts).select("seq").distinct()
+    return messages.select(F.lit("message").alias("log"), "seq").unionByName(blocks.select(F.lit("block").alias("log"), "seq"))
+
+
+def erase_stored_accounts(accounts: list[str], messages: BatchVersionedTable, blocks: BatchVersionedTable,
+                          delivered: BatchVersionedTable, quarantine: BatchVersionedTable, block_list: BatchVersionedTable) -> None:
+    """Replace every stored table by a version without the accounts.
+
+    The logs come last: a run that stopped in between finds the same records again.
+    """
+    found = materialize(account_records(messages.read(), accounts), "erased")
+
+    def keep(table: BatchVersionedTable, rows: DataFrame) -> None:
+        version = table.latest_version()
+        if version is not None:
+            table.commit(rows, version + 1)
+
+    def others(table: BatchVersionedTable) -> DataFrame:
+        rows = table.read()
+        return rows.join(found, "seq", "left_anti").select(*rows.columns)
+
+    def unnamed(table: BatchVersionedTable) -> DataFrame:
+        rows = table.read()
+        return rows.exceptAll(account_blocks(rows, accounts))
+
+    keep(delivered, others(delivered))
+    keep(quarantine, others(quarantine))
+    keep(block_list, unnamed(block_list))
+    keep(blocks, unnamed(blocks))
+    keep(messages, others(messages))
+
+
 def rollback_updates(log: DataFrame, bound: int | None) -> DataFrame:
     """``key, value`` updates that bring a rule log's table back to its state at ``bound``."""
     then = latest_by_key(log, bound if bound is not None else -(1 << 62)).select("key", F.col("value").alias("then"))

@@ -12,10 +12,10 @@ from quietwire.operators.changelog import latest_by_key
 from quietwire.operators.wire import reject_records
 from quietwire.plans.log_checks import repeats_within
 from quietwire.plans.masking_checks import damaged_words, terms_left
-from quietwire.plans.repairs import publish_rollback, recover_stored_rejects, recoverable, rollback_updates
+from quietwire.plans.repairs import account_records, erase_stored_accounts, publish_rollback, recover_stored_rejects, recoverable, rollback_updates
 from quietwire.plans.rules import MAX_INLINE_CONF, load_rules
 from quietwire.plans.rule_tables import term_activity_timeline
-from quietwire.sources import read_changelog, table_path
+from quietwire.sources import CHANGELOG_SCHEMA, MESSAGE_LOG_SCHEMA, read_changelog, table_path
 from quietwire.sources.versioned import BatchVersionedTable
 
 # Payloads made up for the test, some of them deliberately outside the message format.
@@ -105,3 +105,22 @@ def test_term_hours_follow_the_log_clock(spark, tmp_path):
                       (3 * hour + 3, "never", "no")]).write.parquet(table_path(str(tmp_path), "term_log"))
     got = sorted((r["term"], r["hour"]) for r in term_activity_timeline(spark, str(tmp_path)).collect())
     assert got == [("car", ts(3 * hour)), *[("red", ts(h * hour)) for h in range(4)]]
+
+
+def test_accounts_are_erased_from_all_stored_tables(spark, tmp_path):
+    # Records and names made up for the test.
+    records = message_log(spark, [
+        (1, "x:y", "{}"), (2, "a", '{"receiver": "x:y", "text": "t"}'), (3, "a", '{"receiver": "x:y", "text": {"a": 1, "a": 2}}'),
+        (4, "a", '{"receiver": "x:y", "more": 1}'), (5, "a", '{"receiver": {"x:y": 1}}'), (6, "a", '{"receiver": "x:y"'),
+        (7, None, None), (8, "X:Y", '{"receiver": "x", "text": "x:y"}')])
+    keys = ["x:y:b", "b:x:y", "x:b", "x:y", ":x:y", "x:y:", None, "b", "a:x:y:b"]
+    blocks = changelog(spark, [(i, k, None if i % 2 else "r") for i, k in enumerate(keys)])
+    tables = []
+    for name, rows, schema in (("m", records, MESSAGE_LOG_SCHEMA), ("b", blocks, CHANGELOG_SCHEMA), ("d", records.select("seq"), "seq long"),
+                               ("q", records.select("seq"), "seq long"), ("l", blocks, CHANGELOG_SCHEMA)):
+        tables.append(BatchVersionedTable(spark, str(tmp_path / name), schema))
+        tables[-1].commit(rows, 0)
+    erase_stored_accounts(["x:y"], *tables)
+    left = [sorted(r["seq"] for r in t.read().collect()) for t in tables]
+    assert left == [[5, 6, 7, 8], [2, 3, 6, 7, 8], [5, 6, 7, 8], [5, 6, 7, 8], [2, 3, 6, 7, 8]]
+    assert account_records(tables[0].read(), ["x:y"]).count() == 0

@@ -138,3 +138,18 @@ def test_hourly_export_empties_covered_hours(spark, tmp_path):
     # The rerun covers hours 0 and 1; by now every message of hour 1 is blocked.
     write_hourly_export(spark.createDataFrame(rows[:1], schema), out, hours=[T0, T0 + dt.timedelta(hours=1)])
     assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == [0, 2]
+
+
+def test_batches_become_visible_in_all_outputs_at_once(spark, tmp_path):
+    from quietwire.sources.transactional import TransactionalOutputs
+
+    schemas = {"a": "n long", "b": "n long"}
+    out = TransactionalOutputs(spark, str(tmp_path / "out"), schemas)
+    assert out.next_batch() == 0 and out.read("a").count() == 0
+    assert out.publish(0, {"a": spark.range(3).toDF("n"), "b": spark.range(2).toDF("n")})
+    out.stage("a", spark.range(9).toDF("n"))  # an attempt that never got to its commit
+    assert (out.read("a").count(), out.read("b").count()) == (3, 2)
+    again = TransactionalOutputs(spark, str(tmp_path / "out"), schemas)
+    assert not again.publish(0, {"a": spark.range(5).toDF("n"), "b": spark.range(5).toDF("n")})
+    assert again.next_batch() == 1 and again.publish(1, {"a": spark.range(1).toDF("n"), "b": spark.range(0).toDF("n")})
+    assert sorted((r["batch"], r["n"]) for r in out.read("a").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
