@@ -1,13 +1,15 @@
 """Remove passages of two and more lines that repeat across documents.
 
-Every pair of neighbouring lines is compared, so a shared passage is found whole,
-wherever it begins and however short it is: each of its lines belongs to a pair that
-both texts hold.  Blank lines between two lines belong to their pair.
-
-Hashes of the pairs alone are compared first.  Only pairs whose hash repeats are then
-grouped by their text, byte for byte, and every occurrence but the first is removed.
-Copies of a popular pair are counted before the shuffle, and no list of its
-occurrences is gathered.
+Texts are cut into chunks of lines by their content.  A rolling hash over two lines moves
+through every text.  Where its value occurs only once in the corpus, no passage goes on,
+so chunks end there; within the stretches that remain, a chunk ends where the hash is the
+smallest for two lines around.  Both depend on the lines alone: a shared passage is cut
+alike wherever it begins, and one that is shared as a whole is found as a whole.
+
+Chunks of several lines that repeat are compared byte for byte, and every occurrence but
+the first is removed.  Chunks of one text do not overlap, so each removed chunk still
+stands whole in the document that holds it first.  Copies of a popular chunk are counted
+before the shuffle, and no list of its occurrences is gathered.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 
 from quietwire.session import materialize
 
-#: Up to this many rows of a small side are sent to every executor; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Up to this many rows or places of a small side are sent to every executor; more are joined by a shuffle.
+BROADCAST_CELLS = 1_000_000
 
 
-def _small(df: DataFrame) -> DataFrame:
+def _small(df: DataFrame, cells: Column | None = None) -> DataFrame:
     """``df``, a stored table, marked for broadcast if it is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.agg(F.sum(F.lit(1) if cells is None else cells + 1)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_CELLS else df
 
 
 def _lines(text: str) -> Column:
@@ -31,13 +34,34 @@ def _lines(text: str) -> Column:
     return F.split(text, r"\n(?=[^\n]*\S)", -1)
 
 
-def _pairs(docs: DataFrame) -> DataFrame:
-    """``id``, ``print``, ``at`` and ``pair`` for all neighbouring lines of column ``text``."""
+def _rolling(docs: DataFrame) -> DataFrame:
+    """``id``, ``print``, ``at`` and ``hash`` for all neighbouring lines of column ``text``."""
     lines = docs.where(F.col("text").isNotNull()).select("id", "print", _lines("text").alias("lines"))
     n = F.size("lines") - 1
-    pairs = F.zip_with(F.slice("lines", F.lit(1), n), F.slice("lines", F.lit(2), n),
-                       lambda a, b: F.concat(a, F.lit("\n"), F.substring_index(b, "\n", 1)))
-    return lines.select("id", "print", F.posexplode(pairs).alias("at", "pair")).where(F.col("pair").rlike(r"^[^\n]*\S"))
+    pairs = F.zip_with(F.slice("lines", F.lit(1), n), F.slice("lines", F.lit(2), n), lambda a, b: F.when(
+        a.rlike(r"^[^\n]*\S"), F.xxhash64(a, F.substring_index(b, "\n", 1))))
+    return lines.select("id", "print", F.posexplode(pairs).alias("at", "hash")).where(F.col("hash").isNotNull())
+
+
+def _cut(links: str) -> Column:
+    """``first, last`` line of each chunk, given the sorted places where a text's hash repeats."""
+    def ends_here(x: Column, i: Column) -> Column:
+        def beside(step: int) -> Column:
+            other = F.get(links, i + step)
+            return F.when(other["at"] == x["at"] + step, other["hash"])
+        lower = [F.coalesce(x["hash"] < beside(step), F.lit(abs(step) == 2)) for step in (-2, -1, 1, 2)]
+        # One line repeated over and over has no smallest hash and is cut at every third place.
+        steady = F.coalesce((x["hash"] == beside(-1)) & (x["hash"] == beside(1)) & (x["at"] % 3 == 0), F.lit(False))
+        return steady | (lower[0] & lower[1] & lower[2] & lower[3])  # both sides keep at least two lines
+
+    inside = F.filter(links, lambda x, i: ~ends_here(x, i))["at"]
+    first = F.array_sort(F.array_except(inside, F.transform(inside, lambda i: i + 1)))
+    last = F.array_sort(F.transform(F.array_except(inside, F.transform(inside, lambda i: i - 1)), lambda i: i + 1))
+    return F.arrays_zip(first.alias("first"), last.alias("last"))
+
+
+def _of_row(id_col: str) -> Column:
+    return F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of"))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,30 +79,33 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.drop("n_removed")
     keyed = docs.withColumn("__print", F.xxhash64(text_col))
-    pairs = _pairs(keyed.select(F.col(id_col).alias("id"), F.col("__print").alias("print"), F.col(text_col).alias("text")))
-    pairs = pairs.withColumn("hash", F.xxhash64("pair"))
-    repeated = materialize(pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"),
+    texts = keyed.select(F.col(id_col).alias("id"), F.col("__print").alias("print"), F.col(text_col).alias("text"))
+    rolling = _rolling(texts)
+    repeated = materialize(rolling.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"),
                            "repeated-hashes")
-    held = materialize(pairs.join(_small(repeated), "hash", "left_semi").select(
-        "id", "print", "at", "pair", F.md5("pair").alias("name")), "repeated-pairs")
-    first = materialize(held.groupBy("pair").agg(F.min("id").alias("first_id")).select(
-        F.md5("pair").alias("name"), "first_id"), "first-pairs")
-
-    # Where a pair occurs first, its earliest place in that text stays.
-    found = held.select("id", "print", "at", "name").join(_small(first), "name")
-    stays = F.col("id").eqNullSafe(F.col("first_id"))
-    earliest = found.where(stays).groupBy("id", "print", "name").agg(
-        F.min("at").alias("least"), F.collect_set("at").alias("places")).select(
-        "id", "print", F.explode(F.array_except("places", F.array("least"))).alias("at"))
-    dropped = materialize(found.where(~stays).select("id", "print", "at").unionByName(earliest)
-                          .groupBy("id", "print").agg(F.collect_set("at").alias("__places")), "dropped-pairs")
-    dropped = _small(dropped.select(F.col("id").alias("__id"), F.col("print").alias("__of"), "__places"))
-
-    cut = (keyed.join(dropped, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__of")), "left")
-           .withColumn("__lines", F.when(F.col("__places").isNotNull(), _lines(text_col))))
-    gone = F.array_union("__places", F.transform("__places", lambda i: i + 1))
-    cut = cut.withColumn("__kept", F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), gone))
+    links = rolling.join(_small(repeated), "hash", "left_semi").groupBy("id", "print").agg(
+        F.array_sort(F.collect_set(F.struct("at", "hash"))).alias("links"))
+    spans = materialize(links.select(F.col("id").alias("__id"), F.col("print").alias("__of"), _cut("links").alias("__spans")), "chunks")
+
+    # The text of every chunk, without the blank lines after it.
+    chunk = F.slice("__lines", F.col("s.first") + 1, F.col("s.last") - F.col("s.first"))
+    held = (keyed.join(_small(spans, F.size("__spans")), _of_row(id_col)).withColumn("__lines", _lines(text_col))
+            .select(F.col(id_col).alias("id"), F.col("__print").alias("print"), "__lines", F.explode("__spans").alias("s"))
+            .select("id", "print", "s", F.concat(F.array_join(chunk, "\n"), F.lit("\n"), F.substring_index(
+                F.get("__lines", F.col("s.last")), "\n", 1)).alias("chunk")))
+    held = materialize(held.withColumn("name", F.md5("chunk")), "chunk-texts")
+    place = F.struct(F.col("id").isNull().alias("late"), "id", "print", "s.first")
+    firsts = materialize(held.groupBy("chunk").agg(F.min(place).alias("stays"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1 AND NOT stays.late").select(F.md5("chunk").alias("name"), "stays"), "first-chunks")
+
+    dropped = materialize(held.join(_small(firsts), "name").where(place != F.col("stays")).groupBy("id", "print").agg(
+        F.flatten(F.collect_set(F.sequence("s.first", "s.last"))).alias("gone")), "dropped-chunks")
+    dropped = _small(dropped.select(F.col("id").alias("__id"), F.col("print").alias("__of"), F.col("gone").alias("__gone")),
+                     F.size("__gone"))
+    cut = (keyed.join(dropped, _of_row(id_col), "left")
+           .withColumn("__lines", F.when(F.col("__gone").isNotNull(), _lines(text_col)))
+           .withColumn("__kept", F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__gone")))
     left = F.array_join(F.transform("__kept", lambda i: F.get("__lines", i)), "\n")
-    text = F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(left)
+    text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(left)
     return cut.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-                      F.when(F.col("__places").isNull(), 0).otherwise(F.size("__lines") - F.size("__kept")).alias("n_removed"))
+                      F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__lines") - F.size("__kept")).alias("n_removed"))

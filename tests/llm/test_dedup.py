@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -104,13 +105,41 @@ def test_short_passages_are_removed_whole(spark):
         passage = "\n".join(f"line {i} of the passage of {n}" for i in range(n))
         texts += [f"start {n}\n{passage}\nend {n}", f"other start {n}\n{passage}\nother end {n}"]
         wanted += [texts[-2], f"other start {n}\nother end {n}"]
-    texts += ["one\n\ntwo\nlonely", "\nnew\none\n\ntwo", "lonely\nlast", "same\n" * 4 + "x"]
-    wanted += [texts[-4], "\nnew", "lonely\nlast", "same\nx"]
+    texts += ["one\n\ntwo\nlonely", "\nnew\none\n\ntwo", "lonely\nlast", "same\n" * 4 + "x", "again\n" * 30 + "x"]
+    # A line that repeats in place is cut into passages of 4, 3, 3 ... and 2 lines; one of each length stays.
+    wanted += [texts[-5], "\nnew", "lonely\nlast", texts[-2], "again\n" * (4 + 3 + 2) + "x"]
     got = line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in got] == wanted
     assert [r["n_removed"] for r in got[:14]] == [k for n in range(2, 9) for k in (0, n)]
 
 
+def test_removed_passages_stand_whole_in_one_document(spark):
+    texts = ["b\nc", "a\nb\nc\nend1", "start2\na\nb\nend2"]
+    got = [r["text"] for r in line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert any("a\nb" in t for t in got) and any("b\nc" in t for t in got)
+
+    # Passages of 2 to 8 lines between lines of their own, some also shared in part.
+    rng = random.Random(5)
+    passages = [[f"{i} {j} {rng.random()}" for j in range(rng.randint(2, 8))] for i in range(40)]
+    texts, shared, found = [], 0, 0
+    for n in range(160):
+        lines = [f"own {n}"]
+        for passage in rng.sample(passages, 2):
+            start = rng.choice([0, 0, 0, 0, len(passage) // 2])
+            lines += [*passage[start:], f"own {n} {rng.random()}"]
+        texts.append("\n".join(lines))
+    got = line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    whole = ["\n" + r["text"] + "\n" for r in got]
+    for passage in passages:
+        block = "\n" + "\n".join(passage) + "\n"
+        before = sum(block in "\n" + t + "\n" for t in texts)
+        shared += max(before - 1, 0)
+        found += max(before - 1, 0) - max(sum(block in t for t in whole) - 1, 0)
+        for a, b in zip(passage, passage[1:], strict=False):
+            assert any(a in t for t in whole) and any(b in t for t in whole)
+    assert found / shared >= 0.9
+
+
 def test_suffix_array_orders_suffixes():
     rng = np.random.default_rng(1)
     for _ in range(100):
