@@ -57,6 +57,36 @@ def test_language_model_scores(spark):
     assert language_model.score_texts(documents(spark, ["a"]).limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(50)})
+    follows = dict(zip(words, words[1:] + words[:1], strict=True))
+
+    def chain() -> str:  # the next word is certain nine times in ten
+        text = [rng.choice(words)]
+        for _ in range(60):
+            text.append(follows[text[-1]] if rng.random() < 0.9 else rng.choice(words))
+        return " ".join(text)
+
+    texts = [chain() for _ in range(1200)]
+    shuffled = [" ".join(rng.sample(t.split(" "), 61)) for t in texts[:50]]
+    docs = documents(spark, texts + shuffled)
+    rows = language_model.score_texts(docs, F.col("doc_id").between(51, 1200)).collect()
+    gain = {r["doc_id"]: (r["score"] - r["base_score"]) / r["n_tokens"] for r in rows}
+    assert np.mean([gain[i] for i in range(1, 51)]) > 0.7  # of log10(50) = 1.7 for a word
+    assert np.mean([gain[i] for i in range(1201, 1251)]) < 0
+
+
+def test_language_model_gradient_sums_repeated_features():
+    rng = np.random.default_rng(1)
+    error, feats = rng.random((500, 16), dtype=np.float32), rng.integers(0, 300, (4, 500))
+    want = np.zeros((300, 16))
+    for f in feats:
+        np.add.at(want, f, error)
+    met, total = language_model._gradient(error, feats)
+    assert np.array_equal(met, np.unique(feats)) and np.allclose(total, want[met], rtol=1e-4)
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     texts = ["a@b.com_x@y.zz 1.2.3.4.5 300.1.1.1 4111 1111 1111 1111", "é😀 x@y.z.w +1 (988) 555-2485", None, "", "9" * 30_000,
