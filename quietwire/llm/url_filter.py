@@ -77,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
     ``rule`` is the host and path of the rule that decided, null when the
     vocabulary did.  Vocabulary terms are lower-case and are looked for in the
     lower-cased URL: strict ones everywhere, soft ones in host and path only, as
-    parameters are often named ``click`` or ``track``.  Percent escapes after the path
-    are decoded first.
+    parameters are often named ``click`` or ``track``.  Percent escapes
+    are decoded for the search, not in the result.
 
     A URL that is null or lacks ``://`` has an empty host and path, fits no rule
     and is allowed.  Repeated rows are judged alike; other columns are not read.
@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
             found = [_matching_rule(h, p, by_host) for h, p in zip(batch["host"], batch["path"], strict=True)]
             batch["rule"] = [r.host + r.path if r else None for r in found]
             batch["verdict"] = [
-                r.action if r else "block" if _rejected((h + p).lower(), unquote(q).lower(), words, min_soft) else "allow"
+                r.action if r else "block" if _rejected(unquote(h + p).lower(), unquote(q).lower(), words, min_soft) else "allow"
                 for r, h, p, q in zip(found, batch["host"], batch["path"], batch["query"], strict=True)]
             yield batch.drop(columns="query")
 

@@ -116,6 +116,8 @@ def test_urls(spark):
              ("https://x.org/cheap/loans", "x.org", "/cheap/loans", None, "block"),
              ("https://x.org/search?q=casino", "x.org", "/search", None, "block"),
              ("https://x.org/search?q=Online%20Casino", "x.org", "/search", None, "block"),
+             ("https://x.org/Online%20Casino", "x.org", "/Online%20Casino", None, "block"),
+             ("https://x.org/%63heap%2Floans", "x.org", "/%63heap%2Floans", None, "block"),
              ("https://x.org/a#casino", "x.org", "/a", None, "block"),
              ("https://x.org/cheap?click=1&track=2&ad=3", "x.org", "/cheap", None, "allow"),
              (None, "", "", None, "allow"), ("casino.org", "", "", None, "allow"), ("", "", "", None, "allow")]
