@@ -40,6 +40,8 @@ END = np.uint64(0x5EED0FE11D0C5)  # stands for the end of a text, and for what l
 FREQUENT_SHARE = 1 / 4_000_000
 #: Features per cube root of the training words: 16 MB of weights for 80 million words, 1 GB for 16 trillion.
 FEATURES_PER_ROOT = 512
+#: A training task gets at least so many words per feature on average, as it returns a weight for each.
+WORDS_PER_FEATURE = 16
 #: Texts are scored in groups of about so many bytes.
 BLOCK_BYTES = 1 << 20
 #: Tokens per gradient step, and scored at a time.
@@ -253,7 +255,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     order = np.argsort(frequent["word"].to_numpy().astype(np.uint64))
     shared = spark.sparkContext.broadcast((
         frequent["word"].to_numpy().astype(np.uint64)[order], frequent["n"].to_numpy()[order],
-        train_classes(texts, shares, bits), np.log10(sizes)))
+        train_classes(texts.coalesce(max(1, total // (WORDS_PER_FEATURE << bits))), shares, bits), np.log10(sizes)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, times, weights, leaf_size = shared.value
