@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quietwire.functions.time import utc_day, utc_hour
 from quietwire.operators.wire import OK
-from quietwire.plans.moderation import _records, decoded_messages, moderate_batch
+from quietwire.plans.moderation import _records, _rules, decoded_messages, moderate
 from quietwire.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ sketches.  At 2% a 10%
@@ -82,5 +82,9 @@ def keep_with_probability(df: DataFrame, fraction: float, seed: int, key: str =
 
 
 def sample_delivered(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A reproducible 1% sample of delivered messages for human review."""
-    return keep_with_probability(moderate_batch(spark, data_dir), SAMPLE_FRACTION, seed)
+    """A reproducible 1% sample of delivered messages for human review.
+
+    Records are drawn before anything else, so the rest is neither shuffled nor parsed.
+    """
+    drawn = keep_with_probability(_records(spark, data_dir), SAMPLE_FRACTION, seed)
+    return moderate(drawn, _rules(spark, data_dir))
