@@ -7,14 +7,18 @@ import json
 import random
 import re
 import unicodedata
+from unittest import mock
 
 import model
+import pytest
 from helpers import changelog, message_log
 from oracle import compare
 from pyspark.sql import functions as F
 
+from quietwire.operators import masking
 from quietwire.plans import graphs, moderation, spotting
 from quietwire.plans.masking_checks import fold_text
+from quietwire.plans.rules import load_rules
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -86,6 +90,22 @@ def test_preview_equals_masking_again(spark, odd_dir):
     assert spotting.term_preview(spark, odd_dir).count() > 0
 
 
+@pytest.mark.parametrize("max_chars", [masking.MAX_AUTOMATON_CHARS, -1])
+def test_preview_masks_messages_where_they_are(spark, max_chars):
+    active, new = [f"term{i}" for i in range(40)], ["m1", "zz", "TERM2", "*x", "*"]
+    texts = ["Term1 term22", "xm1", "term3*x", "none", None]
+    msgs = spark.createDataFrame(list(enumerate(texts)), "seq long, text string")
+    listed, current = (spark.createDataFrame([(t,) for t in some], "term string") for some in (new, active))
+    with mock.patch.object(masking, "MAX_AUTOMATON_CHARS", max_chars):
+        got = spotting.preview_terms(msgs, listed, load_rules(changelog(spark, []), changelog(
+            spark, [(i, t, "yes") for i, t in enumerate(active)])), current)
+        counts = {r["term"]: r["messages"] for r in got.collect()}
+    want = {t: sum(model.mask(x, sorted([*active, t])) != model.mask(x, sorted(active)) for x in texts if x) for t in new}
+    assert counts == {t: n for t, n in want.items() if n}
+    if max_chars > 0:
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_similar_lists_equal_all_pairs(spark):
     rng = random.Random(3)
     base = [f"s{i}" for i in range(30)]
