@@ -125,30 +125,26 @@ def term_suggestions(spark: SparkSession, data_dir: str, smoothing: float = 0.5)
     facts = message_facts(_records(spark, data_dir), rules).where(
         (F.col("status") == "ok") & F.col("text").isNotNull())
     flagged = F.col("is_blocked") | F.col("is_masked")
-    words = facts.select(
-        flagged.alias("flagged"),
-        F.explode(F.array_distinct(F.split(ascii_lower(F.col("text")), r"[^\p{L}\p{N}]+"))).alias("term"))
-    words = words.where(F.col("term") != "")
+    # Every message also counts for the empty word, which gives the totals in the same pass.
+    held = F.array_append(F.split(ascii_lower(F.col("text")), r"[^\p{L}\p{N}]+"), F.lit(""))
+    words = facts.select(flagged.alias("flagged"), F.explode(F.array_distinct(held)).alias("term"))
+    counts = materialize(words.groupBy("term").agg(F.count_if("flagged").alias("flagged"),
+                                                   F.count_if(~F.col("flagged")).alias("clean")))
+    totals = counts.where(F.col("term") == "").first()
+    f_total, c_total = (totals["flagged"], totals["clean"]) if totals else (0, 0)
+    # Active terms are looked for in each distinct word, not in each message.
+    counts = counts.where((F.col("flagged") > 0) & (F.col("term") != ""))
     if rules.terms is not None:
         known = [p.folded for p in prepare(rules.terms)]
         if known:
-            words = words.where(~F.exists(F.from_json(F.lit(json.dumps(known)), "array<string>"),
-                                          lambda t: F.contains(F.col("term"), t)))
+            counts = counts.where(~F.exists(F.from_json(F.lit(json.dumps(known)), "array<string>"),
+                                            lambda t: F.contains(F.col("term"), t)))
     else:
-        # Words are already folded; find the active terms inside each distinct word by the join path.
-        vocab = materialize(words.select(F.col("term").alias("word")).distinct())
-        pairs, short = term_candidates(vocab, rules.term_table, id_col="word", text_col="word")
-        covered = pairs.select("word")
-        if short:
-            folded_short = [p.folded for p in prepare(short)]
-            covered = covered.unionByName(vocab.where(F.exists(
-                F.array(*[F.lit(t) for t in folded_short]), lambda t: F.contains(F.col("word"), t))).select("word"))
-        words = words.join(covered.distinct().withColumnRenamed("word", "term"), on="term", how="left_anti")
-    totals = facts.agg(F.count_if(flagged).alias("f"), F.count_if(~flagged).alias("c")).first()
-    f_total, c_total = totals["f"] or 0, totals["c"] or 0
-    counts = words.groupBy("term").agg(F.count_if("flagged").alias("flagged"),
-                                       F.count_if(~F.col("flagged")).alias("clean"))
+        # Words hold no asterisk, so neither does a term inside one.
+        plain = rules.term_table.where(~F.contains("term", F.lit("*")))
+        covered, _ = term_candidates(counts.select(F.col("term").alias("word")), plain, id_col="word", text_col="word")
+        counts = counts.join(covered.select(F.col("word").alias("term")).distinct(), on="term", how="left_anti")
     a = F.lit(smoothing)
     score = (F.log((F.col("flagged") + a) / (F.lit(f_total) - F.col("flagged") + a))
              - F.log((F.col("clean") + a) / (F.lit(c_total) - F.col("clean") + a)))
-    return counts.where(F.col("flagged") > 0).withColumn("score", score)
+    return counts.withColumn("score", score)

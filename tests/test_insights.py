@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from unittest import mock
 
 import model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from quietwire.operators.masking import term_candidates
 from quietwire.plans import insights, moderation
 
 
@@ -57,3 +59,15 @@ def test_term_suggestions_same_with_term_table_path(spark, small_dir):
     finally:
         spark.conf.unset("quietwire.terms.maxInline")
     assert joined == inline
+
+
+def test_term_suggestions_look_for_terms_in_distinct_words(spark, large_dir):
+    searched = []
+
+    def search(words, *args, **kwargs):
+        searched.append((words.count(), words.distinct().count()))
+        return term_candidates(words, *args, **kwargs)
+
+    with mock.patch.object(insights, "term_candidates", search):
+        assert insights.term_suggestions(spark, large_dir).count() > 0
+    assert len(searched) == 1 and searched[0][0] == searched[0][1]
