@@ -3,8 +3,8 @@
 For a message at log position ``s``, only rule updates with a smaller
 ``seq`` apply.  A rule is either on or off, so its history is packed into one sorted
 list of the positions at which it switched, and a bisection tells its state at ``s``.
-The histories of blocks are broadcast and those of terms are part of the masking
-expression, so messages are judged in the stage that decodes them.
+The histories of blocks are broadcast, and so are those of terms unless they are few
+enough for the masking expression, so messages are judged in the stage that decodes them.
 
 Rule logs too large for that go through the seq-bucketed as-of operator, which spreads
 a hot block key or a popular term over many tasks.  There a message is only probed for
@@ -13,24 +13,27 @@ the terms that occur in its text (ASCII-folded) or that consist of ``*``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from array import array
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietwire.functions import block_key
-from quietwire.operators.blocking import broadcast_ok
+from quietwire.operators import masking
+from quietwire.operators.blocking import broadcast_ok, lookup_blocks
 from quietwire.operators.changelog import key_updates
 from quietwire.operators.masking import (
     ACTIVE_FLAG,
     DEFAULT_MAX_TERMS,
-    TermListTooLarge,
-    collect_terms,
+    TermIndex,
     mask_in_force,
     mask_with,
     term_candidates,
 )
 from quietwire.operators.ordered import asof_latest, bucket_width, is_on, packed_switches
 from quietwire.operators.wire import OK
-from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages, moderate_decoded
+from quietwire.plans.moderation import DELIVERED_COLUMNS, _records, _rules, decoded_messages
 from quietwire.plans.rule_tables import _block_log, _term_log
 from quietwire.plans.rules import MAX_INLINE_CONF, Rules
 from quietwire.plans.sql_views import REPLAY_VIEWS, mask_sql
@@ -38,8 +41,9 @@ from quietwire.session import materialize
 from quietwire.sources.versioned import BatchVersionedTable
 
 
-#: Switches of all terms that are inlined into a plan.
+#: Switches of all terms that are inlined into a plan, and those that a term index may hold.
 MAX_INLINE_SWITCHES = 100_000
+MAX_INDEXED_SWITCHES = 2_000_000
 
 
 def ever_active(term_log: DataFrame) -> DataFrame:
@@ -48,12 +52,6 @@ def ever_active(term_log: DataFrame) -> DataFrame:
             .select(F.col("key").alias("term")).distinct())
 
 
-def ever_active_terms(term_log: DataFrame) -> list[str]:
-    """The ever-active terms as an inline list (raises when too many)."""
-    limit = int(term_log.sparkSession.conf.get(MAX_INLINE_CONF, str(DEFAULT_MAX_TERMS)))
-    return collect_terms(ever_active(term_log), max_terms=limit)
-
-
 def _replay_probes(kept: DataFrame, term_log: DataFrame) -> DataFrame:
     """``seq, key`` for each message and each ever-active term that could change it."""
     with_text = kept.where(F.col("text").isNotNull())
@@ -90,37 +88,44 @@ def kept_at_arrival(ok: DataFrame, block_log: DataFrame, width: int | None = Non
     return judged.withColumn("was_blocked", F.col("__block.value").isNotNull()).drop("__block", "key")
 
 
-def _term_switches(term_log: DataFrame) -> dict[str, list[int]] | None:
-    """When each ever-active term was switched on and off, or None if that is too much for a plan."""
-    try:
-        if not ever_active_terms(term_log):
-            return {}
-    except TermListTooLarge:
-        return None
+def _masking_in_force(term_log: DataFrame) -> Callable[[Column, Column], Column] | None:
+    """M(text) with the terms in force just before a seq, or None if the terms' histories are too large for that."""
     packed = packed_switches(key_updates(term_log), F.col("value") == ACTIVE_FLAG)
-    if packed is None or (packed.agg(F.sum(F.size("switches"))).first()[0] or 0) > MAX_INLINE_SWITCHES:
+    if packed is None:
         return None
-    return {r["key"]: r["switches"] for r in packed.collect()}
+    size = packed.agg(F.coalesce(F.sum(F.length("key")), F.lit(0)).alias("chars"),
+                      F.coalesce(F.sum(F.size("switches")), F.lit(0)).alias("switches")).first()
+    if size["chars"] > masking.MAX_AUTOMATON_CHARS or size["switches"] > MAX_INDEXED_SWITCHES:
+        return None
+    switches = {r["key"]: array("q", r["switches"]) for r in packed.collect()}
+    limit = int(term_log.sparkSession.conf.get(MAX_INLINE_CONF, str(DEFAULT_MAX_TERMS)))
+    if len(switches) <= limit and size["switches"] <= MAX_INLINE_SWITCHES:
+        return lambda text, seq: mask_in_force(text, seq, {term: list(at) for term, at in switches.items()})
+    return TermIndex(term_log.sparkSession, list(switches), switches).masked_at
 
 
 def replay_ok_messages(ok: DataFrame, block_log: DataFrame, term_log: DataFrame, width: int | None = None) -> DataFrame:
     """The replay on decoded ok messages ``seq, ts, sender, receiver, text``."""
     kept = kept_at_arrival(ok, block_log, width).where(~F.col("was_blocked")).drop("was_blocked")
-    switches = _term_switches(term_log)
-    if switches is not None:
-        return kept.withColumn("text", mask_in_force(F.col("text"), F.col("seq"), switches)).select(*DELIVERED_COLUMNS)
+    return masked_at_arrival(kept, term_log, width).select(*DELIVERED_COLUMNS)
+
+
+def masked_at_arrival(kept: DataFrame, term_log: DataFrame, width: int | None = None) -> DataFrame:
+    """Messages with their ``text`` masked by the terms in force when each arrived."""
+    in_force = _masking_in_force(term_log)
+    if in_force is not None:
+        return kept.withColumn("text", in_force(F.col("text"), F.col("seq")))
 
     # Both the term lookup and the final masking read the kept messages.
     kept = materialize(kept)
     probes = _replay_probes(kept, term_log)
     width = width or bucket_width(kept.select("seq"))
     flags = asof_latest(probes, key_updates(term_log), by=["key"], width=width, carry=["value"], out="__flag")
-    in_force = (flags.where(F.col("__flag.value") == ACTIVE_FLAG)
-                .groupBy("seq").agg(F.array_sort(F.collect_list("key")).alias("__terms")))
-    masked = (kept.join(in_force, on="seq", how="left")
-              .withColumn("text", F.when(F.col("__terms").isNull(), F.col("text"))
-                          .otherwise(mask_with(F.col("text"), F.col("__terms")))))
-    return masked.select(*DELIVERED_COLUMNS)
+    active = (flags.where(F.col("__flag.value") == ACTIVE_FLAG)
+              .groupBy("seq").agg(F.array_sort(F.collect_list("key")).alias("__terms")))
+    return (kept.join(active, on="seq", how="left")
+            .withColumn("text", F.when(F.col("__terms").isNull(), F.col("text"))
+                        .otherwise(mask_with(F.col("text"), F.col("__terms")))).drop("__terms"))
 
 
 def moderate_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,28 +133,29 @@ def moderate_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderate_asof_frames(_records(spark, data_dir), _block_log(spark, data_dir), _term_log(spark, data_dir))
 
 
-def _outcome(flag: str):
-    return F.when(F.col(flag).isNotNull(), F.lit("delivered")).otherwise(F.lit("blocked"))
+def _outcome(blocked: str) -> Column:
+    return F.when(F.col(blocked), F.lit("blocked")).otherwise(F.lit("delivered"))
 
 
 def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose outcome at arrival differs from their outcome under today's rules.
 
-    The log is decoded once; both the replay and today's moderation start
-    from the same checkpointed ok messages.
+    Both sets of rules judge a message in the row that holds it, so the two outcomes need
+    no join.
     """
-    records = _records(spark, data_dir)
-    ok = materialize(decoded_messages(records).where(F.col("status") == OK))
-    then = (replay_ok_messages(ok.drop("status"), _block_log(spark, data_dir), _term_log(spark, data_dir))
-            .select("seq", F.lit(True).alias("a_del"), F.col("text").alias("asof_text")))
-    now = moderate_decoded(ok, _rules(spark, data_dir)).select(
-        "seq", F.lit(True).alias("c_del"), F.col("text").alias("current_text"))
-    both = ok.select("seq").join(then, on="seq", how="left").join(now, on="seq", how="left")
-    differs = (F.col("a_del").isNull() != F.col("c_del").isNull()) | \
-        (F.col("a_del").isNotNull() & F.col("c_del").isNotNull()
-         & ~F.col("asof_text").eqNullSafe(F.col("current_text")))
-    return both.where(differs).select("seq", _outcome("a_del").alias("asof_outcome"),
-                                      _outcome("c_del").alias("current_outcome"), "asof_text", "current_text")
+    rules = _rules(spark, data_dir)
+    ok = decoded_messages(_records(spark, data_dir)).where(F.col("status") == OK).drop("status")
+    judged = lookup_blocks(kept_at_arrival(ok, _block_log(spark, data_dir)), rules.blocks, rules.broadcast_blocks).select(
+        "seq", "was_blocked", F.col("block_seq").isNotNull().alias("is_blocked"), "text")
+    # Messages that both drop have no outcome to compare.
+    judged = judged.where(~F.col("was_blocked") | ~F.col("is_blocked"))
+    then = masked_at_arrival(judged.withColumn("original", F.col("text")), _term_log(spark, data_dir)).withColumnRenamed("text", "then")
+    both = rules.masked(then, src="original", dst="now").select(
+        "seq", "was_blocked", "is_blocked", F.when(~F.col("was_blocked"), F.col("then")).alias("asof_text"),
+        F.when(~F.col("is_blocked"), F.col("now")).alias("current_text"))
+    differs = (F.col("was_blocked") != F.col("is_blocked")) | ~F.col("asof_text").eqNullSafe(F.col("current_text"))
+    return both.where(differs).select("seq", _outcome("was_blocked").alias("asof_outcome"),
+                                      _outcome("is_blocked").alias("current_outcome"), "asof_text", "current_text")
 
 
 def remask_delivered(spark: SparkSession, data_dir: str) -> DataFrame:

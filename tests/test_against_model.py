@@ -136,6 +136,38 @@ def test_term_hits_with_term_table_path(spark, odd_dir):
         spark.conf.unset("quietwire.terms.maxInline")
 
 
+def test_rule_drift_compares_outcomes_without_a_join_of_messages(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from oracle import compare
+    from quietwire.plans import replay
+
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        drift = replay.rule_drift(spark, odd_dir)
+        assert compare(drift, replay.RULE_DRIFT_SQL, odd_dir) == ""
+        assert "SortMergeJoin" not in drift.select(F.count("*"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")
+
+
+@pytest.mark.parametrize("job", ["moderate_asof", "rule_drift", "term_hits", "moderate_batch"])
+def test_terms_beyond_one_index_are_joined(spark, odd_dir, job):
+    from unittest import mock
+
+    from oracle import compare
+    from quietwire.operators import masking
+    from quietwire.plans import replay, reports
+
+    module = next(m for m in (replay, reports, mod) if hasattr(m, job))
+    spark.conf.set("quietwire.terms.maxInline", "0")
+    try:
+        with mock.patch.object(masking, "MAX_AUTOMATON_CHARS", -1):
+            assert compare(getattr(module, job)(spark, odd_dir), getattr(module, f"{job.upper()}_SQL"), odd_dir) == ""
+    finally:
+        spark.conf.unset("quietwire.terms.maxInline")
+
+
 def test_hour_and_day_buckets_ignore_session_time_zone(spark, odd_dir):
     """UTC hours and days come out the same under a +05:30 session time zone."""
     from pyspark.sql import functions as F
