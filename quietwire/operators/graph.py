@@ -68,6 +68,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     count once.  Iteration stops when no rank changes by more than ``tol``
     relative to itself, which bounds the remaining error by about
     ``tol * d / (1 - d)``.
+
+    Ranks move between executors only: a broadcast would pass them all through Spark's
+    driver in every round.
     """
     links = edges.select("src", "dst").distinct()
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -83,11 +86,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("d")).first()["d"] or 0.0
     for _ in range(max_iter):
-        flow = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), on="src")
+        flow = (weighted.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), on="src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = materialize(
-            ranks.join(flow.withColumnRenamed("dst", "node"), on="node", how="left")
+            ranks.join(flow.withColumnRenamed("dst", "node").hint("shuffle_hash"), on="node", how="left")
             .select("node", "has_out", F.col("rank").alias("old"),
                     (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),

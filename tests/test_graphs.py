@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from unittest import mock
 
 import model
 
+from quietwire.operators import graph
 from quietwire.operators.graph import connected_components, pagerank
 from quietwire.plans.graphs import block_graph_components, sender_block_rank
+from quietwire.session import materialize
 
 
 def _edges(odd_dir):
@@ -94,3 +97,17 @@ def test_pagerank_dangling_mass(spark):
     want = _pagerank([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")])
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-4 * v
+
+
+def test_ranks_are_not_broadcast(spark):
+    plans = []
+
+    def stored(df, *purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *purpose)
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string")
+    with mock.patch.object(graph, "materialize", stored):
+        assert graph.pagerank(edges).count() == 4
+    rounds = [plan for plan in plans if "inflow" in plan]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
