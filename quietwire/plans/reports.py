@@ -131,7 +131,10 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         steps = f.select(F.explode(term_steps(F.col("text"), rules.terms)).alias("h"))
     else:
         terms = materialize(ranked_terms(snapshot))
-        steps = _term_steps_joined(materialize(f.select("seq", "text")), rules, terms)
+        if rules.index is not None:
+            steps = f.select(F.explode(rules.index.steps(F.col("text"))).alias("h"))
+        else:
+            steps = _term_steps_joined(materialize(f.select("seq", "text")), rules, terms)
     per = steps.groupBy(F.col("h.i").alias("position")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("h.stars").cast("long").alias("stars"))
     return (terms.join(per, on="position", how="left")
