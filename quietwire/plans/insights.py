@@ -44,12 +44,13 @@ def sender_features(facts: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     letters = F.length(F.regexp_replace(text, r"[^A-Za-z]", ""))
     upper = F.length(F.regexp_replace(text, r"[^A-Z]", ""))
-    per_msg = ok.select(
+    # Both aggregates below read the judged messages, so they are judged once and stored.
+    per_msg = materialize(ok.select(
         "sender", "receiver", F.date_trunc("minute", "ts").alias("minute"),
         text.rlike(LINK_PATTERN).cast("int").alias("has_link"),
         F.col("is_masked").cast("int").alias("masked"),
         F.length(text).alias("length"),
-        ((letters >= 8) & (upper >= F.lit(0.6) * letters)).cast("int").alias("shouts"))
+        ((letters >= 8) & (upper >= F.lit(0.6) * letters)).cast("int").alias("shouts")))
     peaks = (per_msg.groupBy("sender", "minute").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("sender").agg(F.max("n").alias("peak")))
     base = per_msg.groupBy("sender").agg(
