@@ -16,8 +16,9 @@ from oracle import compare
 from pyspark.sql import functions as F
 
 from quietwire.operators import masking
+from quietwire.operators.masking import TermIndex, mask_column
 from quietwire.plans import graphs, moderation, spotting
-from quietwire.plans.masking_checks import fold_text
+from quietwire.plans.masking_checks import fold_text, partly_masked
 from quietwire.plans.rules import load_rules
 
 
@@ -126,3 +127,22 @@ def test_similar_lists_equal_all_pairs(spark):
 def test_payload_shape_of_deep_nesting():
     deep = json.loads("[" * 300 + "]" * 300)
     assert len(spotting.payload_shape(json.dumps({"x": deep}))) == 300
+
+
+def test_texts_masked_together_do_not_touch_each_other(spark):
+    """Terms that would match across two texts, that overlap themselves, or that need an earlier mask."""
+    texts = ["xab", "cab", None, "", "aaaaa", "Zxyn ab", "\U0001F600b ab\0", "b"]
+    terms = ["aa", "bc", "ab", "z**n", "xy", "\U0001F600"]
+    listed = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq long, text string").coalesce(1)
+    index = TermIndex(spark, terms, {t: [3] if t == "ab" else [-1] for t in terms})
+    rows = listed.select("seq", mask_column(F.col("text"), terms).alias("fold"), index.masked(F.col("text")).alias("all"),
+                         index.masked_at(F.col("text"), F.col("seq")).alias("then")).orderBy("seq").collect()
+    assert [r["all"] for r in rows] == [r["fold"] for r in rows]
+    assert [r["all"] for r in rows] == ["x**", "c**", None, "", "****a", "**** **", "**b **\0", "b"]
+    assert [r["then"] for r in rows][:2] == ["xab", "cab"] and rows[5]["then"] == "**** **"
+
+
+def test_words_masked_in_part_are_found_by_their_place():
+    assert partly_masked("bored, red Red", "bo***, *** ***") == {("bored", "bo***")}
+    assert partly_masked("\U0001F600 bored bored a*b", "** bo*** bored a*b") == {("bored", "bo***")}
+    assert partly_masked("e\u0301te 5x", "*\u0301te *x") == {("e\u0301te", "*\u0301te"), ("5x", "*x")}
