@@ -13,7 +13,7 @@ Spark combines before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,9 +36,13 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
-def _send(owners: int):
+def _column(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    return (b["hash"].to_numpy(dtype=np.int64) for b in batches)
+
+
+def _send(owners: int, hashes_of: Callable[[Iterator[pd.DataFrame]], Iterator[np.ndarray]]):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [b["hash"].to_numpy(dtype=np.int64) for b in batches]
+        found = list(hashes_of(batches))
         if not found:
             return
         values, counts = np.unique(np.concatenate(found).astype(np.uint64), return_counts=True)
@@ -71,11 +75,15 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"hash": values[flags].astype(np.int64)})
 
 
-def repeated_hashes(hashes: DataFrame) -> DataFrame:
-    """The distinct values of column ``hash`` (HASH_BITS wide) that occur in more than one row."""
-    owners = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    messages = materialize(hashes.select("hash").mapInPandas(
-        _send(owners), "sender int, owner int, hashes binary, repeated binary"), "hash-messages")
+def repeated_hashes(rows: DataFrame, hashes_of: Callable[[Iterator[pd.DataFrame]], Iterator[np.ndarray]] = _column) -> DataFrame:
+    """The distinct hashes (HASH_BITS wide) that occur more than once, as column ``hash``.
+
+    They are those of column ``hash``, or what ``hashes_of`` makes of each task's rows.  It runs
+    in the worker that encodes them, so no second worker has to hold them.
+    """
+    owners = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    messages = materialize(rows.mapInPandas(
+        _send(owners, hashes_of), "sender int, owner int, hashes binary, repeated binary"), "hash-messages")
     answers = messages.groupBy("owner").applyInPandas(_answer, "sender int, owner int, duplicates binary")
     return (messages.join(answers, ["sender", "owner"]).select("hashes", "duplicates")
             .mapInPandas(_suspects, "hash long").distinct())
@@ -99,7 +107,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = materialize(base.select("id", short.alias("hash"), F.unhex(F.sha2("text", 256)).alias("digest"),
                                    F.monotonically_increasing_id().alias("row")), "text-hashes")
 
-    suspects = materialize(repeated_hashes(rows), "suspect-hashes")
+    suspects = materialize(repeated_hashes(rows.select("hash")), "suspect-hashes")
     if suspects.count() <= BROADCAST_HASHES:
         suspects = F.broadcast(suspects)
     groups = (base.withColumn("hash", short).join(suspects, "hash", "left_semi")

@@ -96,7 +96,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _own_anchors(length: int):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         for batch in batches:
             for _, some in _blocks(batch["text"]):
                 piece, text, _ = anchors(some, length)
@@ -104,7 +104,7 @@ def _own_anchors(length: int):
                 piece, text = piece[order], text[order]
                 new = np.ones(len(piece), dtype=bool)
                 new[1:] = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
-                yield pd.DataFrame({"hash": piece[new].astype(np.int64)})
+                yield piece[new].astype(np.int64)
     return find
 
 
@@ -232,8 +232,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         raise ValueError(f"length must be at least {CHOICES + 8}")
     base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    repeated = materialize(repeated_hashes(base.select("text").mapInPandas(_own_anchors(length), "hash long")),
-                           "repeated-anchors")
+    repeated = materialize(repeated_hashes(base.select("text"), _own_anchors(length)), "repeated-anchors")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(build_filter(repeated))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
