@@ -17,6 +17,7 @@ Copies of an extract enter the suffix array once, for their earliest document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ CHOICES = 32
 BLOCK_BYTES = 1 << 19
 SHARD_BYTES = 1 << 20
 NO_ID = 2**63 - 1
+#: Id, print and start of an extract.
+PLACE_BYTES = 24
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -123,17 +126,32 @@ def _extracts(shared, length: int):
                 start = np.maximum(at - reach, bounds[text])
                 end = np.minimum(at + length, bounds[text + 1])
                 joined = b"".join(some)
-                yield pd.DataFrame({"anchor": piece.astype(np.int64), "id": ids[first + text], "print": prints[first + text],
-                                    "start": start - bounds[text],
-                                    "bytes": [joined[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]})
+                code, extracts = pd.factorize(np.array([joined[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], dtype=object))
+                # Equal extracts of these texts travel once, with all their places.
+                order = np.lexsort((code, piece))
+                code, piece = code[order], piece[order]
+                places = np.stack([ids[first + text], prints[first + text], start - bounds[text]], axis=1)[order].astype(np.int64).tobytes()
+                new = np.flatnonzero((np.diff(code, prepend=-1) != 0) | (piece != np.roll(piece, 1)))
+                cuts = (np.append(new, len(code)) * PLACE_BYTES).tolist()
+                yield pd.DataFrame({"anchor": piece[new].astype(np.int64), "bytes": extracts[code[new]],
+                                    "places": [places[a:b] for a, b in pairwise(cuts)]})
     return cut
 
 
+def _with_places(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per place of an extract: ``anchor, bytes, id, print, start``."""
+    times = rows["places"].str.len().to_numpy() // PLACE_BYTES
+    places = np.frombuffer(b"".join(rows["places"]), dtype=np.int64).reshape(-1, 3)
+    return pd.DataFrame({"anchor": np.repeat(rows["anchor"].to_numpy(), times), "bytes": np.repeat(rows["bytes"].to_numpy(), times),
+                         "id": places[:, 0], "print": places[:, 1], "start": places[:, 2]})
+
+
 def _repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Per extract that repeats an earlier document: the bytes it repeats.
 
     Where all extracts of an anchor are the same, as within copies, nothing needs sorting.
     """
+    rows = _with_places(rows)
     code, _ = pd.factorize(rows["bytes"])
     ids = rows["id"].to_numpy()
     starts = np.flatnonzero(np.diff(rows["anchor"].to_numpy(), prepend=rows["anchor"].iloc[0] - 1))
@@ -236,7 +254,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(build_filter(repeated))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = (base.mapInPandas(_extracts(shared, length), "anchor long, id long, print long, start long, bytes binary")
+    found = (base.mapInPandas(_extracts(shared, length), "anchor long, bytes binary, places binary")
              .repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInPandas(_shards(length), "id long, print long, from long, to long"))
     spans = materialize(found.groupBy("id", "print").agg(F.collect_set(F.struct("from", "to")).alias("spans")),

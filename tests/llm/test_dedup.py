@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from rows import SCHEMA, documents, odd_texts
@@ -177,3 +179,14 @@ def test_empty_tables(spark):
     for job in (exact_dedup.exact_duplicates, simhash.near_duplicates, simhash.keep_one_per_group,
                 line_dedup.remove_repeated_chunks, substring_dedup.remove_repeated_strings):
         assert job(none).count() == 0
+
+
+def test_equal_extracts_travel_once():
+    """A passage that fills many texts is sent once for all of them, with every place."""
+    texts = pd.Series(["to be or not " * 40] * 50)  # made up for the test
+    batch = pd.DataFrame({"id": range(50), "print": range(50), "text": texts})
+    every = mock.Mock(value=np.full(1 << 12, 255, dtype=np.uint8))
+    rows = pd.concat(substring_dedup._extracts(every, 50)(iter([batch])))
+    places = rows["places"].str.len().sum() // substring_dedup.PLACE_BYTES
+    assert len(rows) < 20 and places > 50 * 10
+    assert not rows.duplicated(["anchor", "bytes"]).any()
