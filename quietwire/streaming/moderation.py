@@ -113,15 +113,17 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
                           output: str, checkpoint: str, rejects: str | None = None,
                           on_error: str = "quarantine", available_now: bool = True,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = 256) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          max_bytes_per_trigger: int | None = 1 << 30) -> StreamingQuery:
     """Start the moderation stream; returns the running query.
 
     ``output`` receives one folder per micro-batch (``batch=<id>``) of
     records ``seq, ts, key, value`` (sender bytes and a JSON payload);
     ``rejects`` receives undecodable records the same way.  Tap counts are
-    written under ``<checkpoint>/taps``.  A batch takes at most
-    ``max_files_per_trigger`` files, so a first start works through its backlog
-    in steps.  Rule logs grow by new files; files are never rewritten in place.
+    written under ``<checkpoint>/taps``.  A batch takes about
+    ``max_bytes_per_trigger`` of files, or at most ``max_files_per_trigger`` files if given,
+    so a first start works through its backlog in steps and no task's share grows with it.
+    Rule logs grow by new files; files are never rewritten in place.
     """
     if on_error == "quarantine" and rejects is None:
         raise ValueError("quarantine mode needs a rejects folder")
@@ -134,8 +136,9 @@ def run_moderation_stream(spark: SparkSession, messages: str, block_log: str, te
             prepared["files"] = files
         return prepared["rules"]
 
-    return start_moderation(stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger), current_rules,
-                            folder_writer(output), folder_writer(rejects) if on_error == "quarantine" else None,
+    records = stream_message_log(spark, messages, max_files_per_trigger=max_files_per_trigger,
+                                 max_bytes_per_trigger=max_bytes_per_trigger)
+    return start_moderation(records, current_rules, folder_writer(output), folder_writer(rejects) if on_error == "quarantine" else None,
                             checkpoint, available_now, processing_time)
 
 

@@ -57,6 +57,14 @@ def test_stream_equals_batch_across_batches_and_restart(spark, odd_dir, tmp_path
     assert len(taps) >= 4
 
 
+def test_a_backlog_is_worked_through_in_batches_of_limited_size(spark, odd_dir, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _split(os.path.join(odd_dir, "message_log.parquet"), inbox, 3)
+    run_moderation_stream(spark, inbox, os.path.join(odd_dir, "block_log.parquet"), os.path.join(odd_dir, "term_log.parquet"),
+                          out, ckpt, str(tmp_path / "rej"), max_bytes_per_trigger=1).awaitTermination()
+    assert read_taps(spark, ckpt).count() == 3
+
+
 def test_rule_changes_apply_to_later_messages_only(spark, tmp_path):
     inbox, blocks_dir, terms_dir = (str(tmp_path / n) for n in ("in", "blocks", "terms"))
     for d in (inbox, blocks_dir, terms_dir):
