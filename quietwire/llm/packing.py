@@ -35,15 +35,16 @@ from quietwire.session import materialize
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: A stop after a letter at the end of a word; it starts with the rare character, which is quick to search for.
 _STOP = re.compile(rb"[.,](?<=[A-Za-z].)(?=[ \t-\r]|$)")
-#: Words whose ids a Python worker remembers (about 150 MB).
-CACHED_WORDS = 700_000
+#: Words whose ids a Python worker remembers before it forgets those that did not come again (about 30 MB).
+CACHED_WORDS = 200_000
 
 
 class WordEncoder:
     """Token ids of texts for tokenizers that never join characters across white space.
 
-    The ids of a text are then those of its words in turn, so each distinct word
-    is encoded once and remembered.
+    The ids of a text are then those of its words in turn, so a word is encoded once
+    and remembered.  Most distinct words are rare; those that do not come again are
+    forgotten from time to time, so an idle worker holds little memory.
     """
 
     def __init__(self, definition: str):
@@ -53,6 +54,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()  # known words that came again
         # The same vocabulary without the rules for raw text, for words that those rules leave alone.
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = CharDelimiterSplit(" ")
@@ -90,6 +92,12 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in rest], add_special_tokens=False)
         self.known.update((w, np.array(f.ids, dtype="<u4").tobytes()) for w, f in zip(rest, found, strict=True))
 
+    def forget_rare(self) -> None:
+        """Keep only the words that came again since the last time, if they are few enough."""
+        kept = self.again if len(self.again) <= CACHED_WORDS // 2 else ()
+        self.known = {w: self.known[w] for w in kept}
+        self.again = set()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         words = []
@@ -99,8 +107,11 @@ class WordEncoder:
                 raw = raw.translate(LOWER)
             words.append(_STOP.sub(rb" \g<0>", raw).split())
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+            self.forget_rare()
+        distinct = set().union(*words)
+        new = distinct - self.known.keys()
+        self.again |= distinct - new
+        self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 

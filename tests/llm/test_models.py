@@ -184,3 +184,19 @@ def test_packing_round_trip(spark):
         filled[r["sequence_id"]] += r["length"]
     assert max(filled.values()) <= 512 and len(filled) <= sum(filled.values()) / 512 * 1.05 + 1
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
+
+
+def test_word_encoder_forgets_rare_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    tokenizer = Tokenizer.from_file(path)
+    for i in range(30):
+        text = "common words stay " + " ".join(f"rare{i}x{j}" for j in range(20))
+        assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()]
+        assert len(encoder.known) <= 100 + 23
+    encoder.forget_rare()
+    assert set(encoder.known) == {b"common", b"words", b"stay"}
