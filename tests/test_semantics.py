@@ -134,6 +134,9 @@ DECODE_CASES = [
     (b'{"text":"[x","receiver":[{"a":1,"a":2}]}', "bad_type", None, None),
     (b'{"text":"{a}"}', "ok", "{a}", None),
     (b'{"text":"a"} junk', "ok", "a", None),
+    (b'{"te\\nxt":"a"}', "unknown_field", None, None),
+    (b'{,"text":"a"}', "malformed", None, None),
+    (b'{"receiver" : "b\\\\", "text" : "\\"receiver\\":1"}}', "ok", '"receiver":1', "b\\"),
     (b'  {"receiver": "r",\n "text": "\\u043a\\u0440"}', "ok", "кр", "r"),
     (b'{"text":null,"receiver":"b"}', "ok", None, "b"),
     (None, "empty", None, None),
