@@ -5,8 +5,8 @@ all of them: readers follow the records, so they see a batch in every output or
 The record is a single file that Spark moves into place when it is complete.  It is also
 the job's progress mark, so a restart goes on after the last committed batch.
 
-A failed attempt leaves folders that no record names.  A committed batch is never written
-again.  One writer publishes at a time, like the driver of a stream.
+A failed attempt leaves folders that no record names.  If the same tables are published
+again, the outputs that it finished are taken over.  A committed batch is never written again.  One writer publishes at a time, like the driver of a stream.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ class TransactionalOutputs:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schemas = schemas
+        self._finished: dict[str, tuple[DataFrame, str]] = {}  # by the last attempt, if it failed
 
     def commits(self) -> dict[int, dict[str, str]]:
         """The folders of every committed batch."""
@@ -47,8 +48,13 @@ class TransactionalOutputs:
         record = f"{self.path}/commits/part={batch}"
         if read_records(self.spark, record, COMMIT_SCHEMA):
             return False
-        folders = {name: self.stage(name, rows) for name, rows in outputs.items()}
+        self._finished = {name: kept for name, kept in self._finished.items() if kept[0] is outputs.get(name)}
+        for name, rows in outputs.items():
+            if name not in self._finished:
+                self._finished[name] = rows, self.stage(name, rows)
+        folders = {name: folder for name, (_, folder) in self._finished.items()}
         write_record(self.spark, {"batch": batch, "folders": folders}, COMMIT_SCHEMA, record)
+        self._finished = {}
         return True
 
     def read(self, name: str) -> DataFrame:

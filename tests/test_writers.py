@@ -153,3 +153,26 @@ def test_batches_become_visible_in_all_outputs_at_once(spark, tmp_path):
     assert not again.publish(0, {"a": spark.range(5).toDF("n"), "b": spark.range(5).toDF("n")})
     assert again.next_batch() == 1 and again.publish(1, {"a": spark.range(1).toDF("n"), "b": spark.range(0).toDF("n")})
     assert sorted((r["batch"], r["n"]) for r in out.read("a").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
+
+
+def test_a_retry_keeps_what_the_failed_attempt_finished(spark, tmp_path):
+    from quietwire.sources.transactional import TransactionalOutputs
+
+    class BreaksOnce(TransactionalOutputs):
+        staged = []
+
+        def stage(self, name, rows):
+            self.staged.append(name)
+            if self.staged == ["a", "b"]:
+                raise ConnectionError("the writer was lost")
+            return super().stage(name, rows)
+
+    out = BreaksOnce(spark, str(tmp_path / "out"), {"a": "n long", "b": "n long"})
+    tables = {"a": spark.range(3).toDF("n"), "b": spark.range(2).toDF("n")}
+    with pytest.raises(ConnectionError):
+        out.publish(0, tables)
+    assert out.read("a").count() == 0
+    assert out.publish(0, tables) and out.staged == ["a", "b", "b"]
+    assert (out.read("a").count(), out.read("b").count()) == (3, 2)
+    # Other tables are written anew.
+    assert out.publish(1, {"a": spark.range(4).toDF("n"), "b": tables["b"]}) and out.staged[3:] == ["a", "b"]
